@@ -18,6 +18,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from riskfold.plans import loan_config as cfg
 from riskfold.plans import scoring as S
 from riskfold.session import scratch_path
+from riskfold.sources.params import ScoringParams
 from riskfold.sources.tables import conform, schema_of
 
 REQUEST_FILES = "score_requests*.parquet"
@@ -43,15 +44,15 @@ def _run(writer, available_now: bool = True):
 
 
 def start_scoring(
-    spark: SparkSession, source_dir: str, out_dir: str, model_id: str = cfg.DEFAULT_MODEL_ID, pattern: str = REQUEST_FILES
+    spark: SparkSession, source_dir: str, out_dir: str, params: ScoringParams, pattern: str = REQUEST_FILES,
+    max_files: int | None = None,
 ):
     """Start the scoring stream. Parameters are loaded and checked once at
     start; each micro-batch appends accepted scores to ``out_dir/scores`` and
     rejects with reasons to ``out_dir/quarantine``. Each batch is written to
     its own ``batch=<id>`` folder, so a batch replayed after a failure
     overwrites its own output instead of duplicating it."""
-    p = S.model_params(spark, source_dir, model_id)
-    scored = S.score_requests(request_stream(spark, source_dir, pattern), p)
+    scored = S.score_requests(request_stream(spark, source_dir, pattern, max_files), params)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -76,7 +77,7 @@ def read_scoring_output(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def score_requests_stream(spark: SparkSession, base_dir: str, model_id: str = cfg.DEFAULT_MODEL_ID) -> DataFrame:
     out_dir = scratch_path(spark, "score-stream")
-    _run(start_scoring(spark, base_dir, out_dir, model_id))
+    _run(start_scoring(spark, base_dir, out_dir, S.model_params(spark, base_dir, model_id)))
     return read_scoring_output(spark, out_dir)
 
 
@@ -106,8 +107,8 @@ def _dedup_group(key, batches, state):
         yield out
 
 
-def start_dedup(spark: SparkSession, source_dir: str, out_dir: str, pattern: str = REQUEST_FILES):
-    stream = request_stream(spark, source_dir, pattern).withWatermark("received_at", "24 hours")
+def start_dedup(spark: SparkSession, source_dir: str, out_dir: str, pattern: str = REQUEST_FILES, max_files: int | None = None):
+    stream = request_stream(spark, source_dir, pattern, max_files).withWatermark("received_at", "24 hours")
     schema = schema_of("score_requests")
     deduped = stream.groupBy("request_id").applyInPandasWithState(
         _dedup_group, schema, "last_ms long", "append", GroupStateTimeout.EventTimeTimeout
@@ -139,11 +140,14 @@ def _volume(scored: DataFrame) -> DataFrame:
     ).select(F.col("w.start").alias("window_start"), "channel", "n_rows", "n_accepted", "mean_probability")
 
 
-def start_volume(spark: SparkSession, source_dir: str, out_dir: str, model_id: str = cfg.DEFAULT_MODEL_ID, pattern: str = REQUEST_FILES):
+def start_volume(
+    spark: SparkSession, source_dir: str, out_dir: str, params: ScoringParams, pattern: str = REQUEST_FILES,
+    max_files: int | None = None,
+):
     """Hourly windows on submitted_at with a 24-hour watermark, appended to
     ``out_dir/windows`` once final."""
-    p = S.model_params(spark, source_dir, model_id)
-    stream = request_stream(spark, source_dir, pattern).where(F.col("submitted_at").isNotNull())
+    p = params
+    stream = request_stream(spark, source_dir, pattern, max_files).where(F.col("submitted_at").isNotNull())
     scored = S.score_requests(stream.withWatermark("submitted_at", "24 hours"), p)
     return (
         _volume(scored)
@@ -155,7 +159,7 @@ def start_volume(spark: SparkSession, source_dir: str, out_dir: str, model_id: s
 
 
 def finish_open_windows(
-    spark: SparkSession, requests: DataFrame, emitted: DataFrame, watermark: datetime | None, model_id_params
+    spark: SparkSession, requests: DataFrame, emitted: DataFrame, watermark: datetime | None, params: ScoringParams
 ) -> DataFrame:
     """At the end of the input, windows still waiting for the watermark are
     computed from the rows of the last day and added to the emitted ones."""
@@ -163,21 +167,29 @@ def finish_open_windows(
     if watermark is not None:
         since = int(watermark.replace(tzinfo=timezone.utc).timestamp()) - 2 * 86400
         recent = recent.where(F.col("submitted_at") >= F.timestamp_seconds(F.lit(since)))
-    pending = _volume(S.score_requests(recent, model_id_params))
+    pending = _volume(S.score_requests(recent, params))
     pending = pending.join(emitted.select("window_start", "channel"), ["window_start", "channel"], "left_anti")
     return emitted.select(*VOLUME_COLUMNS).unionByName(pending.select(*VOLUME_COLUMNS))
 
 
-def request_volume_windows(spark: SparkSession, base_dir: str, model_id: str = cfg.DEFAULT_MODEL_ID) -> DataFrame:
-    out_dir = scratch_path(spark, "volume-stream")
-    q = _run(start_volume(spark, base_dir, out_dir, model_id))
-    wm = None
-    progress = q.lastProgress or {}
+def watermark_of(query) -> datetime | None:
+    progress = query.lastProgress or {}
     text = (progress.get("eventTime") or {}).get("watermark")
-    if text:
-        wm = datetime.fromisoformat(text.replace("Z", "+00:00")).astimezone(timezone.utc).replace(tzinfo=None)
-    emitted = spark.read.schema(
+    if not text:
+        return None
+    return datetime.fromisoformat(text.replace("Z", "+00:00")).astimezone(timezone.utc).replace(tzinfo=None)
+
+
+def read_windows(spark: SparkSession, out_dir: str) -> DataFrame:
+    return spark.read.schema(
         "window_start timestamp, channel string, n_rows bigint, n_accepted bigint, mean_probability double"
     ).parquet(f"{out_dir}/windows")
+
+
+def request_volume_windows(spark: SparkSession, base_dir: str, model_id: str = cfg.DEFAULT_MODEL_ID) -> DataFrame:
+    out_dir = scratch_path(spark, "volume-stream")
     p = S.model_params(spark, base_dir, model_id)
+    q = _run(start_volume(spark, base_dir, out_dir, p))
+    wm = watermark_of(q)
+    emitted = read_windows(spark, out_dir)
     return finish_open_windows(spark, S.requests_of(spark, base_dir), emitted, wm, p)
