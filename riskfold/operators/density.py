@@ -10,14 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskfold.functions.numeric import is_finite
 
 
-def _present(df: DataFrame, name: str):
-    c = F.col(f"`{name}`")
-    if isinstance(df.schema[name].dataType, (T.DoubleType, T.FloatType)):
-        return c.isNotNull() & is_finite(c)
-    return c.isNotNull()
+def _quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def column_density(
@@ -28,32 +24,27 @@ def column_density(
     non_null >= threshold * total, compared exactly, so a column exactly at
     the threshold stays; ``always_keep`` columns stay regardless."""
     frac = Fraction(str(threshold))
-    counts = df.agg(
-        F.count(F.lit(1)).alias("_total"),
-        *[F.count(F.when(_present(df, c), 1)).alias(f"_n{i}") for i, c in enumerate(df.columns)],
+    fields = df.schema.fields
+    counts = ["count(1) AS _total"]
+    for i, f in enumerate(fields):
+        c = _quote(f.name)
+        cond = f"{c} IS NOT NULL"
+        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            cond += f" AND NOT isnan({c}) AND abs({c}) != double('inf')"
+        counts.append(f"count(CASE WHEN {cond} THEN 1 END) AS _n{i}")
+    names = ", ".join(
+        f"named_struct('position', {i + 1}, 'column_name', '{f.name.replace(chr(39), chr(92) + chr(39))}', 'non_null', _n{i})"
+        for i, f in enumerate(fields)
     )
-    stacked = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(i + 1).alias("position"),
-                    F.lit(c).alias("column_name"),
-                    F.col(f"_n{i}").alias("non_null"),
-                )
-                for i, c in enumerate(df.columns)
-            ]
-        )
-    )
-    out = counts.select(F.col("_total").alias("total"), stacked.alias("s")).select(
-        F.col("s.position").cast("int").alias("position"),
-        F.col("s.column_name").alias("column_name"),
-        F.col("s.non_null").alias("non_null"),
-        F.col("total"),
-    )
-    keep_rule = F.col("non_null") * F.lit(frac.denominator) >= F.col("total") * F.lit(frac.numerator)
+    keep = f"non_null * {frac.denominator} >= total * {frac.numerator}"
     if always_keep:
-        keep_rule = keep_rule | F.col("column_name").isin(*always_keep)
-    return out.withColumn("kept", keep_rule)
+        listed = ", ".join("'" + k.replace("'", "\\'") + "'" for k in always_keep)
+        keep = f"({keep}) OR column_name IN ({listed})"
+    return (
+        df.selectExpr(*counts)
+        .selectExpr("_total AS total", f"inline(array({names}))")
+        .selectExpr("CAST(position AS INT) AS position", "column_name", "non_null", "total", f"{keep} AS kept")
+    )
 
 
 def kept_columns(df: DataFrame, threshold: float = 0.7, always_keep: tuple[str, ...] = ()) -> list[str]:

@@ -102,22 +102,28 @@ def nan_to_null(c: Column) -> Column:
     return F.nanvl(c, F.lit(None).cast("double"))
 
 
+def _quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the declared columns by name, cast each to its declared type and
     turn NaN into NULL in floating columns. Extra input columns are dropped;
-    a missing declared column is an error."""
-    missing = [f.name for f in schema.fields if f.name not in df.columns]
+    a missing declared column is an error. The projection is sent to the JVM
+    as one list of SQL expressions."""
+    have = {f.name: f.dataType for f in df.schema.fields}
+    missing = [f.name for f in schema.fields if f.name not in have]
     if missing:
         raise ValueError(f"input lacks declared columns: {missing}")
-    cols = []
+    exprs = []
     for f in schema.fields:
-        c = F.col(f.name)
-        if df.schema[f.name].dataType != f.dataType:
-            c = c.cast(f.dataType)
+        e = _quote(f.name)
+        if have[f.name] != f.dataType:
+            e = f"CAST({e} AS {f.dataType.simpleString()})"
         if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
-            c = nan_to_null(c)
-        cols.append(c.alias(f.name))
-    return df.select(*cols)
+            e = f"nanvl({e}, CAST(NULL AS DOUBLE))"
+        exprs.append(f"{e} AS {_quote(f.name)}")
+    return df.selectExpr(*exprs)
 
 
 def table_path(base_dir: str, name: str) -> str:

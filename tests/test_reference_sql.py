@@ -1,0 +1,85 @@
+"""Each job with a SQL statement of its result is compared with DuckDB over
+the same tables, as a multiset of rows (doubles to 1e-9 relative)."""
+
+import datetime
+import math
+
+import duckdb
+import pytest
+
+from riskfold.plans import evaluation, features, scoring, training
+from riskfold.plans.reference_sql import reference_sql
+
+from conftest import data_root
+
+JOBS = {
+    "installment_clean": features.installment_clean,
+    "installment_rollup": features.installment_rollup,
+    "installment_enrich": features.installment_enrich,
+    "bureau_rollup": features.bureau_rollup,
+    "previous_rollup": features.previous_rollup,
+    "card_rollup": features.card_rollup,
+    "pos_rollup": features.pos_rollup,
+    "history_coverage": features.history_coverage,
+    "history_features": features.history_features,
+    "financial_ratios": features.financial_ratios,
+    "holdout_split": training.holdout_split_query,
+    "class_weight": training.class_weight,
+    "roc_auc_ext_source": evaluation.roc_auc_ext_source,
+    "roc_auc_by_contract_type": evaluation.roc_auc_by_contract_type,
+    "load_scoring_params": scoring.load_scoring_params,
+}
+
+TABLES = [
+    "applications", "bureau", "previous_applications", "installments",
+    "card_balances", "pos_balances", "score_requests", "score_params",
+]
+
+
+def norm(v):
+    if isinstance(v, float):
+        return ("f", v)
+    if isinstance(v, datetime.datetime):
+        return ("t", v.replace(tzinfo=None))
+    return ("v", v)
+
+
+def key(row):
+    return tuple((0, "") if v is None else (1, round(v, 6) if isinstance(v, float) else str(v)) for v in row)
+
+
+def same(a, b):
+    if a is None or b is None:
+        return a is None and b is None
+    if isinstance(a, float) or isinstance(b, float):
+        if math.isnan(a) and math.isnan(b):
+            return True
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
+@pytest.fixture(scope="module")
+def duck():
+    con = duckdb.connect()
+    d = f"{data_root()}/sf0.01"
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{d}/{t}.parquet')")
+    return con
+
+
+def test_every_statement_has_a_job():
+    assert set(reference_sql()) <= set(JOBS)
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_job_matches_statement(spark, duck, name):
+    sql = reference_sql()[name]
+    d = f"{data_root()}/sf0.01"
+    got_df = JOBS[name](spark, d)
+    got = [tuple(r) for r in got_df.collect()]
+    cur = duck.execute(sql)
+    want = [tuple(r) for r in cur.fetchall()]
+    assert [c[0] for c in cur.description] == got_df.columns
+    assert len(got) == len(want)
+    for g, w in zip(sorted(got, key=key), sorted(want, key=key)):
+        assert all(same(a, b) for a, b in zip(g, w)), (g, w)
