@@ -380,7 +380,9 @@ def train_default_model(spark: SparkSession, base_dir: str) -> DataFrame:
     summary = spark.read.schema(
         "n_rows bigint, n_train bigint, n_test bigint, scale_pos_weight double, best_round int, auc double"
     ).json(f"{path}/summary")
-    return summary.withColumn("auc", F.round("auc", 4))
+    r = summary.first()
+    print(f"hold-out ROC AUC {r.auc:.4f} with {r.best_round + 1} trees ({r.n_train} training, {r.n_test} test rows)")
+    return summary
 
 
 def load_model(spark: SparkSession, path: str):
