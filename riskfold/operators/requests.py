@@ -96,16 +96,23 @@ def _reason(field: Column | str, rule: str) -> Column:
     return F.struct(f.alias("field"), F.lit(rule).alias("rule"))
 
 
-def _required_rule(name: str, typed: Column, rule: str) -> Column:
+def _required_rule(name: str, type_ok: Column, rule: str) -> Column:
     _, present, t = _field(name)
     return (
         F.when(~present, F.array(_reason(name, "missing")))
         .when(t == "VOID", F.array(_reason(name, "null")))
-        .when(typed.isNull(), F.array(_reason(name, rule)))
+        .when(~F.coalesce(type_ok, F.lit(False)), F.array(_reason(name, rule)))
         .otherwise(F.array().cast(REASON_SCHEMA))
     )
 
 
+def _amount_type_ok(name: str) -> Column:
+    """Any JSON number (a non-finite one fails the finiteness rule instead),
+    or a string holding a finite decimal number."""
+    _, _, t = _field(name)
+    return J.is_number_type(t) | (t == "STRING") & required_double(name).isNotNull()
+
+
 def failures() -> Column:
     """Failed rules as (field, rule) structs; empty when the request is valid.
     Needs the columns added by ``with_fields``."""
@@ -125,9 +132,9 @@ def failures() -> Column:
         ),
         lambda e: _reason(F.concat(e["key"], F.lit("_"), e["s"]), "name clash"),
     )
-    rules = [_required_rule(n, required_double(n), "not a number") for n in cfg.REQUEST_DOUBLES]
-    rules.append(_required_rule(cfg.REQUEST_WHOLE, required_whole(cfg.REQUEST_WHOLE), "not a whole number"))
-    rules.append(_required_rule(cfg.REQUEST_TEXT, required_text(cfg.REQUEST_TEXT), "not a string"))
+    rules = [_required_rule(n, _amount_type_ok(n), "not a number") for n in cfg.REQUEST_DOUBLES]
+    rules.append(_required_rule(cfg.REQUEST_WHOLE, required_whole(cfg.REQUEST_WHOLE).isNotNull(), "not a whole number"))
+    rules.append(_required_rule(cfg.REQUEST_TEXT, required_text(cfg.REQUEST_TEXT).isNotNull(), "not a string"))
     all_rules = F.concat(*rules, nested, nonfinite, clash)
     return F.when(F.col("_obj").isNull(), F.array(_reason("body", "not one JSON object"))).otherwise(all_rules)
 

@@ -40,11 +40,33 @@ def validated(requests: DataFrame) -> DataFrame:
     return R.validate(requests)
 
 
+def prepared(requests: DataFrame) -> DataFrame:
+    """Validated requests with their one-hot entries (``_e``) and cleaned
+    whole-number field (``_days``), persisted.
+
+    Validation is a wide expression over the parsed body. A filter on
+    ``accepted`` written directly above it would be pushed below the
+    projection by the optimizer and re-evaluate the whole expression per
+    field reference; evaluating it once into a persisted, narrow result keeps
+    it to one parse per request."""
+    v = validated(requests)
+    out = v.select(
+        *requests.columns,
+        "accepted",
+        "reasons",
+        "_failed",
+        F.when(F.col("accepted"), R.one_hot_entries()).alias("_e"),
+        F.when(F.col("accepted"), R.sentinel_to_zero(R.required_whole(cfg.REQUEST_WHOLE))).alias("_days"),
+    )
+    return out.persist()
+
+
 def with_features(v: DataFrame) -> DataFrame:
     """Add ``_x``: the one-hot feature map of accepted requests (NULL for
     rejected ones)."""
-    x = R.with_feature_map(v.withColumn("_e", F.when(F.col("accepted"), R.one_hot_entries())), F.col("_e"))
-    return x.drop("_e")
+    if "_e" not in v.columns:
+        v = v.withColumn("_e", F.when(F.col("accepted"), R.one_hot_entries()))
+    return R.with_feature_map(v, F.col("_e"))
 
 
 def score_validated(v: DataFrame, p: ScoringParams) -> DataFrame:
@@ -55,7 +77,8 @@ def score_validated(v: DataFrame, p: ScoringParams) -> DataFrame:
 
 def score_requests(requests: DataFrame, p: ScoringParams) -> DataFrame:
     """One row per request: accepted, default_probability (NULL when
-    rejected) and reasons, plus the input columns."""
+    rejected) and reasons, plus the input columns. Row-local, so it serves
+    batch and streaming inputs alike."""
     scored = score_validated(validated(requests), p)
     keep = [c for c in requests.columns] + ["accepted", "default_probability", "reasons"]
     return scored.select(*keep)
@@ -69,7 +92,7 @@ def validate_requests(spark: SparkSession, base_dir: str, quarantine_path: str |
     """Accept or reject each request with reasons; rejected rows are written
     to the quarantine table (a new folder below the checkpoint root unless
     given)."""
-    v = validated(requests_of(spark, base_dir))
+    v = prepared(requests_of(spark, base_dir))
     write_quarantine(v, quarantine_path or scratch_path(spark, "quarantine"))
     return v.select("request_id", "received_at", "accepted", "reasons")
 
@@ -94,9 +117,10 @@ def score_requests_job(
     rows are appended to the score table and rejected rows with reasons to
     the quarantine table. Returns the full result, one row per request."""
     p = model_params(spark, base_dir, model_id)
-    scored = score_requests(requests_of(spark, base_dir), p)
+    scored = score_requests(requests_of(spark, base_dir), p).persist()
     write_scores(scored, scores_path)
     write_quarantine(scored, quarantine_path)
+    scored.unpersist()
     out = spark.read.parquet(scores_path).select("request_id", "received_at", "default_probability")
     rejected = spark.read.parquet(quarantine_path).select(
         "request_id", "received_at", F.lit(None).cast("double").alias("default_probability"), "reasons"
@@ -133,23 +157,23 @@ def rejection_reasons_of(v: DataFrame) -> DataFrame:
 
 
 def rejection_reasons(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rejection_reasons_of(validated(requests_of(spark, base_dir)))
+    return rejection_reasons_of(prepared(requests_of(spark, base_dir)))
 
 
 def request_sentinel_to_zero(spark: SparkSession, base_dir: str) -> DataFrame:
-    v = validated(requests_of(spark, base_dir)).where("accepted")
-    return v.select("request_id", "received_at", R.sentinel_to_zero(R.required_whole(cfg.REQUEST_WHOLE)).alias("DAYS_EMPLOYED"))
+    v = prepared(requests_of(spark, base_dir)).where("accepted")
+    return v.select("request_id", "received_at", F.col("_days").alias("DAYS_EMPLOYED"))
 
 
 def one_hot_requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    v = validated(requests_of(spark, base_dir)).where("accepted")
-    return v.select("request_id", "received_at", F.explode(R.one_hot_entries()).alias("e")).select(
+    v = prepared(requests_of(spark, base_dir)).where("accepted")
+    return v.select("request_id", "received_at", F.explode("_e").alias("e")).select(
         "request_id", "received_at", F.col("e.feature").alias("feature"), F.col("e.value").alias("value")
     )
 
 
 def _accepted_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    return with_features(validated(requests_of(spark, base_dir)).where("accepted"))
+    return with_features(prepared(requests_of(spark, base_dir)).where("accepted"))
 
 
 def align_requests(spark: SparkSession, base_dir: str, model_id: str = cfg.DEFAULT_MODEL_ID) -> DataFrame:

@@ -53,7 +53,7 @@ def test_rejections(spark):
     assert v["r3"] == (False, ["DAYS_EMPLOYED: not a whole number"])
     assert v["r4"] == (False, ["NAME_CONTRACT_TYPE: not a string"])
     assert v["r5"] == (False, ["META: nested value"])
-    assert v["r6"][0] is False and "AMT_INCOME_TOTAL: not finite" in v["r6"][1]
+    assert v["r6"] == (False, ["AMT_INCOME_TOTAL: not finite"])
     assert v["r7"] == (False, ["body: not one JSON object"])
     assert v["r8"] == (False, ["body: not one JSON object"])
     assert v["r9"] == (False, ["NAME_TYPE_SUITE_Family: name clash"])
