@@ -95,7 +95,10 @@ def density_of_wide(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feature_table_of(wide: DataFrame) -> DataFrame:
     """The wide table minus columns the 70% rule drops; key and label are
-    always kept. The density pass is one aggregation over the table."""
+    always kept. The density pass is one aggregation over the table; the
+    wide table is persisted first so the rollups and join run once for the
+    density pass and every later use (split, codes, matrix)."""
+    wide = wide.persist()
     keep = kept_columns(wide, cfg.DENSITY_THRESHOLD, always_keep=(cfg.KEY, cfg.LABEL))
     return wide.select(*[F.col(f"`{c}`") for c in keep])
 

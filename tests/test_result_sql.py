@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from riskfold.plans import evaluation, features, scoring, training
-from riskfold.plans.reference_sql import reference_sql
+from riskfold.plans.result_sql import result_sql
 
 from conftest import data_root
 
@@ -72,12 +72,12 @@ def duck():
 
 
 def test_every_statement_has_a_job():
-    assert set(reference_sql()) <= set(JOBS)
+    assert set(result_sql()) <= set(JOBS)
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_statement(spark, duck, name):
-    sql = reference_sql()[name]
+    sql = result_sql()[name]
     d = f"{data_root()}/sf0.01"
     got_df = JOBS[name](spark, d)
     got = [tuple(r) for r in got_df.collect()]
