@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 EXACT_BUCKETS = 512
 BINNED_BINS = 1 << 14
@@ -47,13 +48,19 @@ def roc_auc(
 
     Rows with a NULL or NaN score are ignored; auc is NULL when a class is
     empty. ``weight`` names an optional integer multiplicity per row. With no
-    groups the result has exactly one row."""
+    groups the result has exactly one row. The result (one row per group, a
+    statistic) is computed when called."""
     g = list(group_cols or [])
+    spark = df.sparkSession
+    group_fields = [df.schema[c] for c in g]
     d = _eligible(df.select(*g, score, label, *([weight] if weight else [])), score, label, weight)
+    # The per-score counts are small (one row per distinct score) and are
+    # materialized once: the later joins and windows then plan against this
+    # compact table instead of the score's whole upstream expression.
     per_score = d.groupBy(*g, "_s").agg(
         F.sum(F.when(F.col("_y") == 1, F.col("_w")).otherwise(0)).cast("long").alias("_pos"),
         F.sum(F.when(F.col("_y") == 1, 0).otherwise(F.col("_w"))).cast("long").alias("_neg"),
-    )
+    ).persist()
     probs = [i / buckets for i in range(1, buckets)]
     gkey = g if g else ["_all"]
     if not g:
@@ -80,13 +87,19 @@ def roc_auc(
         )
     )
     if not g:
-        empty = df.sparkSession.range(1).select(F.lit(0).alias("_all"))
+        empty = spark.range(1).select(F.lit(0).alias("_all"))
         per_group = empty.join(per_group, "_all", "left").select(
             F.coalesce("n_pos", F.lit(0)).cast("long").alias("n_pos"),
             F.coalesce("n_neg", F.lit(0)).cast("long").alias("n_neg"),
             "_num",
         )
-    return _finish(per_group, g)
+    rows = _finish(per_group, g).collect()
+    per_score.unpersist()
+    schema = T.StructType(
+        group_fields
+        + [T.StructField("n_pos", T.LongType()), T.StructField("n_neg", T.LongType()), T.StructField("auc", T.DoubleType())]
+    )
+    return spark.createDataFrame(rows, schema)
 
 
 def roc_auc_binned(df: DataFrame, score: str, label: str, bins: int = BINNED_BINS) -> DataFrame:

@@ -260,10 +260,14 @@ def application_vector(df: DataFrame, p: ScoringParams, exclude: tuple[str, ...]
     return F.array(*xs)
 
 
-def score_applications_of(apps: DataFrame, p: ScoringParams) -> DataFrame:
+def score_applications_of(apps: DataFrame, p: ScoringParams, keep: tuple[str, ...] = ()) -> DataFrame:
+    """SK_ID_CURR, any ``keep`` columns and default_probability per row.
+    Carry extra columns (such as the label) through here rather than joining
+    them back: a join above the wide scoring expression makes the optimizer's
+    constraint inference very slow."""
     x = application_vector(apps, p)
     z = linear.linear_score(linear.scale(x, p), p)
-    return apps.select(cfg.KEY, linear.sigmoid(z).alias("default_probability"))
+    return apps.select(cfg.KEY, *keep, linear.sigmoid(z).alias("default_probability"))
 
 
 def score_applications(spark: SparkSession, base_dir: str, model_id: str = cfg.DEFAULT_MODEL_ID) -> DataFrame:
@@ -324,12 +328,14 @@ def fit_scoring_params_of(
         0.0,
     )
     x = linear.scale(application_vector(apps, zeros), zeros)
-    data = apps.select(F.col(cfg.LABEL).cast("double").alias("label"), array_to_vector(x).alias("features"))
+    # The scaled vectors are built once and reused by every optimizer pass.
+    data = apps.select(F.col(cfg.LABEL).cast("double").alias("label"), array_to_vector(x).alias("features")).persist()
     lr = LogisticRegression(
         featuresCol="features", labelCol="label", regParam=reg_param, elasticNetParam=0.0,
         standardization=False, maxIter=max_iter, fitIntercept=True,
     )
     model = lr.fit(data)
+    data.unpersist()
     weights = model.coefficients.toArray().tolist()
     bias = float(model.intercept)
     rows = [
@@ -348,3 +354,20 @@ def fit_scoring_params_job(
     params.write.mode("overwrite").parquet(params_path)
     write_manifest(spark, [r.feature for r in params.orderBy("position").collect()], manifest_path)
     return spark.read.parquet(params_path)
+
+
+def score_drift_by_day(spark: SparkSession, base_dir: str, model_id: str = cfg.DEFAULT_MODEL_ID) -> DataFrame:
+    """Per UTC day of receipt and channel: accepted requests, their mean
+    default probability and its quartiles, to spot a sender whose inputs
+    shift. Quartiles are approximate (percentile sketch, 1e-4 relative rank
+    error); counts and means are exact."""
+    p = model_params(spark, base_dir, model_id)
+    scored = score_requests(requests_of(spark, base_dir), p)
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("received_at")) / 86400).cast("int"))
+    acc = F.when(F.col("accepted"), F.col("default_probability"))
+    return scored.groupBy(day.alias("day"), "channel").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count(acc).alias("n_accepted"),
+        F.avg(acc).alias("mean_probability"),
+        F.percentile_approx(acc, [0.25, 0.5, 0.75], 10000).alias("quartiles"),
+    )

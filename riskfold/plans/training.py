@@ -455,10 +455,8 @@ def compare_models_holdout(spark: SparkSession, base_dir: str) -> DataFrame:
 
     p = load_params(params_df, "m_holdout")
     test = split.where(F.col("is_test")).drop("is_test")
-    scored = test.select(cfg.KEY, cfg.LABEL).join(
-        S.score_applications_of(test, p).groupBy(cfg.KEY).agg(F.first("default_probability").alias("p")), cfg.KEY
-    )
-    lr_auc = roc_auc(scored, "p", cfg.LABEL).first()
+    scored = S.score_applications_of(test, p, keep=(cfg.LABEL,))
+    lr_auc = roc_auc(scored, "default_probability", cfg.LABEL).first()
     rows = [
         ("tree", tree_auc.n_pos + tree_auc.n_neg, tree_auc.auc),
         ("logistic", lr_auc.n_pos + lr_auc.n_neg, lr_auc.auc),
@@ -488,3 +486,14 @@ def train_with_validation_split(spark: SparkSession, base_dir: str, out_dir: str
     return spark.createDataFrame(
         [row], "n_train bigint, n_valid bigint, n_test bigint, best_round int, valid_auc double, test_auc double"
     )
+
+
+def tree_feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of the kept trees' split gain per feature, in manifest order,
+    for the stored default model (trained first when absent)."""
+    path = trained_model(spark, base_dir)
+    model = load_model(spark, path).stages[0]
+    names = read_manifest(spark, f"{path}/manifest")
+    imp = model.featureImportances.toArray().tolist()
+    rows = [(i + 1, n, float(imp[i]) if i < len(imp) else 0.0) for i, n in enumerate(names)]
+    return spark.createDataFrame(rows, "position int, feature string, importance double")

@@ -3,6 +3,7 @@ the same tables, as a multiset of rows (doubles to 1e-9 relative)."""
 
 import datetime
 import math
+import os
 
 import duckdb
 import pytest
@@ -62,10 +63,12 @@ def same(a, b):
     return a == b
 
 
-@pytest.fixture(scope="module")
-def duck():
+FOLDERS = ["sf0.01", "odd"]
+
+
+def duck_for(folder):
     con = duckdb.connect()
-    d = f"{data_root()}/sf0.01"
+    d = f"{data_root()}/{folder}"
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{d}/{t}.parquet')")
     return con
@@ -75,10 +78,14 @@ def test_every_statement_has_a_job():
     assert set(result_sql()) <= set(JOBS)
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_statement(spark, duck, name):
+def test_job_matches_statement(spark, name, folder):
+    if not os.path.isdir(f"{data_root()}/{folder}"):
+        pytest.skip(f"no {folder} tables")
+    duck = duck_for(folder)
     sql = result_sql()[name]
-    d = f"{data_root()}/sf0.01"
+    d = f"{data_root()}/{folder}"
     got_df = JOBS[name](spark, d)
     got = [tuple(r) for r in got_df.collect()]
     cur = duck.execute(sql)
