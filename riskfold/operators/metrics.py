@@ -135,6 +135,3 @@ def auc_value(df: DataFrame, score: str, label: str) -> float | None:
     """Exact ROC AUC as a Python float (one small row reaches the driver)."""
     return roc_auc(df, score, label).first()["auc"]
 
-
-def neg(c: str) -> Column:
-    return -F.col(c)

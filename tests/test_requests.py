@@ -151,3 +151,21 @@ def test_scaler_fit_layout(spark, small_dir):
     assert names[0] == "CNT_CHILDREN" and "SK_ID_CURR" not in names and "TARGET" not in names
     assert [r.position for r in rows] == list(range(1, len(rows) + 1))
     assert all(r.scale > 0 for r in rows)
+
+
+def test_rejection_reason_counts(spark):
+    bodies = [body(), body(AMT_CREDIT=...), body(AMT_CREDIT=None, META=[1]), "not json"]
+    v = S.prepared(requests_df(spark, bodies))
+    rows = {(r.field): (r.n_rejected, r.n_rows) for r in S.rejection_reasons_of(v).collect()}
+    assert rows == {"AMT_CREDIT": (2, 4), "META": (1, 4), "body": (1, 4)}
+
+
+def test_score_drift_counts(spark, small_dir):
+    drift = S.score_drift_by_day(spark, small_dir).collect()
+    batch = S.score_requests_batch(spark, small_dir).collect()
+    assert sum(r.n_rows for r in drift) == len(batch)
+    assert sum(r.n_accepted for r in drift) == sum(1 for r in batch if r.accepted)
+    for r in drift:
+        if r.n_accepted:
+            q = r.quartiles
+            assert q[0] <= q[1] <= q[2] and 0.0 <= r.mean_probability <= 1.0

@@ -64,3 +64,17 @@ def test_refit_reproduces_prefix(spark, matrix):
     long = tr.gbt_classifier(6).fit(train)
     short = tr.gbt_classifier(3).fit(train)
     assert tr.leaf_values(long)[:3] == tr.leaf_values(short)
+
+
+def test_model_save_and_load_scores_identically(spark, matrix, tmp_folder):
+    from pyspark.ml import PipelineModel
+
+    m, _ = matrix
+    train = m.where(~F.col("is_test")).select("label", "weight", "features")
+    model = PipelineModel(stages=[tr.gbt_classifier(4).fit(train)])
+    model.write().overwrite().save(f"{tmp_folder}/model")
+    again = PipelineModel.load(f"{tmp_folder}/model")
+    test = m.where(F.col("is_test"))
+    a = {r[cfg.KEY]: r.score for r in tr.tree_scores(model, test).collect()}
+    b = {r[cfg.KEY]: r.score for r in tr.tree_scores(again, test).collect()}
+    assert a == b and all(0.0 <= v <= 1.0 for v in a.values())
