@@ -39,11 +39,17 @@ def category_levels(df: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
-def level_dictionary(levels: DataFrame) -> dict[str, list[str]]:
-    """Levels per column, in code order (collected; size-checked)."""
+def level_counts(levels: DataFrame) -> dict[str, int]:
+    """Number of levels per column (one small aggregate)."""
+    return {r.column_name: r.n for r in levels.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+
+
+def level_dictionary(levels: DataFrame, max_levels: int = MAX_LITERAL_LEVELS) -> dict[str, list[str]] | None:
+    """Levels per column in code order, or None when there are more than
+    ``max_levels`` in total - then code with ``apply_codes_by_join``."""
     n = levels.count()
-    if n > MAX_LITERAL_LEVELS:
-        raise ValueError(f"{n} category levels exceed the literal limit {MAX_LITERAL_LEVELS}")
+    if n > max_levels:
+        return None
     out: dict[str, list[str]] = {}
     for r in levels.orderBy("column_name", "code").collect():
         out.setdefault(r.column_name, []).append(r.level)
@@ -72,5 +78,8 @@ def apply_codes_by_join(df: DataFrame, levels: DataFrame, columns: list[str], su
             F.col("level").alias(f"_lv_{c}"), F.col("code").alias(f"_code_{c}")
         )
         out = out.join(lv, out[f"`{c}`"] == lv[f"_lv_{c}"], "left").drop(f"_lv_{c}")
-        out = out.withColumnRenamed(f"_code_{c}", c + suffix) if suffix else out.drop(c).withColumnRenamed(f"_code_{c}", c)
+        if suffix:
+            out = out.withColumnRenamed(f"_code_{c}", c + suffix)
+        else:
+            out = out.drop(c).withColumnRenamed(f"_code_{c}", c)
     return out

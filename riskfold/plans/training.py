@@ -27,7 +27,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskfold import __version__
-from riskfold.operators.encode import apply_codes, category_levels, level_dictionary
+from riskfold.operators.encode import (
+    apply_codes,
+    apply_codes_by_join,
+    category_levels,
+    level_counts,
+    level_dictionary,
+)
 from riskfold.operators.metrics import roc_auc
 from riskfold.operators.split import holdout_split, three_way_split
 from riskfold.plans import features as fp
@@ -93,24 +99,47 @@ def write_feature_manifest(spark: SparkSession, base_dir: str, path: str | None
 
 @dataclass(frozen=True)
 class MatrixSpec:
+    """Feature names in order and the text columns' codes. ``dictionary``
+    holds the levels when they are few enough to embed in the plan;
+    otherwise ``levels`` (a DataFrame) is joined and ``level_count`` gives
+    each text column's number of levels."""
+
     names: tuple[str, ...]
-    dictionary: dict
+    dictionary: dict | None
+    levels: DataFrame | None = None
+    level_count: dict | None = None
+
+    def text_columns(self) -> list[str]:
+        src = self.dictionary if self.dictionary is not None else self.level_count
+        return [n for n in self.names if n in src]
+
+    def n_levels(self, name: str) -> int:
+        if self.dictionary is not None:
+            return len(self.dictionary[name])
+        return self.level_count.get(name, 0)
 
     def categorical(self) -> dict[int, int]:
-        """Feature index -> number of categories (levels plus 'missing')."""
+        """Feature index -> number of categories (levels plus 'missing');
+        columns with more categories than bins are used as ordered codes."""
+        texts = set(self.text_columns())
         return {
-            i: len(self.dictionary[n]) + 1
+            i: self.n_levels(n) + 1
             for i, n in enumerate(self.names)
-            if n in self.dictionary and len(self.dictionary[n]) + 1 <= cfg.GBT_MAX_BINS
+            if n in texts and self.n_levels(n) + 1 <= cfg.GBT_MAX_BINS
         }
 
 
 def matrix_spec_of(feature_table: DataFrame) -> MatrixSpec:
     texts = string_columns(feature_table)
-    dictionary = level_dictionary(category_levels(feature_table, texts))
+    levels = category_levels(feature_table, texts)
+    dictionary = level_dictionary(levels)
+    names = tuple(fp.feature_names(feature_table))
+    if dictionary is None:
+        counts = level_counts(levels)
+        return MatrixSpec(names, None, levels.persist(), {t: counts.get(t, 0) for t in texts})
     for t in texts:
         dictionary.setdefault(t, [])
-    return MatrixSpec(tuple(fp.feature_names(feature_table)), dictionary)
+    return MatrixSpec(names, dictionary)
 
 
 def feature_matrix_of(table: DataFrame, spec: MatrixSpec) -> DataFrame:
@@ -120,12 +149,16 @@ def feature_matrix_of(table: DataFrame, spec: MatrixSpec) -> DataFrame:
     missing_table = [c for c in spec.names if c not in table.columns]
     if missing_table:
         raise ValueError(f"table lacks manifest columns: {missing_table}")
-    coded = apply_codes(table, {n: spec.dictionary[n] for n in spec.names if n in spec.dictionary}, suffix="__code")
+    texts = spec.text_columns()
+    if spec.dictionary is not None:
+        coded = apply_codes(table, {n: spec.dictionary[n] for n in texts}, suffix="__code")
+    else:
+        coded = apply_codes_by_join(table, spec.levels, texts, suffix="__code")
     vals, miss = [], []
     for n in spec.names:
-        if n in spec.dictionary:
+        if n in texts:
             v = F.col(f"`{n}__code`").cast("double")
-            fill = F.lit(float(len(spec.dictionary[n])))
+            fill = F.lit(float(spec.n_levels(n)))
         else:
             v = F.col(f"`{n}`").cast("double")
             v = F.when(~F.isnan(v), v)
@@ -346,10 +379,9 @@ def train_default_model_job(spark: SparkSession, base_dir: str, out_dir: str) ->
     ft = spark.read.parquet(f"{out_dir}/feature_table")
     spec = matrix_spec_of(ft)
     write_manifest(spark, list(spec.names), f"{out_dir}/manifest")
-    spark.createDataFrame(
-        [(c, i, lv) for c, lvs in spec.dictionary.items() for i, lv in enumerate(lvs)],
-        "column_name string, code int, level string",
-    ).write.mode("overwrite").parquet(f"{out_dir}/codes")
+    category_levels(ft, string_columns(ft)).select("column_name", "code", "level").write.mode("overwrite").parquet(
+        f"{out_dir}/codes"
+    )
     split = holdout_split(ft, cfg.KEY, cfg.SPLIT_SEED, cfg.TEST_FRACTION)
     split.write.mode("overwrite").parquet(f"{out_dir}/split")
     split = spark.read.parquet(f"{out_dir}/split")
@@ -390,15 +422,18 @@ def load_model(spark: SparkSession, path: str):
 
 
 def _stored_matrix(spark: SparkSession, path: str, table: DataFrame) -> DataFrame:
+    """Model input for ``table`` from the stored manifest and codes."""
     names = read_manifest(spark, f"{path}/manifest")
-    codes = spark.read.parquet(f"{path}/codes").collect()
-    dictionary: dict[str, list[str]] = {}
-    for r in sorted(codes, key=lambda r: (r.column_name, r.code)):
-        dictionary.setdefault(r.column_name, []).append(r.level)
-    for c in string_columns(table):
-        if c in names:
-            dictionary.setdefault(c, [])
-    spec = MatrixSpec(tuple(names), dictionary)
+    codes = spark.read.parquet(f"{path}/codes")
+    texts = [c for c in string_columns(table) if c in names]
+    dictionary = level_dictionary(codes.select("column_name", "level", "code"))
+    if dictionary is None:
+        counts = level_counts(codes)
+        spec = MatrixSpec(tuple(names), None, codes, {t: counts.get(t, 0) for t in texts})
+    else:
+        for t in texts:
+            dictionary.setdefault(t, [])
+        spec = MatrixSpec(tuple(names), dictionary)
     return model_input(feature_matrix_of(table, spec), spec)
 
 

@@ -62,3 +62,14 @@ def test_wide_table_density_on_real_tables(spark, mid_dir):
     by_name = {r.column_name: r for r in dens}
     assert by_name[cfg.KEY].kept and by_name[cfg.LABEL].kept
     assert [r.position for r in sorted(dens, key=lambda r: r.position)] == list(range(1, 117))
+
+
+def test_join_coding_equals_literal_coding(spark):
+    from riskfold.operators.encode import apply_codes_by_join, level_dictionary
+
+    df = spark.createDataFrame([(1, "b", "x"), (2, "a", None), (3, None, "x"), (4, "b", "y")], "k int, c string, d string")
+    levels = category_levels(df, ["c", "d"])
+    assert level_dictionary(levels, max_levels=1) is None
+    lit = {r.k: (r.c_code, r.d_code) for r in apply_codes(df, level_dictionary(levels), suffix="_code").collect()}
+    joined = {r.k: (r.c_code, r.d_code) for r in apply_codes_by_join(df, levels, ["c", "d"], suffix="_code").collect()}
+    assert lit == joined == {1: (1, 0), 2: (0, None), 3: (None, 0), 4: (1, 1)}
