@@ -132,3 +132,18 @@ def test_request_scores_upsert_is_idempotent(spark, small_dir, tmp_folder):
     twice = as_set(U.read_request_scores(spark, table), ["request_id", "last_received_at", "deliveries", "accepted"])
     assert once == twice
     assert len(once) == scored.select("request_id").distinct().count()
+
+
+def test_volume_windows_survive_restart(spark, small_dir, tmp_folder):
+    p = S.model_params(spark, small_dir, "m_v2")
+    files = stage_requests(spark, small_dir, tmp_folder, 2)
+    src, out = f"{tmp_folder}/src", f"{tmp_folder}/out"
+    write_file(files[0], src, "score_requests_a.parquet")
+    RS._run(RS.start_volume(spark, src, out, p))
+    write_file(files[1], src, "score_requests_b.parquet")
+    q = RS._run(RS.start_volume(spark, src, out, p))
+    got = RS.finish_open_windows(spark, S.requests_of(spark, small_dir), RS.read_windows(spark, out), RS.watermark_of(q), p)
+    req = S.requests_of(spark, small_dir).where(F.col("submitted_at").isNotNull())
+    expect = RS._volume(S.score_requests(req, p))
+    cols = ["window_start", "channel", "n_rows", "n_accepted"]
+    assert as_set(got, cols) == as_set(expect, cols)
