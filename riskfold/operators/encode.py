@@ -3,14 +3,20 @@
 Each distinct non-null value of a column gets its 0-based rank in
 code-point order (Spark's default binary string ordering). The levels are
 found with one aggregation over all text columns at once, so repeated or
-skewed values are combined map-side; the ranking window then runs over
-distinct levels only, one partition per column."""
+skewed values are combined map-side. Ranks come from a range-partitioned
+sort of the distinct (column, level) pairs, so a column with millions of
+levels is spread over many tasks: each sorted partition counts its levels
+per column, a running sum over those counts (one row per partition and
+column) gives each partition's first code, and row ids inside the partition
+give the rest."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskfold.session import checkpoint_root
+
 # Largest dictionary embedded into a query plan as literal maps; larger
 # dictionaries are applied with a join instead.
 MAX_LITERAL_LEVELS = 50_000
@@ -30,11 +36,27 @@ def category_levels(df: DataFrame, columns: list[str]) -> DataFrame:
         .groupBy("column_name", "level")
         .agg(F.count(F.lit(1)).alias("n_rows"))
     )
-    w = Window.partitionBy("column_name").orderBy("level")
-    return counted.select(
+    # Ids grow with the sort order: partition index in the high bits, row
+    # position below. The checkpoint fixes them, so the per-partition counts
+    # and the rows they are joined back to see the same ids.
+    checkpoint_root(df.sparkSession)
+    ordered = counted.orderBy("column_name", "level").withColumn("_id", F.monotonically_increasing_id()).checkpoint()
+    part = F.shiftright(F.col("_id"), 33).alias("_part")
+    w = Window.partitionBy("column_name").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (
+        ordered.groupBy("column_name", part)
+        .agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+        .select("column_name", "_part", "_first", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before"))
+    )
+    # One row per (sorted partition, column): bounded by the shuffle
+    # partition count times the number of text columns, never by the data.
+    joined = ordered.withColumn("_part", F.shiftright(F.col("_id"), 33)).join(
+        F.broadcast(starts), ["column_name", "_part"]
+    )
+    return joined.select(
         "column_name",
         "level",
-        (F.row_number().over(w) - 1).cast("int").alias("code"),
+        (F.col("_before") + F.col("_id") - F.col("_first")).cast("int").alias("code"),
         "n_rows",
     )
 

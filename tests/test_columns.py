@@ -73,3 +73,25 @@ def test_join_coding_equals_literal_coding(spark):
     lit = {r.k: (r.c_code, r.d_code) for r in apply_codes(df, level_dictionary(levels), suffix="_code").collect()}
     joined = {r.k: (r.c_code, r.d_code) for r in apply_codes_by_join(df, levels, ["c", "d"], suffix="_code").collect()}
     assert lit == joined == {1: (1, 0), 2: (0, None), 3: (None, 0), 4: (1, 1)}
+
+
+def test_codes_across_many_sort_partitions_match_brute_force(spark):
+    # Thousands of levels in three columns, so the sort spreads each column
+    # over several partitions; one column has a single level, one shares
+    # values with another, and some rows repeat or are NULL.
+    rows = [(f"v{i % 3001:05d}", f"w{(i * 7) % 1700}", "only", None if i % 11 == 0 else f"v{i % 900:05d}") for i in range(6000)]
+    df = spark.createDataFrame(rows, "a string, b string, c string, d string").repartition(5)
+    # Keep all sort partitions, as on large data, instead of merging them.
+    old = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        levels = category_levels(df, ["a", "b", "c", "d"]).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", old)
+    got = {(r.column_name, r.level): (r.code, r.n_rows) for r in levels}
+    want = {}
+    for j, name in enumerate("abcd"):
+        values = [r[j] for r in rows if r[j] is not None]
+        for code, lv in enumerate(sorted(set(values))):
+            want[(name, lv)] = (code, values.count(lv))
+    assert got == want
