@@ -3,8 +3,6 @@ shared working folder used for checkpoints, stored tables and stream state."""
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,30 +31,22 @@ def local_session(cores: int = 8, app_name: str = "riskfold") -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
+    """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). On a
-    local master with no folder configured, a fresh folder under the system
-    temporary directory is created and registered; on a cluster an unset
-    folder is an error, since a machine-local folder would not survive the
-    loss of an executor.
+    Stored tables, stream progress and cut lineage all live below it, so it
+    must be readable by every executor. There is no fallback: a machine-local
+    folder would not survive the loss of an executor.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if root:
-        if sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(root)
-        return root.rstrip("/")
-    if not sc.master.startswith("local"):
+    if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
             "(HDFS, S3, ...) before running stateful or checkpointed jobs"
         )
-    root = os.path.join(tempfile.gettempdir(), f"riskfold-work-{os.getuid()}")
-    os.makedirs(root, exist_ok=True)
-    spark.conf.set("spark.checkpoint.dir", root)
-    sc.setCheckpointDir(root)
-    return root
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -64,20 +54,13 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_fs_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+def hadoop_path(spark: SparkSession, path: str):
+    """The path and the file system that serves it. A path without a scheme
+    belongs to the cluster's default file system, not to the driver's disk."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when the folder or file exists, through Hadoop's file system so
-    remote stores work too."""
-    if is_local_path(path):
-        return os.path.exists(local_fs_path(path))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = hadoop_path(spark, path)
     return fs.exists(hpath)
