@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskfold.llm import bpe, exact_dedup, line_dedup, sharding
+from riskfold.llm import bpe, exact_dedup, line_dedup, nearest, packing, quality, sharding
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,3 +51,41 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("n_dropped").cast("long").alias("n_dropped"),
         F.sha2("text", 256).alias("kept_sha256"),
     )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    table = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    vectors = nearest.quantize(table, "vec_id", "embedding", 256)
+    return nearest.top_k(vectors.where("vec_id % 50 = 0"), vectors, 5)
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into sequences of 1024 tokens."""
+    return packing.pack_documents(read_documents(spark, data_dir), 1024).drop("ids")
+
+
+KEEP_SCORE = 0.3
+
+
+def held_out() -> Column:
+    """A fifth of the ids, on which no quality model is fitted."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def quality_field(spark: SparkSession, data_dir: str) -> quality.LineField:
+    """The line field fitted on the labels that aren't held out."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out())
+    return quality.train(read_documents(spark, data_dir), labels)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document."""
+    texts = read_documents(spark, data_dir).select("doc_id", "text")
+    scored = quality.score_documents(texts, quality_field(spark, data_dir))
+    return scored.select(
+        "doc_id",
+        F.coalesce(held_out(), F.lit(False)).alias("held_out"),
+        F.col("quality_score").alias("score"),
+        (F.col("quality_score") >= KEEP_SCORE).cast("int").alias("predicted"),
+    )
