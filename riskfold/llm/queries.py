@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskfold.llm import bpe, exact_dedup, line_dedup, nearest, packing, quality, sharding
+from riskfold.llm import (
+    bpe,
+    exact_dedup,
+    line_dedup,
+    nearest,
+    packing,
+    quality,
+    sharding,
+    substring_dedup,
+    suffix_dedup,
+)
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,3 +99,15 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("quality_score").alias("score"),
         (F.col("quality_score") >= KEEP_SCORE).cast("int").alias("predicted"),
     )
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without byte strings of 400 that occur elsewhere."""
+    kept = suffix_dedup.remove_repeated_strings(read_documents(spark, data_dir), 400)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without passages of 20 words that occur earlier."""
+    kept = substring_dedup.remove_repeated_passages(read_documents(spark, data_dir), 20)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
