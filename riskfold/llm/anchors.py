@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _LOW = np.uint64(0xFFFFFFFF)
@@ -49,11 +49,20 @@ def runs(hashes: np.ndarray, starts: int, window: int) -> Iterator[tuple[np.ndar
         yield first + at, np.append(change, m) - 1 + at, picked[first] + at
 
 
+def document_key() -> Column:
+    """The id or, for rows without one, a hash of the text."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(F.coalesce("text", F.lit(""))))
+
+
 def keyed_texts(docs: DataFrame) -> DataFrame:
-    """``key, doc_id, text``: NULL texts as empty, and as key the id or, for
-    rows without one, a hash of the text."""
-    text = F.coalesce("text", F.lit(""))
-    return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(text)).alias("key"), "doc_id", text.alias("text"))
+    """``key, row, text``: NULL texts as empty, and in ``row`` all other columns."""
+    row = F.struct(*(c for c in docs.columns if c != "text"))
+    return docs.select(document_key().alias("key"), row.alias("row"), F.coalesce("text", F.lit("")).alias("text"))
+
+
+def row_type(docs: DataFrame) -> str:
+    """The type of ``row`` in ``keyed_texts(docs)``."""
+    return docs.select(F.struct(*(c for c in docs.columns if c != "text"))).schema[0].dataType.simpleString()
 
 
 def compressed(texts: DataFrame) -> DataFrame:
@@ -63,10 +72,9 @@ def compressed(texts: DataFrame) -> DataFrame:
         codec = zstandard.ZstdCompressor(level=3)
         for b in batches:
             packed = pa.array([codec.compress(t.as_py().encode()) for t in b["text"]], pa.binary())
-            yield pa.RecordBatch.from_arrays([b["key"], b["doc_id"], packed], names=["key", "doc_id", "packed"])
+            yield pa.RecordBatch.from_arrays([b["key"], b["row"], packed], names=["key", "row", "packed"])
 
-    kind = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(compress, f"key long, doc_id {kind}, packed binary")
+    return texts.mapInArrow(compress, f"key long, row {texts.schema['row'].dataType.simpleString()}, packed binary")
 
 
 def covered(spans: np.ndarray) -> np.ndarray:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from riskfold.llm.anchors import keyed_texts, row_type
 from riskfold.llm.workspace import Workspace
 
 MIN_CHARS = 10
@@ -112,13 +113,11 @@ def keep_bitmaps(docs: DataFrame) -> DataFrame:
 
     A line of at least 10 characters that several documents hold stays only in
     the one with the smallest ``doc_id``, every time that it occurs there. A
-    NULL or empty text is one empty line. Ids are expected to be unique; rows
-    that share an id count as one document, and a NULL id as the smallest."""
+    NULL or empty text is one empty line. Ids are expected to be unique; a row
+    without one is known by a hash of its text, and repeated rows count as one
+    document."""
     work = Workspace(docs.sparkSession, "line-dedup")
-    texts = docs.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("doc_id"),
-        F.coalesce("text", F.lit("")).alias("text"),
-    )
+    texts = keyed_texts(docs).select(F.col("key").alias("doc_id"), "text")
     records = work.store("records", texts.mapInArrow(_line_records, _RECORD_DDL))
     later = (
         records.where("kind = 'candidate'")
@@ -166,14 +165,13 @@ def _apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
-    """Documents without the lines that ``keep_bitmaps`` marks: ``doc_id,
-    n_lines, n_dropped, text``. Every row of ``docs`` gives a row."""
-    bitmaps = keep_bitmaps(docs).withColumnRenamed("doc_id", "bitmap_id")
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)))
-    kind = docs.schema["doc_id"].dataType.simpleString()
+    """Documents without the lines that ``keep_bitmaps`` marks: ``row,
+    n_lines, n_dropped, text``, where ``row`` holds the other columns of
+    ``docs``. Every row of ``docs`` gives a row."""
+    bitmaps = keep_bitmaps(docs)
+    texts = keyed_texts(docs)
     return (
-        texts.join(bitmaps, key == F.col("bitmap_id"))
-        .select("doc_id", "n_lines", "n_dropped", "bitmap", "text")
-        .mapInArrow(_apply, f"doc_id {kind}, n_lines int, n_dropped int, text string")
+        texts.join(bitmaps, texts.key == bitmaps.doc_id)
+        .select("row", "n_lines", "n_dropped", "bitmap", "text")
+        .mapInArrow(_apply, f"row {row_type(docs)}, n_lines int, n_dropped int, text string")
     )

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from riskfold.llm.anchors import compressed, keyed_texts
+from riskfold.llm.anchors import compressed, document_key, keyed_texts
 from riskfold.llm.components import connected_components
 from riskfold.llm.workspace import Workspace
 
@@ -237,7 +237,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     pair = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     compared = (
         compressed(texts)
-        .drop("doc_id")
+        .drop("row")
         .join(members, F.col("key") == F.col("member"))
         .dropDuplicates(["key"])
         .select("key", "component", "copies", "block", "blocks", "packed")
@@ -257,3 +257,10 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
     )
     return signed.join(found, "digest").select(F.col("key").alias("doc_id"), "class_id", "n_links")
+
+
+def drop_near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """Of each class of near duplicates only the document with the smallest
+    id, all columns unchanged. Rows that repeat its id and text stay with it."""
+    other = near_duplicates(docs, similarity).where("class_id != doc_id").select(F.col("doc_id").alias("other"))
+    return docs.join(other, document_key() == F.col("other"), "left_anti")

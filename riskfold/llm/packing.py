@@ -27,13 +27,13 @@ GROUP_PIECES = 40_000
 # Emptiest sequences that a full one is offered two-for-one exchanges with.
 DONORS = 8
 
-_PIECES = "doc_id {kind}, piece int, start long, length long, ids_crc32 long, ids binary"
+_PIECES = "doc_id {kind}, piece int, start long, length long, ids_crc32 long"
 
 
 def cut_pieces(docs: DataFrame, capacity: int, tokenizer_dir: str | None = None) -> DataFrame:
     """Tokenize every ``text``, end it with the end-of-document id and cut it
     into pieces of ``capacity`` ids, of which the first may be shorter:
-    ``doc_id, piece, start, length, ids_crc32, ids``. NULL counts as empty, so
+    ``doc_id, piece, start, length, ids_crc32``. NULL counts as empty, so
     every document has at least one piece."""
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(tokenizer_dir))
 
@@ -57,9 +57,8 @@ def cut_pieces(docs: DataFrame, capacity: int, tokenizer_dir: str | None = None)
                     pa.array(starts, pa.int64()),
                     pa.array([len(x) // 4 for x in ids], pa.int64()),
                     pa.array(map(crc32, ids), pa.int64()),
-                    pa.array(ids, pa.binary()),
                 ],
-                names=["doc_id", "piece", "start", "length", "ids_crc32", "ids"],
+                names=["doc_id", "piece", "start", "length", "ids_crc32"],
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -249,7 +248,6 @@ def pack_documents(docs: DataFrame, capacity: int, tokenizer_dir: str | None = N
         "start",
         "length",
         "ids_crc32",
-        "ids",
         F.when(alone, F.col("item")).otherwise(F.col("sequence_id")).alias("sequence_id"),
         F.when(alone, 0).otherwise(F.col("offset")).cast("long").alias("offset"),
     )

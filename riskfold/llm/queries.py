@@ -9,6 +9,7 @@ from riskfold.llm import (
     bpe,
     exact_dedup,
     line_dedup,
+    near_dedup,
     nearest,
     packing,
     quality,
@@ -56,7 +57,7 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents after lines found in earlier documents are dropped."""
     kept = line_dedup.drop_repeated_lines(read_documents(spark, data_dir))
     return kept.select(
-        "doc_id",
+        "row.doc_id",
         F.col("n_lines").cast("long").alias("n_lines"),
         F.col("n_dropped").cast("long").alias("n_dropped"),
         F.sha2("text", 256).alias("kept_sha256"),
@@ -72,7 +73,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of 1024 tokens."""
-    return packing.pack_documents(read_documents(spark, data_dir), 1024).drop("ids")
+    return packing.pack_documents(read_documents(spark, data_dir), 1024)
 
 
 KEEP_SCORE = 0.3
@@ -104,10 +105,15 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without byte strings of 400 that occur elsewhere."""
     kept = suffix_dedup.remove_repeated_strings(read_documents(spark, data_dir), 400)
-    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return kept.select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without passages of 20 words that occur earlier."""
     kept = substring_dedup.remove_repeated_passages(read_documents(spark, data_dir), 20)
-    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    return kept.select("row.doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near duplicates and its number of links."""
+    return near_dedup.near_duplicates(read_documents(spark, data_dir), 0.8)

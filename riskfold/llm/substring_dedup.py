@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from riskfold.llm.anchors import compressed, covered, hash_words, keyed_texts, runs
+from riskfold.llm.anchors import compressed, covered, hash_words, keyed_texts, row_type, runs
 from riskfold.llm.workspace import Workspace
 
 _SPAN_BITS = 8  # of ``place``: how many starts follow the first of a block
@@ -100,16 +100,16 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             removed.append(len(words) - len(left))
             kept.append(b" ".join(left).decode())
         yield pa.RecordBatch.from_arrays(
-            [b["doc_id"], pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
-            names=["doc_id", "n_words", "n_removed", "text"],
+            [b["row"], pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
+            names=["row", "n_words", "n_removed", "text"],
         )
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = 20) -> DataFrame:
     """Remove every word that lies in a window of ``length`` words which also
     starts earlier, in a document with a smaller id or before it in its own:
-    ``doc_id, n_words, n_removed, text``, with the kept words joined by single
-    spaces.
+    ``row, n_words, n_removed, text``, with the kept words joined by single
+    spaces and the other columns of ``docs`` in ``row``.
 
     Windows are judged on the input. NULL counts as empty. Ids are expected to
     be unique but may be missing: such rows are ordered by a hash of their
@@ -155,9 +155,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = 20) -> DataFrame:
         .select("key", "start", (F.col("start") + length).alias("end"))
     )
     factors = copied.union(later).groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("factors"))
-    kind = docs.schema["doc_id"].dataType.simpleString()
     return (
         packed.join(factors, "key", "left")
-        .select("doc_id", "packed", "factors")
-        .mapInArrow(_remove, f"doc_id {kind}, n_words long, n_removed long, text string")
+        .select("row", "packed", "factors")
+        .mapInArrow(_remove, f"row {row_type(docs)}, n_words long, n_removed long, text string")
     )

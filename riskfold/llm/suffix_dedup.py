@@ -4,7 +4,7 @@ Positions are ranked by a prefix of their suffix, then by pairs of ranks at
 growing offsets, and drop out as soon as their rank is unique. The positions
 are sampled from the text so that every string of the wanted length holds one;
 near the ends of a repeated passage, where a sampled position alone does not
-tell which strings repeat, every start is ranked."""
+tell which strings repeat, ever shorter runs of starts are ranked."""
 
 from __future__ import annotations
 
@@ -17,9 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from riskfold.llm.anchors import compressed, covered, hash_words, keyed_texts, runs
+from riskfold.llm.anchors import compressed, covered, hash_words, keyed_texts, row_type, runs
 from riskfold.llm.workspace import Workspace
 
+# Starts that are ranked together once a run of them is known to be undecided.
+STEPS = (16, 1)
+
+PAIR = ("rank", "next")
+_RUNS = "key long, first long, more int, lead int, open boolean, rank long, next long, around long"
+_NAMES = ["key", "first", "more", "lead", "open", "rank", "next", "around"]
+
 
 def _signed(values: list[int]) -> pa.Array:
     return pa.array(np.array(values, "<u8").view("<i8"))
@@ -44,38 +51,60 @@ def _sampled_positions(length: int):
                             pa.array(np.full(len(at), key, np.int64)),
                             pa.array(first),
                             pa.array((last - first).astype(np.int32)),
+                            pa.array((anchor - first).astype(np.int32)),
+                            pa.array(np.ones(len(at), bool)),
                             _signed([xxh3_64_intdigest(text[a : a + half]) for a in at]),
                             _signed([xxh3_64_intdigest(text[a + half : a + 2 * half]) for a in at]),
                             _signed([xxh3_64_intdigest(text[f : z + length]) for f, z in zip(first.tolist(), last.tolist())]),
                         ],
-                        names=["key", "first", "more", "rank", "next", "around"],
+                        names=_NAMES,
                     )
 
     return sample
 
 
-def _all_starts(length: int):
-    """A pair of ranks, at offset half the length, for every start of a run."""
-    half = length // 2
+def _shorter_runs(length: int, size: int):
+    """Cut runs into runs of ``size`` starts, at fixed distances from the
+    sampled position so that equal passages are cut alike, and rank those."""
+    core = length - size + 1
+    half = core // 2
 
-    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor()
         for b in batches:
             for key, packed, todo in zip(b["key"].to_pylist(), b["packed"], b["todo"].to_pylist()):
                 text = unpack.decompress(packed.as_py())
-                starts = [(p, r["open"]) for r in todo for p in range(r["first"], r["first"] + r["more"] + 1)]
+                rows = []
+                for r in todo:
+                    first, last, anchor = r["first"], r["first"] + r["more"], r["first"] + r["lead"]
+                    for n in range((anchor - last) // size, (anchor - first) // size + 1):
+                        end = anchor - n * size  # the last start of the run, if it is one
+                        a, z, middle = max(first, end - size + 1), min(last, end), end + half
+                        rows.append(
+                            (
+                                a,
+                                z - a,
+                                anchor - a,
+                                r["open"],
+                                xxh3_64_intdigest(text[end:middle]),
+                                xxh3_64_intdigest(text[middle : end + core]),
+                                xxh3_64_intdigest(text[a : z + length]),
+                            )
+                        )
+                first, more, lead, still_open, *ranks = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(np.full(len(starts), key, np.int64)),
-                        pa.array([p for p, _ in starts], pa.int64()),
-                        pa.array([o for _, o in starts], pa.bool_()),
-                        _signed([xxh3_64_intdigest(text[p : p + half]) for p, _ in starts]),
-                        _signed([xxh3_64_intdigest(text[p + half : p + length]) for p, _ in starts]),
+                        pa.array(np.full(len(rows), key, np.int64)),
+                        pa.array(first, pa.int64()),
+                        pa.array(more, pa.int32()),
+                        pa.array(lead, pa.int32()),
+                        pa.array(still_open, pa.bool_()),
+                        *map(_signed, ranks),
                     ],
-                    names=["key", "first", "open", "rank", "next"],
+                    names=_NAMES,
                 )
 
-    return rank
+    return cut
 
 
 def _still_repeated(rows: DataFrame, *ranks: str) -> DataFrame:
@@ -85,6 +114,32 @@ def _still_repeated(rows: DataFrame, *ranks: str) -> DataFrame:
     return rows.join(counts, list(ranks), "left_semi")
 
 
+def _settle(ranked: DataFrame, work: Workspace, name: str, length: int) -> tuple[DataFrame, DataFrame]:
+    """Spans of the runs that repeat as a whole, and the runs still to be cut
+    shorter, by document.
+
+    Runs with equal surroundings repeat each other whole. Where runs share
+    their prefix but not their surroundings, some of their starts may repeat:
+    one run of each kind stands for all of it when those are compared."""
+    kinds = work.store(
+        name,
+        ranked.groupBy(*PAIR, "around").agg(
+            F.count("*").alias("copies"), F.max("open").alias("open"), F.min(F.struct("key", "first", "more", "lead")).alias("one")
+        ),
+    )
+    whole = ranked.where("open").join(kinds.where("copies > 1").select(*PAIR, "around"), [*PAIR, "around"], "left_semi")
+    undecided = F.col("open") & (F.col("copies") == 1)
+    mixed = kinds.groupBy(*PAIR).agg(F.count("*").alias("n"), F.max(undecided).alias("any")).where("n > 1 and any")
+    todo = (
+        kinds.withColumn("open", undecided)
+        .join(mixed.select(*PAIR), list(PAIR), "left_semi")
+        .select("one.*", "open")
+        .groupBy("key")
+        .agg(F.collect_list(F.struct("first", "more", "lead", "open")).alias("todo"))
+    )
+    return whole.select("key", "first", (F.col("first") + F.col("more") + length).alias("end")), todo
+
+
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     unpack = zstandard.ZstdDecompressor()
     for b in batches:
@@ -98,62 +153,36 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             removed.append(len(text) - len(kept[-1]))
             counts.append(len(gone))
         yield pa.RecordBatch.from_arrays(
-            [b["doc_id"], *(pa.array(x, pa.int64()) for x in (sizes, removed, counts)), pa.array(kept, pa.binary())],
-            names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
+            [b["row"], *(pa.array(x, pa.int64()) for x in (sizes, removed, counts)), pa.array(kept, pa.binary())],
+            names=["row", "n_bytes", "n_removed", "n_spans", "kept"],
         )
 
 
 def remove_repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:
     """Remove every byte that lies in a string of ``length`` bytes which also
-    starts anywhere else in the texts: ``doc_id, n_bytes, n_removed, n_spans,
-    kept``. ``kept`` is binary, since a cut may fall inside a character.
+    starts anywhere else in the texts: ``row, n_bytes, n_removed, n_spans,
+    kept``. ``kept`` is binary, since a cut may fall inside a character, and
+    ``row`` holds the other columns of ``docs``.
 
     All copies of a string go, and strings are judged on the input. NULL
     counts as empty. Ids are expected to be unique but may be missing; a whole
     row that is repeated repeats its strings."""
     work = Workspace(docs.sparkSession, "suffix-dedup")
     texts = keyed_texts(docs)
-    positions = texts.select("key", "text").mapInArrow(
-        _sampled_positions(length), "key long, first long, more int, rank long, next long, around long"
-    )
+    packed = compressed(texts)
+    positions = texts.select("key", "text").mapInArrow(_sampled_positions(length), _RUNS)
     first_round = work.store("first-round", _still_repeated(positions, "rank"))
-    second_round = work.store("second-round", _still_repeated(first_round, "rank", "next"))
+    ranked = work.store("ranked-0", _still_repeated(first_round, *PAIR))
     work.drop("first-round")
-
-    # Runs of equal surroundings repeat as a whole. One run of each kind stands
-    # for all when the starts of runs with other surroundings are ranked.
-    pair = ["rank", "next"]
-    kinds = work.store(
-        "kinds",
-        second_round.groupBy(*pair, "around").agg(
-            F.count("*").alias("copies"), F.min(F.struct("key", "first", "more")).alias("one")
-        ),
-    )
-    whole = second_round.join(kinds.where("copies > 1").select(*pair, "around"), [*pair, "around"], "left_semi")
-    several = kinds.groupBy(*pair).count().where("count > 1").drop("count")
-    todo = (
-        kinds.join(several, pair, "left_semi")
-        .select("one.*", (F.col("copies") == 1).alias("open"))
-        .groupBy("key")
-        .agg(F.collect_list(F.struct("first", "more", "open")).alias("todo"))
-    )
-    packed = compressed(texts)
-    starts = work.store(
-        "starts",
-        packed.join(todo, "key")
-        .select("key", "packed", "todo")
-        .mapInArrow(_all_starts(length), "key long, first long, open boolean, rank long, next long"),
-    )
-    single = _still_repeated(starts, *pair).where("open")
-    spans = (
-        whole.select("key", "first", (F.col("first") + F.col("more") + length).alias("end"))
-        .union(single.select("key", "first", (F.col("first") + length).alias("end")))
-        .groupBy("key")
-        .agg(F.collect_list(F.struct("first", "end")).alias("spans"))
-    )
-    kind = docs.schema["doc_id"].dataType.simpleString()
+    spans, todo = _settle(ranked, work, "kinds-0", length)
+    for step, size in enumerate(STEPS, 1):
+        shorter = packed.join(todo, "key").select("key", "packed", "todo").mapInArrow(_shorter_runs(length, size), _RUNS)
+        ranked = work.store(f"ranked-{step}", shorter)
+        more, todo = _settle(ranked, work, f"kinds-{step}", length)
+        spans = spans.union(more)
+    spans = spans.groupBy("key").agg(F.collect_list(F.struct("first", "end")).alias("spans"))
     return (
         packed.join(spans, "key", "left")
-        .select("doc_id", "packed", "spans")
-        .mapInArrow(_remove, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
+        .select("row", "packed", "spans")
+        .mapInArrow(_remove, f"row {row_type(docs)}, n_bytes long, n_removed long, n_spans long, kept binary")
     )

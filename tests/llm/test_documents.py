@@ -124,7 +124,7 @@ def test_line_dedup_equals_brute_force(spark):
     lines = ["All rights reserved.", " all RIGHTS reserved.\t", "short", "", "ÄÖÜ äöü zehn Zeichen", "äöü äöü", "\r",
              "x" * 9, "x" * 10, "X" * 10, " ", "É accent line", "é accent line"]
     texts = [None, "", *("\n".join(rng.choice(lines) for _ in range(rng.randint(1, 7))) for _ in range(80))]
-    rows = line_dedup.drop_repeated_lines(frame(spark, texts)).collect()
+    rows = line_dedup.drop_repeated_lines(frame(spark, texts)).select("row.doc_id", "*").collect()
     expected = lines_left(texts)
     assert len(rows) == len(texts)
     for r in rows:

@@ -43,7 +43,6 @@ def test_packed_documents(spark):
             by_sequence[r.sequence_id].append(r)
             if r.doc_id is not None:
                 part = ids[r.doc_id][r.start : r.start + r.length]
-                assert np.frombuffer(r.ids, "<u4").tolist() == part
                 assert r.ids_crc32 == crc32(np.array(part, "<u4").tobytes())
                 assert r.length == 32 or r.piece == 0
         for members in by_sequence.values():

@@ -35,7 +35,7 @@ def test_repeated_strings_equal_brute_force(spark):
         if len(found) > 1:
             for i, p in found:
                 gone[i][p : p + length] = b"\1" * length
-    rows = suffix_dedup.remove_repeated_strings(frame(spark, made_up_texts(1)), length).collect()
+    rows = suffix_dedup.remove_repeated_strings(frame(spark, made_up_texts(1)), length).select("row.doc_id", "*").collect()
     assert len(rows) == len(texts)
     for r in rows:
         t, g = texts[r.doc_id], gone[r.doc_id]
@@ -56,7 +56,7 @@ def test_repeated_passages_equal_brute_force(spark):
                 gone[p : p + length] = [True] * length
             seen.add(window)
         expected.append(gone)
-    rows = substring_dedup.remove_repeated_passages(frame(spark, made_up_texts(2)), length).collect()
+    rows = substring_dedup.remove_repeated_passages(frame(spark, made_up_texts(2)), length).select("row.doc_id", "*").collect()
     assert len(rows) == len(texts)
     for r in rows:
         words, gone = texts[r.doc_id], expected[r.doc_id]
