@@ -25,9 +25,17 @@ def last_value_wins(spark: SparkSession) -> None:
 
 def parse_object(body: Column) -> Column:
     """The body as VARIANT when it is one JSON object (surrounding white
-    space allowed), else NULL."""
-    v = F.try_parse_json(body)
-    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
+    space allowed), else NULL.
+
+    The parser stops behind the first complete value. So the body is parsed
+    as the first element of an array that ends with the body's digest: with
+    anything behind the object, those two are not all that the array holds."""
+    digest = F.md5(body)
+    both = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), digest, F.lit('"]')))
+    items = F.try_variant_get(both, "$", "array<variant>")
+    first = F.try_element_at(items, F.lit(1))
+    whole = (F.size(items) == 2) & (as_string(F.try_element_at(items, F.lit(2))) == digest)
+    return F.when(whole & F.schema_of_variant(first).startswith("OBJECT"), first)
 
 
 def as_field_map(obj: Column) -> Column:

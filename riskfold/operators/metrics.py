@@ -11,12 +11,13 @@ prefix sum is taken as bucket offsets plus a running sum inside each bucket.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 EXACT_BUCKETS = 512
-BINNED_BINS = 1 << 14
+BINNED_BINS = 1 << 10
 
 
 def _eligible(df: DataFrame, score: str, label: str, weight: str | None = None) -> DataFrame:
@@ -57,10 +58,11 @@ def roc_auc(
     # The per-score counts are small (one row per distinct score) and are
     # materialized once: the later joins and windows then plan against this
     # compact table instead of the score's whole upstream expression.
-    per_score = d.groupBy(*g, "_s").agg(
+    cached = d.groupBy(*g, "_s").agg(
         F.sum(F.when(F.col("_y") == 1, F.col("_w")).otherwise(0)).cast("long").alias("_pos"),
         F.sum(F.when(F.col("_y") == 1, 0).otherwise(F.col("_w"))).cast("long").alias("_neg"),
     ).persist()
+    per_score = cached
     probs = [i / buckets for i in range(1, buckets)]
     gkey = g if g else ["_all"]
     if not g:
@@ -94,7 +96,7 @@ def roc_auc(
             "_num",
         )
     rows = _finish(per_group, g).collect()
-    per_score.unpersist()
+    cached.unpersist()
     schema = T.StructType(
         group_fields
         + [T.StructField("n_pos", T.LongType()), T.StructField("n_neg", T.LongType()), T.StructField("auc", T.DoubleType())]
@@ -103,19 +105,20 @@ def roc_auc(
 
 
 def roc_auc_binned(df: DataFrame, score: str, label: str, bins: int = BINNED_BINS) -> DataFrame:
-    """Approximate ROC AUC from a fixed-width histogram of the score.
+    """Approximate ROC AUC from bins that hold about equally many rows.
 
-    One pass finds the score range, one aggregation counts classes per bin
-    and a window over the ``bins`` bin rows accumulates them. Pairs within
-    one bin count half, so the error is at most half the share of
-    (positive, negative) pairs that share a bin. Counts are exact."""
+    One pass finds the bins' bounds, one aggregation counts classes per bin
+    and a window over the bin rows accumulates them. Pairs within one bin
+    count half, so the error is at most half the share of (positive, negative)
+    pairs that share a bin. Rows equal to a bound have a bin of their own, in
+    which half is exact: outliers and heavy ties don't matter."""
     d = _eligible(df.select(score, label), score, label)
-    lo, hi = d.agg(F.min("_s"), F.max("_s")).first()
-    width = (hi - lo) if lo is not None else 0.0
-    if width > 0:
-        b = F.least(F.floor((F.col("_s") - F.lit(lo)) / F.lit(width) * bins), F.lit(bins - 1))
-    else:
-        b = F.lit(0)
+    found = d.agg(F.percentile_approx("_s", [i / bins for i in range(1, bins)], 10 * bins)).first()[0] or []
+    bounds = sorted({x for x in found if abs(x) != float("inf")})
+    edges = [float("-inf"), *bounds, float("inf")]
+    d = Bucketizer(splits=edges, inputCol="_s", outputCol="_bin").transform(d)
+    at_bound = F.element_at(F.lit(edges), F.col("_bin").cast("int") + 1) == F.col("_s")
+    b = 3 * F.col("_bin") + F.when(at_bound, 0).when(F.col("_s") == float("inf"), 2).otherwise(1)
     hist = d.groupBy(b.cast("int").alias("_b")).agg(
         F.sum(F.when(F.col("_y") == 1, 1).otherwise(0)).cast("long").alias("_pos"),
         F.sum(F.when(F.col("_y") == 1, 0).otherwise(1)).cast("long").alias("_neg"),

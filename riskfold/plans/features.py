@@ -18,7 +18,10 @@ from riskfold.operators.installments import clean_installments
 from riskfold.operators.ratios import add_ratios, sentinel_to_null
 from riskfold.operators.rollup import keyed_rollup, multi_rollup, rollup_columns
 from riskfold.plans import loan_config as cfg
-from riskfold.sources.tables import read_table
+from riskfold.session import scratch_path
+from riskfold.sources.tables import read_csv_table, read_table, table_path
+
+TRAINING_TABLES = ("applications", *cfg.HISTORY_TABLES)
 
 
 def load(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -107,6 +110,15 @@ def build_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return feature_table_of(wide_feature_table(spark, base_dir))
 
 
+def build_feature_table_from_csv(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """The feature table from CSV exports ``<csv_dir>/<table>.csv``, which are
+    converted to Parquet once, as every table is read more than once."""
+    converted = scratch_path(spark, "csv-tables")
+    for name in TRAINING_TABLES:
+        read_csv_table(spark, f"{csv_dir}/{name}.csv", name).write.parquet(table_path(converted, name))
+    return build_feature_table(spark, converted)
+
+
 def feature_names(feature_table: DataFrame) -> list[str]:
     """The model's features in table order: every column but key and label."""
     return [c for c in feature_table.columns if c not in (cfg.KEY, cfg.LABEL)]

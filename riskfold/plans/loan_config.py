@@ -99,6 +99,9 @@ GBT_FEATURE_FRACTION = "0.8"
 GBT_SEED = 42
 GBT_MAX_BINS = 256
 GBT_PATIENCE = 50
+# Training partitions. Rows are sampled within each, so another number gives
+# other trees; raise it with the data, to some 100,000 rows in each.
+GBT_PARTITIONS = 4
 
 # Scoring requests: the typed fields a request must carry.
 REQUEST_DOUBLES = ("AMT_INCOME_TOTAL", "AMT_CREDIT", "AMT_ANNUITY")

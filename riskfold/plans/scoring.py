@@ -7,6 +7,8 @@ same code for a batch and for a stream."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -98,24 +100,29 @@ def validate_requests(spark: SparkSession, base_dir: str, quarantine_path: str |
 
 
 def write_quarantine(scored: DataFrame, path: str) -> None:
-    """Write rejected requests with their reasons (append-only table)."""
+    """Write rejected requests with their reasons to one run's folder."""
     scored.where(~F.col("accepted")).select(
         "request_id", "received_at", "channel", "body", "reasons"
-    ).write.mode("append").parquet(path)
+    ).write.mode("overwrite").parquet(path)
 
 
 def write_scores(scored: DataFrame, path: str) -> None:
     scored.where(F.col("accepted")).select(
         "request_id", "received_at", "default_probability"
-    ).write.mode("append").parquet(path)
+    ).write.mode("overwrite").parquet(path)
 
 
 def score_requests_job(
-    spark: SparkSession, base_dir: str, scores_path: str, quarantine_path: str, model_id: str = cfg.DEFAULT_MODEL_ID
+    spark: SparkSession, base_dir: str, scores_path: str, quarantine_path: str, model_id: str = cfg.DEFAULT_MODEL_ID,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Batch scoring job: parameters are loaded and checked once, accepted
-    rows are appended to the score table and rejected rows with reasons to
-    the quarantine table. Returns the full result, one row per request."""
+    rows go to the score table and rejected rows with reasons to the
+    quarantine table, each into a partition of this run. Repeating a run under
+    its ``run_id`` replaces what it wrote. Returns the run's full result, one
+    row per request."""
+    run_id = run_id or uuid.uuid4().hex
+    scores_path, quarantine_path = f"{scores_path}/run={run_id}", f"{quarantine_path}/run={run_id}"
     p = model_params(spark, base_dir, model_id)
     scored = score_requests(requests_of(spark, base_dir), p).persist()
     write_scores(scored, scores_path)

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import time
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -40,6 +41,7 @@ from riskfold.plans import features as fp
 from riskfold.plans import loan_config as cfg
 from riskfold.session import checkpoint_root, path_exists, scratch_path
 from riskfold.sources.manifest import read_manifest, read_manifest_frame, write_manifest
+from riskfold.sources.stored import list_dirs
 from riskfold.sources.tables import read_table, string_columns
 
 # Filler for a missing numeric feature: below any real value, so trees can
@@ -308,11 +310,11 @@ def fit_with_early_stopping(
     and return the model cut back to the best round."""
     checkpoint_root(train.sparkSession)
     train = train.select("label", "weight", "features")
-    n = train.count()
-    parallelism = train.sparkSession.sparkContext.defaultParallelism
-    # Small inputs train faster in few partitions; large ones keep one
-    # partition per ~50k rows.
-    train = train.repartition(max(1, min(4 * parallelism, -(-n // 50_000)))).persist()
+    # Rows are sampled by partition and order, so both depend on the rows alone.
+    row = F.xxhash64(vector_to_array("features"), "label")
+    train = (
+        train.withColumn("_row", row).repartition(cfg.GBT_PARTITIONS, "_row").sortWithinPartitions("_row").drop("_row")
+    ).persist()
     m = min(max_trees, first_stage or 2 * patience)
     stages = []
     while True:
@@ -352,22 +354,37 @@ class TrainedModel:
     curve: list[float]
 
 
-def model_folder(spark: SparkSession, base_dir: str, kind: str = "gbt") -> str:
-    """Stable folder for the model trained on ``base_dir`` below the
-    checkpoint root, so later jobs can load it."""
-    settings = (base_dir.rstrip("/"), __version__, cfg.GBT_MAX_TREES, cfg.GBT_DEPTH, cfg.GBT_STEP, cfg.GBT_PATIENCE)
+def input_fingerprint(spark: SparkSession, base_dir: str) -> str:
+    """Changes whenever the rows of a training table do; their order and
+    place don't matter. Fails when a table is missing."""
+    marks = []
+    for name in fp.TRAINING_TABLES:
+        table = read_table(spark, base_dir, name)
+        row = F.xxhash64(*(F.col(f"`{c}`") for c in table.columns)).cast("decimal(38,0)")
+        marks.append(tuple(table.agg(F.count(F.lit(1)), F.sum(row)).first()))
+    return repr(marks)
+
+
+def models_folder(spark: SparkSession, base_dir: str, kind: str = "gbt") -> str:
+    """Folder of all fits on the rows now in ``base_dir`` under the present
+    settings, below the checkpoint root."""
+    settings = (
+        input_fingerprint(spark, base_dir), __version__, cfg.GBT_MAX_TREES, cfg.GBT_DEPTH, cfg.GBT_STEP,
+        cfg.GBT_PATIENCE, cfg.GBT_PARTITIONS,
+    )
     tag = hashlib.md5(repr(settings).encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/models/{kind}-{tag}"
 
 
 def _save_summary(spark: SparkSession, t: TrainedModel) -> None:
+    """The summary goes last: a fit counts as complete once it is there."""
+    spark.createDataFrame(list(enumerate(t.curve)), "round int, holdout_auc double").coalesce(1).write.mode(
+        "overwrite"
+    ).json(f"{t.path}/curve")
     rows = [(t.n_rows, t.n_train, t.n_test, t.scale_pos_weight, t.best_round, t.auc)]
     spark.createDataFrame(
         rows, "n_rows bigint, n_train bigint, n_test bigint, scale_pos_weight double, best_round int, auc double"
     ).coalesce(1).write.mode("overwrite").json(f"{t.path}/summary")
-    spark.createDataFrame(list(enumerate(t.curve)), "round int, holdout_auc double").coalesce(1).write.mode(
-        "overwrite"
-    ).json(f"{t.path}/curve")
 
 
 def train_default_model_job(spark: SparkSession, base_dir: str, out_dir: str) -> TrainedModel:
@@ -398,16 +415,22 @@ def train_default_model_job(spark: SparkSession, base_dir: str, out_dir: str) ->
 
 
 def trained_model(spark: SparkSession, base_dir: str) -> str:
-    """Folder of the default model for ``base_dir``, training it first when
-    no complete model is stored there yet."""
-    path = model_folder(spark, base_dir)
-    if not path_exists(spark, f"{path}/summary/_SUCCESS"):
-        train_default_model_job(spark, base_dir, path)
-    return path
+    """Folder of the newest complete default model for the rows now in
+    ``base_dir``, training one first when there is none."""
+    folder = models_folder(spark, base_dir)
+    complete = [f for f in list_dirs(spark, folder) if path_exists(spark, f"{folder}/{f}/summary/_SUCCESS")]
+    if complete:
+        return f"{folder}/{max(complete)}"
+    return train_default_model_job(spark, base_dir, new_fit(folder)).path
+
+
+def new_fit(folder: str) -> str:
+    """A folder that no other fit uses; later ones sort last."""
+    return f"{folder}/fit-{time.time_ns():020d}"
 
 
 def train_default_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    path = model_folder(spark, base_dir)
+    path = new_fit(models_folder(spark, base_dir))
     train_default_model_job(spark, base_dir, path)
     summary = spark.read.schema(
         "n_rows bigint, n_train bigint, n_test bigint, scale_pos_weight double, best_round int, auc double"

@@ -90,7 +90,7 @@ SCHEMAS: dict[str, str] = {
 }
 
 # Tokens that a CSV export uses for a missing value.
-CSV_NULL_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "None", "#N/A")
+CSV_NULL_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "None", "#N/A", "#NA", "n/a", "<NA>")
 
 
 def schema_of(name: str) -> T.StructType:
@@ -138,7 +138,8 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a CSV export with a header. All fields are read as text so that a
     stray token cannot change a column's inferred type; the usual missing
-    tokens become NULL and every column is then cast by name."""
+    tokens become NULL and every column is then cast by name. A whole-number
+    column may be written as ``-100.0``; a real fraction is an error."""
     raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
     tokens = [F.lit(t) for t in CSV_NULL_TOKENS]
     cleaned = raw.select(
@@ -147,7 +148,13 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
             for c in raw.columns
         ]
     )
-    return conform(cleaned, schema_of(name))
+    whole = {}
+    for f in schema_of(name):
+        if isinstance(f.dataType, T.IntegralType) and f.name in cleaned.columns:
+            number = F.col(f.name).cast("decimal(38,10)")
+            fault = F.raise_error(F.concat(F.lit(f"{f.name} is not a whole number: "), F.col(f.name)))
+            whole[f.name] = F.when(number != F.floor(number), fault.cast(f.dataType)).otherwise(number.cast(f.dataType))
+    return conform(cleaned.withColumns(whole) if whole else cleaned, schema_of(name))
 
 
 def string_columns(df: DataFrame) -> list[str]:

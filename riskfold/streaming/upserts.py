@@ -88,7 +88,6 @@ def merge_installment_delivery(spark: SparkSession, table: str, rows: DataFrame,
     """Merge a delivery of payment rows into the stored table; returns False
     (and changes nothing) when the delivery was applied before."""
     delivery_id = delivery_id or delivery_fingerprint(rows)
-    version = stored.current_version(spark, table, "state")
     applied = stored.read_part(spark, table, "deliveries", "delivery_id string")
     if applied is not None and applied.where(F.col("delivery_id") == delivery_id).limit(1).count() > 0:
         return False
@@ -98,8 +97,7 @@ def merge_installment_delivery(spark: SparkSession, table: str, rows: DataFrame,
     log = spark.createDataFrame([(delivery_id,)], "delivery_id string")
     if applied is not None:
         log = applied.unionByName(log)
-    nxt = 0 if version is None else version + 1
-    stored.write_version(table, nxt, {"deliveries": log, "state": merged})
+    stored.write_version(spark, table, {"deliveries": log, "state": merged})
     return True
 
 
@@ -129,7 +127,6 @@ def merge_request_scores(spark: SparkSession, table: str, scored: DataFrame) ->
     new = scored.select(
         "request_id", "received_at", "body", "accepted", "default_probability", F.md5("body").alias("body_md5")
     )
-    version = stored.current_version(spark, table, "current")
     seen_new = new.select("request_id", "received_at", "body_md5")
     seen_old = stored.read_part(spark, table, "seen")
     seen = seen_new if seen_old is None else seen_old.unionByName(seen_new)
@@ -151,8 +148,7 @@ def merge_request_scores(spark: SparkSession, table: str, scored: DataFrame) ->
         "accepted",
         "default_probability",
     )
-    nxt = 0 if version is None else version + 1
-    stored.write_version(table, nxt, {"seen": seen, "winners": winners, "current": current})
+    stored.write_version(spark, table, {"seen": seen, "winners": winners, "current": current})
 
 
 def read_request_scores(spark: SparkSession, table: str) -> DataFrame:
