@@ -24,8 +24,9 @@ from riskfold.llm.workspace import Workspace
 END_OF_DOCUMENT = 2
 # Pieces that one task packs together.
 GROUP_PIECES = 40_000
-# Emptiest sequences that a full one is offered two-for-one exchanges with.
+# Emptiest sequences with which another one tries two-for-one exchanges.
 DONORS = 8
+PATIENCE = 20
 
 _PIECES = "doc_id {kind}, piece int, start long, length long, ids_crc32 long"
 
@@ -125,31 +126,32 @@ class _Search:
                         return gain, [got], [] if item is None else [item], other
         return None
 
-    def _two_for_one(self, at: int, donors: list[int], least: int) -> tuple[int, list[int], list[int], int] | None:
-        """A gain above ``least`` from two pieces of a donor for one of the
-        bin's own, or one for two."""
-        best, room = None, self.capacity - self.fill[at]
-        pairs = lambda items: [(a, b) for n, a in enumerate(items) for b in items[n + 1 :]]
+    def _two_for_one(self, at: int, donors: list[int]) -> tuple[int, list[int], list[int], int] | None:
+        """Two pieces of a donor for one of the bin's own, or one for two,
+        that fill the bin up."""
+        room = self.capacity - self.fill[at]
+        own = {self.lengths[i]: i for i in self.bins[at]}
         for other in donors:
             if other == at or self.fill[other] > self.fill[at]:
                 continue
-            mine, theirs = self.bins[at], self.bins[other]
-            trades = [([a, b], [i]) for a, b in pairs(theirs) for i in mine] + [
-                ([i], [a, b]) for a, b in pairs(mine) for i in theirs
-            ]
-            for got, given in trades:
-                gain = sum(self.lengths[i] for i in got) - sum(self.lengths[i] for i in given)
-                if least < gain <= room:
-                    best, least = (gain, got, given, other), gain
-                    if gain == room:
-                        return best
-        return best
+            theirs = {self.lengths[i]: i for i in self.bins[other]}
+            for a, mine in own.items():
+                for b, got in theirs.items():
+                    second = theirs.get(a + room - b)
+                    if second is not None and second != got:
+                        return room, [got, second], [mine], other
+                    second = own.get(b - room - a)
+                    if second is not None and second != mine:
+                        return room, [got], [mine, second], other
+        return None
 
     def run(self) -> list[list[int]]:
-        improved = True
-        while improved:
-            improved = False
-            underfull = [b for b in range(len(self.bins)) if 0 < self.fill[b] < self.capacity]
+        """Pass over the underfull bins, fullest first, until PATIENCE passes in
+        a row have neither filled a bin up nor emptied one."""
+        open_bins = lambda: [b for b in range(len(self.bins)) if 0 < self.fill[b] < self.capacity]
+        underfull, fewest, idle = open_bins(), None, 0
+        while underfull and idle < PATIENCE:
+            fewest = len(underfull) if fewest is None else min(fewest, len(underfull))
             underfull.sort(key=self.fill.__getitem__, reverse=True)
             for at in underfull:
                 if not 0 < self.fill[at] < self.capacity:
@@ -157,14 +159,15 @@ class _Search:
                 step = self._one_for_one(at)
                 if step is None or step[0] < self.capacity - self.fill[at]:
                     donors = [b for b in underfull[-DONORS:] if self.fill[b]]
-                    step = self._two_for_one(at, donors, step[0] if step else 0) or step
+                    step = self._two_for_one(at, donors) or step
                 if step:
                     _, got, given, other = step
                     for i in given:
                         self._transfer(i, at, other)
                     for i in got:
                         self._transfer(i, other, at)
-                    improved = True
+            underfull = open_bins()
+            idle = 0 if len(underfull) < fewest else idle + 1
         return [b for b in self.bins if b]
 
 
