@@ -1,8 +1,8 @@
 """Streaming jobs over scoring requests.
 
 Requests are read as a file stream with a declared schema. Scoring is
-row-local (the batch job's code), de-duplication keeps per-request state for
-24 hours of event time, and hourly volume uses a 24-hour watermark so each
+row-local (the batch job's code), de-duplication keeps what it emitted in the
+last 24 hours, and hourly volume uses a 24-hour watermark so each
 window is written once it is final. Progress lives in checkpoint folders, so
 a stopped job resumes without loss or repeats."""
 
@@ -10,19 +10,19 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from riskfold.plans import loan_config as cfg
 from riskfold.plans import scoring as S
-from riskfold.session import scratch_path
+from riskfold.session import path_exists, scratch_path
 from riskfold.sources.params import ScoringParams
+from riskfold.sources.stored import list_dirs
 from riskfold.sources.tables import conform, schema_of
 
 REQUEST_FILES = "score_requests*.parquet"
-DAY_MS = 24 * 3600 * 1000
+DAY_MICROS = 24 * 3600 * 1_000_000
 
 
 def request_stream(spark: SparkSession, source_dir: str, pattern: str = REQUEST_FILES, max_files: int | None = None) -> DataFrame:
@@ -84,47 +84,86 @@ def score_requests_stream(spark: SparkSession, base_dir: str, model_id: str = cf
 # --- de-duplication -------------------------------------------------------------
 
 
-def _dedup_group(key, batches, state):
-    """Emit a request unless an earlier emitted delivery of the same id was
-    received at most 24 hours before it; among equal receive times the
-    smallest body goes first."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    rows = pd.concat(list(batches), ignore_index=True)
-    last = state.get[0] if state.exists else None
-    ts_ms = rows["received_at"].map(lambda t: int(pd.Timestamp(t).value // 1_000_000))
-    rows = rows.assign(_ms=ts_ms).sort_values(["_ms", "body"], kind="mergesort")
-    keep = []
-    for i, ms in zip(rows.index, rows["_ms"]):
-        if last is None or ms - last > DAY_MS:
-            keep.append(i)
-            last = ms
-    state.update((int(last),))
-    state.setTimeoutTimestamp(int(last) + DAY_MS)
-    out = rows.loc[keep].drop(columns=["_ms"])
-    if len(out):
-        yield out
+def _next_deliveries(rows: DataFrame, emitted: DataFrame) -> DataFrame:
+    """Of each request id, the first row received more than 24 hours after the
+    last emitted one; of rows received together, the one with the smallest
+    body."""
+    last = emitted.groupBy(F.col("request_id").alias("id")).agg(F.max("received_at").alias("last"))
+    due = rows.join(last, F.col("request_id").eqNullSafe(F.col("id")), "left").where(
+        "last IS NULL OR received_at > last + INTERVAL '24' HOUR"
+    )
+    first = F.min(F.struct("received_at", "body", "submitted_at", "channel"))
+    return due.groupBy("request_id").agg(first.alias("first")).select("request_id", "first.*").select(*rows.columns)
+
+
+def _dedup_state(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame:
+    """What batch ``batch_id`` left for the next: the emitted rows of its last
+    24 hours, and the ``held`` rows of its latest receive time."""
+    schema = StructType([*schema_of("score_requests").fields, StructField("held", BooleanType())])
+    if batch_id < 0:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{out_dir}/state/{batch_id}")
 
 
 def start_dedup(spark: SparkSession, source_dir: str, out_dir: str, pattern: str = REQUEST_FILES, max_files: int | None = None):
-    stream = request_stream(spark, source_dir, pattern, max_files).withWatermark("received_at", "24 hours")
-    schema = schema_of("score_requests")
-    deduped = stream.groupBy("request_id").applyInPandasWithState(
-        _dedup_group, schema, "last_ms long", "append", GroupStateTimeout.EventTimeTimeout
-    )
+    """Emit each request unless an emitted delivery of the same id was received
+    at most 24 hours before it. Requests arrive in order of receive time; those
+    of a batch's latest receive time wait for the next batch, which may hold
+    more of the same time. Rows without a receive time are never repeats.
+
+    Each pass over a batch emits at most one row per id, so there are as many
+    passes as an id has deliveries more than a day apart in one batch, and one
+    more. A replayed batch overwrites its own output."""
+    columns = schema_of("score_requests").fieldNames()
+    micros = F.unix_micros("received_at")
+
+    def settle(batch: DataFrame, batch_id: int) -> None:
+        before = _dedup_state(spark, out_dir, batch_id - 1)
+        rows = batch.unionByName(before.where("held").select(*columns)).persist()
+        latest = rows.agg(F.max(micros)).first()[0] or 0
+        ready = rows.where(micros < latest)
+        folder = f"{out_dir}/rows/batch={batch_id}"
+        emitted, step = before.where("NOT held").select(*columns), 0
+        while True:
+            found = _next_deliveries(ready, emitted)
+            if step == 0:
+                found = found.unionByName(rows.where("received_at IS NULL"))
+            found.write.mode("overwrite").parquet(f"{folder}/pass={step}")
+            if spark.read.schema(found.schema).parquet(f"{folder}/pass={step}").isEmpty():
+                break
+            written = [f"{folder}/pass={n}" for n in range(step + 1)]
+            emitted = before.where("NOT held").select(*columns).union(spark.read.schema(found.schema).parquet(*written))
+            step += 1
+        recent = emitted.where(micros >= latest - DAY_MICROS).withColumn("held", F.lit(False))
+        held = rows.where(micros == latest).withColumn("held", F.lit(True))
+        recent.unionByName(held).write.mode("overwrite").parquet(f"{out_dir}/state/{batch_id}")
+        rows.unpersist()
+
     return (
-        deduped.writeStream.format("parquet")
-        .option("path", f"{out_dir}/rows")
+        request_stream(spark, source_dir, pattern, max_files)
+        .writeStream.foreachBatch(settle)
         .option("checkpointLocation", f"{out_dir}/_checkpoint")
-        .outputMode("append")
     )
 
 
+def read_deduplicated(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The requests that finished batches have emitted, and those still held
+    for their receive time, as they stand if the input ends here."""
+    schema = schema_of("score_requests")
+    finished = [int(b) for b in list_dirs(spark, f"{out_dir}/state") if path_exists(spark, f"{out_dir}/state/{b}/_SUCCESS")]
+    if not finished:
+        return spark.createDataFrame([], schema)
+    state = _dedup_state(spark, out_dir, max(finished))
+    held, recent = (state.where(F.col("held") == h).select(*schema.fieldNames()) for h in (True, False))
+    emitted = spark.read.schema(schema).parquet(f"{out_dir}/rows").where(F.col("batch") <= max(finished))
+    return emitted.select(*schema.fieldNames()).unionByName(_next_deliveries(held, recent))
+
+
 def request_dedup_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests without their redeliveries."""
     out_dir = scratch_path(spark, "dedup-stream")
     _run(start_dedup(spark, base_dir, out_dir))
-    return spark.read.schema(schema_of("score_requests")).parquet(f"{out_dir}/rows")
+    return read_deduplicated(spark, out_dir)
 
 
 # --- hourly volume ---------------------------------------------------------------

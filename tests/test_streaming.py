@@ -59,31 +59,42 @@ def test_stream_scoring_equals_batch_after_restart(spark, small_dir, tmp_folder)
         assert (a is None and b is None) or abs(a - b) < 1e-12
 
 
-def test_dedup_rules(spark, tmp_folder):
-    t0 = datetime(2026, 6, 1, 0, 0, 0)
-    # Made-up deliveries: a repeat within a day, a redelivery after a day,
-    # and two deliveries with the same receive time.
+def test_dedup_rules_hold_wherever_the_input_is_cut(spark, tmp_folder):
+    t0 = datetime(2026, 6, 1)
+    day, ms = timedelta(hours=24), timedelta(milliseconds=1)
+    # Made-up deliveries in order of receive time, and whether each is emitted.
     rows = [
-        ("a", t0, t0, "web", "{}"),
-        ("a", t0 + timedelta(hours=3), t0, "web", "{}"),
-        ("a", t0 + timedelta(hours=30), t0, "web", "{}"),
-        ("b", t0 + timedelta(hours=1), t0, "web", '{"z": 1}'),
-        ("b", t0 + timedelta(hours=1), t0, "web", '{"a": 1}'),
-        ("c", t0 + timedelta(hours=2), None, "web", "{}"),
-    ]
-    df = spark.createDataFrame(rows, "request_id string, received_at timestamp, submitted_at timestamp, channel string, body string")
-    src, out = f"{tmp_folder}/src", f"{tmp_folder}/out"
-    write_file(df, src, "score_requests_1.parquet")
-    RS._run(RS.start_dedup(spark, src, out))
-    got = sorted((r.request_id, r.received_at, r.body) for r in spark.read.parquet(f"{out}/rows").collect())
-    assert got == [
-        ("a", t0, "{}"),
-        ("a", t0 + timedelta(hours=30), "{}"),
-        ("b", t0 + timedelta(hours=1), '{"a": 1}'),
-        ("c", t0 + timedelta(hours=2), "{}"),
+        ("a", t0, "{}", True),
+        ("d", t0 + 0.1 * ms, "{2}", True),
+        ("d", t0 + 0.6 * ms, "{1}", False),
+        ("b", t0 + timedelta(hours=1), '{"z": 1}', False),
+        ("b", t0 + timedelta(hours=1), '{"a": 1}', True),
+        ("a", t0 + day, "{}", False),
+        ("d", t0 + day + 0.4 * ms, "{}", True),
+        ("a", t0 + 2 * day, "{}", True),
+        ("c", t0 + 2 * day, "{2}", False),
+        ("c", t0 + 2 * day, "{1}", True),
     ]
+    schema = "request_id string, received_at timestamp, submitted_at timestamp, channel string, body string"
+    frame = lambda part: spark.createDataFrame([(i, t, None, "web", body) for i, t, body, _ in part], schema)
+    expected = sorted((i, t, body) for i, t, body, emitted in rows if emitted)
+
+    def result(out):
+        return sorted((r.request_id, r.received_at, r.body) for r in RS.read_deduplicated(spark, out).collect())
+
+    write_file(frame(rows), f"{tmp_folder}/whole", "score_requests_1.parquet")
+    RS._run(RS.start_dedup(spark, f"{tmp_folder}/whole", f"{tmp_folder}/out-whole"))
+    assert result(f"{tmp_folder}/out-whole") == expected
+
+    src, out = f"{tmp_folder}/single", f"{tmp_folder}/out-single"
+    for n, row in enumerate(rows):
+        write_file(frame([row]), src, f"score_requests_{n}.parquet")
+        if n == 4:
+            RS._run(RS.start_dedup(spark, src, out, max_files=1))
+    RS._run(RS.start_dedup(spark, src, out, max_files=1))
+    assert result(out) == expected
     RS._run(RS.start_dedup(spark, src, out))
-    assert spark.read.parquet(f"{out}/rows").count() == 4
+    assert result(out) == expected
 
 
 def test_volume_windows_equal_batch(spark, small_dir):
