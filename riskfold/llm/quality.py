@@ -21,6 +21,8 @@ FIT_DOCUMENTS = 6000
 FIT_LINES = 200
 FIT_STEPS = 250
 PENALTY = 1e-4
+# Lines, padding included, that go through the chain at once.
+CHAIN_LINES = 1 << 20
 
 _LOWER = b"abcdefghijklmnopqrstuvwxyz"
 _UPPER = _LOWER.upper()
@@ -177,6 +179,27 @@ def train(docs: DataFrame, labels: DataFrame) -> LineField:
     return fit_field([(np.frombuffer(r.lines, "<f4").reshape(-1, 3 * FEATURES).astype(float), r.quality) for r in rows])
 
 
+def _scores(texts: Iterator[str], field: LineField) -> Iterator[float]:
+    """Quality of each text. Documents share the steps along the chain as long
+    as their table, padded to the longest, stays within CHAIN_LINES."""
+    evidence, weights, longest = [], [], 0
+
+    def finish() -> Iterator[float]:
+        good, _ = marginals(evidence, field.moves)
+        return (float(np.average(g, weights=w)) for g, w in zip(good, weights))
+
+    for text in texts:
+        features, weight = document_features(text)
+        if evidence and (len(evidence) + 1) * max(longest, len(weight)) > CHAIN_LINES:
+            yield from finish()
+            evidence, weights, longest = [], [], 0
+        evidence.append(field.evidence(features))
+        weights.append(weight)
+        longest = max(longest, len(weight))
+    if evidence:
+        yield from finish()
+
+
 def score_documents(docs: DataFrame, field: LineField) -> DataFrame:
     """All columns of ``docs`` and ``quality_score``, from 0 to 1, from the
     whole ``text``. A NULL text scores as an empty one. A column of that name
@@ -184,12 +207,8 @@ def score_documents(docs: DataFrame, field: LineField) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            scores = []
-            for at in range(0, b.num_rows, 256):
-                parts = [document_features(t.as_py() or "") for t in b["text"].slice(at, 256)]
-                good, _ = marginals([field.evidence(f) for f, _ in parts], field.moves)
-                scores += [float(np.average(g, weights=w)) for g, (_, w) in zip(good, parts)]
-            yield pa.RecordBatch.from_arrays([*b.columns, pa.array(scores)], names=[*b.schema.names, "quality_score"])
+            scores = list(_scores((t.as_py() or "" for t in b["text"]), field))
+            yield pa.RecordBatch.from_arrays([*b.columns, pa.array(scores, pa.float64())], names=[*b.schema.names, "quality_score"])
 
     docs = docs.drop("quality_score")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)

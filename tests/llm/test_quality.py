@@ -37,6 +37,17 @@ def test_held_out_accuracy(spark, mid_dir):
     assert scored.count() == queries.read_documents(spark, mid_dir).count()
 
 
+def test_long_texts_leave_the_scores_of_others_alone(monkeypatch):
+    rng = np.random.default_rng(1)
+    width = 3 * quality.FEATURES
+    field = quality.LineField(np.zeros(width), np.ones(width), rng.normal(size=width), 0.1, rng.normal(size=(2, 2)))
+    texts = ["One line.", "a\nb\n" * 300, "", "Two.\nLines here."] * 3
+    together = list(quality._scores(iter(texts), field))
+    monkeypatch.setattr(quality, "CHAIN_LINES", 8)
+    assert np.allclose(together, list(quality._scores(iter(texts), field)))
+    assert len(together) == len(texts) and list(quality._scores(iter([]), field)) == []
+
+
 def test_odd_rows(spark):
     texts = [None, "", "\n\n", "word", "A good line.\nAnother one.", "!!" * 5000, "é" * 10]
     rows = [(i, t, 0.5, "x") for i, t in enumerate(texts)]
