@@ -91,38 +91,36 @@ class LineField:
         return np.clip((features - self.center) / self.scale @ self.weights + self.bias, -30, 30)
 
 
-def marginals(evidence: list[np.ndarray], moves: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-    """Forward-backward over many documents at once: each line's probability
-    of being good, and the expected number of moves between labels."""
-    order = sorted(range(len(evidence)), key=lambda i: -len(evidence[i]))
-    sizes = np.array([len(evidence[i]) for i in order])
+def marginals(evidence: np.ndarray, sizes: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Forward-backward over many documents at once, whose lines follow one
+    another in ``evidence``, ``sizes`` lines each: every line's probability of
+    being good, and the expected number of moves between labels."""
+    order = np.argsort(-sizes, kind="stable")
     steps = int(sizes.max(initial=0))
-    active = [int(np.searchsorted(-sizes, -t, side="left")) for t in range(steps)]  # documents longer than t
-    padded = np.zeros((len(order), steps))
-    for row, i in enumerate(order):
-        padded[row, : sizes[row]] = evidence[i]
-    emit = np.stack([np.exp(-padded / 2), np.exp(padded / 2)], axis=-1)
-    emit /= emit.sum(axis=-1, keepdims=True)
+    active = np.searchsorted(-sizes[order], -np.arange(steps), side="left")  # documents longer than t
+    # Tables are laid out by step, label and document, the longest first, so
+    # that each step works on one contiguous block.
+    step = np.arange(len(evidence)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    column = np.repeat(np.argsort(order), sizes)
+    odds = np.exp(evidence)
+    emit = np.zeros((steps, 2, len(sizes)))
+    emit[step, 0, column] = 1 / (1 + odds)
+    emit[step, 1, column] = odds / (1 + odds)
     m = np.exp(moves)
     forward, backward = np.ones_like(emit), np.ones_like(emit)
-    for t in range(steps):
-        a = active[t]
-        f = emit[:a, t] * (forward[:a, t - 1] @ m if t else 1.0)
-        forward[:a, t] = f / f.sum(axis=1, keepdims=True)
+    for t, a in enumerate(active):
+        f = emit[t, :, :a] * (m.T @ forward[t - 1, :, :a] if t else 1.0)
+        forward[t, :, :a] = f / (f[0] + f[1])
     expected = np.zeros((2, 2))
     for t in range(steps - 2, -1, -1):
         a = active[t + 1]
-        ahead = emit[:a, t + 1] * backward[:a, t + 1]
-        joint = forward[:a, t, :, None] * m * ahead[:, None, :]
-        expected += (joint / joint.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
-        b = ahead @ m.T
-        backward[:a, t] = b / b.sum(axis=1, keepdims=True)
-    both = forward * backward
-    good = both[..., 1] / both.sum(axis=-1)
-    found: list[np.ndarray] = [np.empty(0)] * len(order)
-    for row, i in enumerate(order):
-        found[i] = good[row, : sizes[row]]
-    return found, expected
+        ahead = emit[t + 1, :, :a] * backward[t + 1, :, :a]
+        b = m @ ahead
+        here = forward[t, :, :a]
+        expected += m * (here / (here[0] * b[0] + here[1] * b[1]) @ ahead.T)
+        backward[t, :, :a] = b / (b[0] + b[1])
+    bad, good = (forward[step, label, column] * backward[step, label, column] for label in (0, 1))
+    return good / (bad + good), expected
 
 
 def fit_field(documents: list[tuple[np.ndarray, int]]) -> LineField:
@@ -132,7 +130,7 @@ def fit_field(documents: list[tuple[np.ndarray, int]]) -> LineField:
     center, scale = x.mean(axis=0), x.std(axis=0)
     scale[scale < 1e-6] = 1.0
     x = (x - center) / scale
-    cuts = np.cumsum([len(f) for f, _ in documents])[:-1]
+    sizes = np.array([len(f) for f, _ in documents])
     y = np.concatenate([np.full(len(f), label, float) for f, label in documents])
     seen = np.zeros((2, 2))
     for f, label in documents:
@@ -141,8 +139,8 @@ def fit_field(documents: list[tuple[np.ndarray, int]]) -> LineField:
     mean, square = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, FIT_STEPS + 1):
         evidence = np.clip(x @ theta[:-5] + theta[-5], -30, 30)
-        good, expected = marginals(np.split(evidence, cuts), theta[-4:].reshape(2, 2))
-        error = y - np.concatenate(good)
+        good, expected = marginals(evidence, sizes, theta[-4:].reshape(2, 2))
+        error = y - good
         slope = np.concatenate([x.T @ error, [error.sum()], (seen - expected).ravel()]) / len(y) - PENALTY * theta
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         theta = theta + 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
@@ -185,8 +183,9 @@ def _scores(texts: Iterator[str], field: LineField) -> Iterator[float]:
     evidence, weights, longest = [], [], 0
 
     def finish() -> Iterator[float]:
-        good, _ = marginals(evidence, field.moves)
-        return (float(np.average(g, weights=w)) for g, w in zip(good, weights))
+        sizes = np.array([len(w) for w in weights])
+        good, _ = marginals(np.concatenate(evidence), sizes, field.moves)
+        return (float(np.average(g, weights=w)) for g, w in zip(np.split(good, np.cumsum(sizes)[:-1]), weights))
 
     for text in texts:
         features, weight = document_features(text)

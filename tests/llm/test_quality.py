@@ -12,9 +12,10 @@ def test_marginals_equal_enumeration():
     rng = np.random.default_rng(0)
     moves = rng.normal(size=(2, 2))
     evidence = [rng.normal(size=n) for n in (3, 1, 4)]
-    found, expected = quality.marginals(evidence, moves)
+    sizes = np.array([len(e) for e in evidence])
+    found, expected = quality.marginals(np.concatenate(evidence), sizes, moves)
     pairs = np.zeros((2, 2))
-    for e, good in zip(evidence, found):
+    for e, good in zip(evidence, np.split(found, np.cumsum(sizes)[:-1])):
         total, ones = 0.0, np.zeros(len(e))
         counts = np.zeros((2, 2))
         for path in itertools.product((0, 1), repeat=len(e)):
