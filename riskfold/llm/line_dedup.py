@@ -94,17 +94,20 @@ def _line_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _later_occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stream sorted candidates; all but the first row of each hash go on."""
-    last = None
+    """Stream sorted candidates; those of other documents than the first of
+    their hash go on. A repeated row sends its candidates from every partition
+    that holds it, and they all count as the first."""
+    last, owner = None, 0
     for b in batches:
         if not b.num_rows:
             continue
-        high, low = b["high"].to_numpy(), b["low"].to_numpy()
-        later = np.empty(b.num_rows, bool)
-        later[0] = last == (high[0], low[0])
-        later[1:] = (high[1:] == high[:-1]) & (low[1:] == low[:-1])
-        last = (high[-1], low[-1])
-        yield b.select(["doc_id", "lines"]).filter(pa.array(later))
+        high, low, docs = b["high"].to_numpy(), b["low"].to_numpy(), b["doc_id"].to_numpy()
+        new_hash = np.empty(b.num_rows, bool)
+        new_hash[0] = last != (high[0], low[0])
+        new_hash[1:] = (high[1:] != high[:-1]) | (low[1:] != low[:-1])
+        owners = np.concatenate([[owner], docs[new_hash]])[np.cumsum(new_hash)]
+        last, owner = (high[-1], low[-1]), owners[-1]
+        yield b.select(["doc_id", "lines"]).filter(pa.array(docs != owners))
 
 
 def keep_bitmaps(docs: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -133,6 +134,29 @@ def test_line_dedup_equals_brute_force(spark):
         assert r.n_lines == text.count("\n") + 1
 
 
+def test_repeated_rows_keep_their_lines_in_every_partition(spark):
+    text, other = "a line that stays\nanother line that stays", "a line that stays\nonly in this one"
+    repeated = [(5, text)] * 6 + [(9, other)] * 6
+    without_id = [(None, text)] * 12
+    for rows in (repeated, without_id):
+        docs = spark.createDataFrame(rows, "doc_id long, text string")
+        for parts in (1, 4):
+            found = line_dedup.drop_repeated_lines(docs.repartition(parts)).select("row.doc_id", "text").collect()
+            left = [(d, t if t == text else "only in this one") for d, t in rows]
+            assert sorted(map(tuple, found), key=str) == sorted(left, key=str)
+
+
+def test_first_document_of_a_line_is_known_across_batches():
+    rows = [(1, 1, 4), (1, 1, 4), (1, 1, 6), (1, 2, 6), (1, 2, 6), (2, 2, 6), (2, 2, 7), (2, 2, 7)]
+    for size in range(1, len(rows) + 1):
+        batches = [
+            pa.RecordBatch.from_pylist([{"high": h, "low": w, "doc_id": d, "lines": [0]} for h, w, d in rows[i : i + size]])
+            for i in range(0, len(rows), size)
+        ]
+        later = [d for b in line_dedup._later_occurrences(iter(batches)) for d in b["doc_id"].to_pylist()]
+        assert later == [6, 7, 7]
+
+
 def test_empty_tables(spark):
     empty = frame(spark, ["a"]).where("doc_id < 0")
     assert bpe.decode_documents(bpe.encode_documents(empty)).count() == 0
