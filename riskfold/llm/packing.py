@@ -2,15 +2,15 @@
 
 Pieces shorter than a sequence are first placed best-fit. A local search then
 works on the sequences that are not full: it moves a piece, or exchanges one
-for one or two for one, whenever that fills the fuller sequence further. Every
-such step raises the sum of squared fills, so the emptiest sequences drain
-until they are gone. Groups of pieces are packed side by side; what they leave
+for one or two for one, as long as that raises the sum of squared fills, so the
+emptiest sequences drain until they are gone. Groups of pieces are packed side by side; what they leave
 underfull is gathered into fewer groups and searched again."""
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from heapq import heappop, heappush
 from zlib import crc32
 
 import numpy as np
@@ -24,9 +24,6 @@ from riskfold.llm.workspace import Workspace
 END_OF_DOCUMENT = 2
 # Pieces that one task packs together.
 GROUP_PIECES = 40_000
-# Emptiest sequences with which another one tries two-for-one exchanges.
-DONORS = 8
-PATIENCE = 20
 
 _PIECES = "doc_id {kind}, piece int, start long, length long, ids_crc32 long"
 
@@ -91,83 +88,92 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
 
 
 class _Search:
-    """The underfull bins of one group, with an index from piece length to
-    the bins that hold one."""
+    """The underfull bins of one group. ``holders`` tells for every length of
+    a piece, and of two pieces together, which bins hold it: heaps of ``fill,
+    bin, version``, in which entries of older versions no longer count. In
+    ``held``, bit n is set once a bin has held the length n."""
 
     def __init__(self, bins: list[list[int]], lengths: list[int], capacity: int):
         self.bins, self.lengths, self.capacity = bins, lengths, capacity
         self.fill = [sum(lengths[i] for i in b) for b in bins]
-        self.holders: dict[int, dict[int, int]] = defaultdict(lambda: defaultdict(int))
-        for at, items in enumerate(bins):
-            for i in items:
-                self.holders[lengths[i]][at] += 1
+        self.version = [0] * len(bins)
+        self.holders: list[list[list[tuple[int, int, int]]]] = [[[] for _ in range(capacity + 1)] for _ in range(2)]
+        self.held = [0, 0]
+        for at in range(len(bins)):
+            self._enter(at)
 
-    def _transfer(self, item: int, source: int, target: int) -> None:
-        size = self.lengths[item]
-        self.bins[source].remove(item)
-        self.bins[target].append(item)
-        self.fill[source] -= size
-        self.fill[target] += size
-        holders = self.holders[size]
-        holders[source] -= 1
-        if not holders[source]:
-            del holders[source]
-        holders[target] += 1
+    def _sizes(self, at: int) -> tuple[dict[int, list[int]], dict[int, list[int]]]:
+        """A piece of each length in a bin, and two for each sum of two."""
+        by_size: dict[int, list[int]] = defaultdict(list)
+        for i in self.bins[at]:
+            by_size[self.lengths[i]].append(i)
+        sizes = list(by_size)
+        twos = {2 * a: items[:2] for a, items in by_size.items() if len(items) > 1}
+        for n, a in enumerate(sizes):
+            for b in sizes[n + 1 :]:
+                twos[a + b] = [by_size[a][0], by_size[b][0]]
+        return {a: items[:1] for a, items in by_size.items()}, twos
 
-    def _one_for_one(self, at: int) -> tuple[int, list[int], list[int], int] | None:
-        """The largest gain for bin ``at`` from receiving one piece of a bin
-        that is no fuller, for one of its own or for nothing."""
-        own = {self.lengths[i]: i for i in self.bins[at]}
-        for gain in range(self.capacity - self.fill[at], 0, -1):
-            for size, item in [(0, None), *own.items()]:
-                for other in self.holders.get(size + gain, ()):
-                    if other != at and self.fill[other] <= self.fill[at]:
-                        got = next(i for i in self.bins[other] if self.lengths[i] == size + gain)
-                        return gain, [got], [] if item is None else [item], other
-        return None
+    def _enter(self, at: int) -> None:
+        """Index a bin as it is now, unless no exchange can involve it."""
+        self.version[at] += 1
+        if 0 < self.fill[at] < self.capacity:
+            entry = (self.fill[at], at, self.version[at])
+            for kind, sizes in enumerate(self._sizes(at)):
+                for size in sizes:
+                    heappush(self.holders[kind][size], entry)
+                    self.held[kind] |= 1 << size
+
+    def _emptiest(self, holders: list[tuple[int, int, int]], at: int, below: int) -> int | None:
+        """The emptiest bin but ``at`` among the holders, if its fill is ``below`` that."""
+        own, found = None, None
+        while holders and holders[0][0] < below:
+            _, other, version = holders[0]
+            if version == self.version[other]:
+                if other != at:
+                    found = other
+                    break
+                own = holders[0]
+            heappop(holders)
+        if own:
+            heappush(holders, own)
+        return found
 
-    def _two_for_one(self, at: int, donors: list[int]) -> tuple[int, list[int], list[int], int] | None:
-        """Two pieces of a donor for one of the bin's own, or one for two,
-        that fill the bin up."""
-        room = self.capacity - self.fill[at]
-        own = {self.lengths[i]: i for i in self.bins[at]}
-        for other in donors:
-            if other == at or self.fill[other] > self.fill[at]:
-                continue
-            theirs = {self.lengths[i]: i for i in self.bins[other]}
-            for a, mine in own.items():
-                for b, got in theirs.items():
-                    second = theirs.get(a + room - b)
-                    if second is not None and second != got:
-                        return room, [got, second], [mine], other
-                    second = own.get(b - room - a)
-                    if second is not None and second != mine:
-                        return room, [got], [mine, second], other
+    def _best_step(self, at: int) -> tuple[list[int], list[int], int] | None:
+        """What bin ``at`` gets and gives, and the bin it trades with, for its
+        largest gain: one piece for nothing, for one or for two, or two for one.
+        The sum of squares rises if the other bin was less full than ``at`` is now."""
+        ones, twos = self._sizes(at)
+        offers = [(0, 0, []), *((kind, *x) for kind in (0, 1) for x in ones.items()), *((0, *x) for x in twos.items())]
+        gains = 0
+        for kind, size, _ in offers:
+            gains |= self.held[kind] >> size
+        gains &= (2 << (self.capacity - self.fill[at])) - 2
+        while gains:
+            gain = gains.bit_length() - 1
+            gains ^= 1 << gain
+            for kind, size, given in offers:
+                if size + gain <= self.capacity:
+                    other = self._emptiest(self.holders[kind][size + gain], at, self.fill[at] + gain)
+                    if other is not None:
+                        return self._sizes(other)[kind][size + gain], given, other
         return None
 
     def run(self) -> list[list[int]]:
-        """Pass over the underfull bins, fullest first, until PATIENCE passes in
-        a row have neither filled a bin up nor emptied one."""
-        open_bins = lambda: [b for b in range(len(self.bins)) if 0 < self.fill[b] < self.capacity]
-        underfull, fewest, idle = open_bins(), None, 0
-        while underfull and idle < PATIENCE:
-            fewest = len(underfull) if fewest is None else min(fewest, len(underfull))
-            underfull.sort(key=self.fill.__getitem__, reverse=True)
-            for at in underfull:
-                if not 0 < self.fill[at] < self.capacity:
-                    continue
-                step = self._one_for_one(at)
-                if step is None or step[0] < self.capacity - self.fill[at]:
-                    donors = [b for b in underfull[-DONORS:] if self.fill[b]]
-                    step = self._two_for_one(at, donors) or step
+        """Pass over the underfull bins, fullest first, until no step is left."""
+        improved = True
+        while improved:
+            improved = False
+            underfull = [b for b in range(len(self.bins)) if 0 < self.fill[b] < self.capacity]
+            for at in sorted(underfull, key=self.fill.__getitem__, reverse=True):
+                step = self._best_step(at) if 0 < self.fill[at] < self.capacity else None
                 if step:
-                    _, got, given, other = step
-                    for i in given:
-                        self._transfer(i, at, other)
-                    for i in got:
-                        self._transfer(i, other, at)
-            underfull = open_bins()
-            idle = 0 if len(underfull) < fewest else idle + 1
+                    got, given, other = step
+                    for target, gone, come in ((at, given, got), (other, got, given)):
+                        self.bins[target] = [i for i in self.bins[target] if i not in gone] + come
+                        self.fill[target] = sum(self.lengths[i] for i in self.bins[target])
+                        self._enter(target)
+                    improved = True
         return [b for b in self.bins if b]
 
 

@@ -17,6 +17,18 @@ def test_local_search_empties_bins():
     assert len(bins) == 2 and sorted(i for b in bins for i in b) == list(range(6))
 
 
+def test_partial_gains_empty_bins_too():
+    lengths = [10, 3, 11, 3, 4, 3, 9, 4, 11]
+    bins = packing.improve([[0, 1], [2, 3, 4], [5, 6, 7], [8]], lengths, 20)
+    assert len(bins) == 3 and sorted(i for b in bins for i in b) == list(range(9))
+
+
+def test_two_pieces_of_equal_length_are_exchanged_together():
+    # Only 4 and 4 for 7 fills the first bin; no single piece does.
+    bins = packing.improve([[0, 1], [2, 3]], [7, 12, 4, 4], 20)
+    assert sorted(map(sorted, bins)) == [[0], [1, 2, 3]]
+
+
 def test_search_never_worsens():
     rng = random.Random(4)
     for _ in range(30):
