@@ -261,6 +261,17 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Of each class of near duplicates only the document with the smallest
-    id, all columns unchanged. Rows that repeat its id and text stay with it."""
-    other = near_duplicates(docs, similarity).where("class_id != doc_id").select(F.col("doc_id").alias("other"))
-    return docs.join(other, document_key() == F.col("other"), "left_anti")
+    id, all columns unchanged. Rows that repeat its id and text stay with it;
+    of equal texts without an id, one row stays."""
+    work = Workspace(docs.sparkSession, "near-dedup-drop")
+    classes = near_duplicates(docs, similarity)
+    other = work.store("other", classes.where("class_id != doc_id").select(F.col("doc_id").alias("other")))
+    kept = docs.join(other, document_key() == F.col("other"), "left_anti")
+    # Their key is a hash of the text, so copies can't be told apart by it.
+    unnamed = (
+        kept.where("doc_id IS NULL")
+        .groupBy(F.sha2(F.coalesce("text", F.lit("")), 256))
+        .agg(F.first(F.struct(*docs.columns)).alias("one"))
+        .select("one.*")
+    )
+    return kept.where("doc_id IS NOT NULL").union(unnamed)

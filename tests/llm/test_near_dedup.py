@@ -46,6 +46,17 @@ def test_equals_brute_force(spark, monkeypatch, block):
     assert near_dedup.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_equal_texts_without_an_id_stays(spark):
+    rows = [(None, "one of several copies", i) for i in range(9)] + [(None, None, 20), (None, "", 21)]
+    rows += [(7, "a repeated row", 30), (7, "a repeated row", 30), (8, "another text", 31)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, one int").repartition(4)
+    left = near_dedup.drop_near_duplicates(docs)
+    assert left.columns == docs.columns
+    found = left.collect()
+    assert set(map(tuple, found)) <= set(rows)
+    assert sorted(r.text or "" for r in found) == ["", "a repeated row", "a repeated row", "another text", "one of several copies"]
+
+
 def test_prefixes_shorten_until_the_recall_is_reached():
     assert near_dedup.prefix_depth(0.99) == near_dedup.DEPTH
     depth = near_dedup.prefix_depth(0.8)
