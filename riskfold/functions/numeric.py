@@ -27,6 +27,17 @@ def safe_divide(num: Column, den: Column) -> Column:
     return finite_or_null(q)
 
 
+def infinite_divide(num: Column, den: Column) -> Column:
+    """num / den as a double, where a divisor of 0 or an overflow gives an
+    infinity with the sign of the quotient; NULL when either side is missing or
+    NaN, and for 0 / 0."""
+    n = num.cast("double")
+    d = den.cast("double")
+    by_zero = F.when(n == F.lit(0.0), None).otherwise(F.signum(n) * F.lit(_INF))
+    q = F.when(d != F.lit(0.0), n / d).when(d == F.lit(0.0), by_zero)
+    return F.when(~F.isnan(q), q)
+
+
 def positive_part(c: Column) -> Column:
     """The value when it is above 0, otherwise 0 - including NULL and NaN,
     which count as 0 rather than as missing."""

@@ -66,11 +66,11 @@ def ratio_exprs():
     return out
 
 
-def financial_ratios_of(applications: DataFrame) -> DataFrame:
+def financial_ratios_of(applications: DataFrame, infinite: bool = False) -> DataFrame:
     """Applications with the placeholder employment day cleared and the six
-    affordability ratios appended."""
+    affordability ratios appended; ``infinite`` as in ``add_ratios``."""
     df = sentinel_to_null(applications, "DAYS_EMPLOYED", cfg.DAYS_SENTINEL)
-    return add_ratios(df, ratio_exprs())
+    return add_ratios(df, ratio_exprs(), infinite)
 
 
 def financial_ratios(spark: SparkSession, base_dir: str) -> DataFrame:

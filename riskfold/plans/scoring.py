@@ -281,24 +281,29 @@ def score_applications(spark: SparkSession, base_dir: str, model_id: str = cfg.D
     return score_applications_of(read_table(spark, base_dir, "applications"), model_params(spark, base_dir, model_id))
 
 
-def scaler_fit_of(apps: DataFrame, set_aside: tuple[str, ...] = (cfg.KEY, cfg.LABEL)) -> DataFrame:
+def scaler_fit_of(
+    apps: DataFrame, set_aside: tuple[str, ...] = (cfg.KEY, cfg.LABEL), min_max: bool = False
+) -> DataFrame:
     """Request encoder and scaler fitted on application rows.
 
     Numeric columns (stored order) keep their value with the placeholder day
     and missing values as 0; each text column gives one indicator per
     distinct non-null value, columns in order and levels in code-point
     order. center is the mean over all rows and scale the population
-    standard deviation, or 1 when that is 0. Two aggregation passes: one
-    over the numeric columns, one over all text levels."""
+    standard deviation, or 1 when that is 0. With ``min_max``, center is the
+    smallest value and scale the distance to the largest, so that scaled
+    values lie in [0, 1]. Two aggregation passes: one over the numeric
+    columns, one over all text levels."""
     spark = apps.sparkSession
     numeric = [
         f.name for f in apps.schema.fields if isinstance(f.dataType, T.NumericType) and f.name not in set_aside
     ]
     texts = [c for c in string_columns(apps) if c not in set_aside]
+    center, spread = (F.min, lambda x: F.max(x) - F.min(x)) if min_max else (F.avg, F.stddev_pop)
     stats = apps.agg(
         F.count(F.lit(1)).alias("_n"),
-        *[F.avg(_request_value(apps, c)).alias(f"_m{i}") for i, c in enumerate(numeric)],
-        *[F.stddev_pop(_request_value(apps, c)).alias(f"_s{i}") for i, c in enumerate(numeric)],
+        *[center(_request_value(apps, c)).alias(f"_m{i}") for i, c in enumerate(numeric)],
+        *[spread(_request_value(apps, c)).alias(f"_s{i}") for i, c in enumerate(numeric)],
     ).first()
     n = stats["_n"]
     rows = []
@@ -310,6 +315,8 @@ def scaler_fit_of(apps: DataFrame, set_aside: tuple[str, ...] = (cfg.KEY, cfg.LA
     for r in sorted(levels, key=lambda r: (order[r.column_name], r.code)):
         prob = r.n_rows / n
         sd = (prob * (1.0 - prob)) ** 0.5
+        if min_max:  # an indicator is 0 somewhere unless all rows have the level
+            prob, sd = float(r.n_rows == n), 1.0
         rows.append((f"{r.column_name}_{r.level}", prob, sd if sd != 0 else 1.0))
     out = [(i + 1, f, c, s) for i, (f, c, s) in enumerate(rows)]
     return spark.createDataFrame(out, "position int, feature string, center double, scale double")

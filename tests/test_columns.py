@@ -28,6 +28,14 @@ def test_ratio_nan_and_overflow_are_null(spark):
     assert out == [None, None, 0.25]
 
 
+def test_ratio_by_zero_can_be_infinite(spark):
+    inf, nan = float("inf"), float("nan")
+    rows = [(2.0, 0.0), (-2.0, 0.0), (0.0, 0.0), (None, 0.0), (nan, 0.0), (1.0, None), (1.0, nan), (1e308, 1e-308), (1.0, 4.0)]
+    df = spark.createDataFrame(rows, "a double, b double")
+    out = [r.q for r in add_ratios(df, [("q", "a", "b")], infinite=True).collect()]
+    assert out == [inf, -inf, None, None, None, None, None, inf, 0.25]
+
+
 def test_density_threshold_exactly_seventy_percent(spark):
     rows = [(i, i if i < 7 else None, i if i < 6 else None, None) for i in range(10)]
     df = spark.createDataFrame(rows, "k bigint, seven bigint, six bigint, none double")

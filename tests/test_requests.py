@@ -145,6 +145,15 @@ def test_score_applications_in_unit_range(spark, small_dir):
     assert vals and all(0.0 <= v <= 1.0 for v in vals)
 
 
+def test_scaler_fit_by_smallest_and_largest(spark):
+    rows = [(1, 5.0, 3, "x", "a"), (2, None, 3, "x", "b"), (3, -5.0, 3, "x", None)]
+    apps = spark.createDataFrame(rows, "SK_ID_CURR long, amount double, same int, always string, some string")
+    found = {r.feature: (r.center, r.scale) for r in S.scaler_fit_of(apps, min_max=True).collect()}
+    assert found == {
+        "amount": (-5.0, 10.0), "same": (3.0, 1.0), "always_x": (1.0, 1.0), "some_a": (0.0, 1.0), "some_b": (0.0, 1.0),
+    }
+
+
 def test_scaler_fit_layout(spark, small_dir):
     rows = S.scaler_fit(spark, small_dir).orderBy("position").collect()
     names = [r.feature for r in rows]
