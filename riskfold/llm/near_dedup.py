@@ -1,9 +1,9 @@
 """Near-duplicate documents by a MinHash LSH forest and exact verification.
 
 A forest holds several tries of MinHash signatures. Documents that share a
-prefix in any trie are candidates. Prefixes start at full depth and are
-shortened until a pair of the wanted similarity is found with the target
-probability. Candidates that hang together are then compared exactly, block
+prefix in any trie are candidates. All prefixes have one depth, the greatest at
+which a pair of the wanted similarity is found with the target probability, so
+grouping equal prefixes replaces a search in sorted tries. Candidates that hang together are then compared exactly, block
 against block, so that no task holds a whole large group."""
 
 from __future__ import annotations
