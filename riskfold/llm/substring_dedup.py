@@ -1,10 +1,9 @@
-"""Removal of repeated word passages by relative Lempel-Ziv parsing.
+"""Removal of repeated word passages by matching blocks.
 
-The texts themselves are the reference, indexed in overlapping blocks by where
-each block occurs first. A document is parsed greedily: as long as its blocks
-have an earlier copy they extend a factor. At the ends of a factor, where only
-part of a block is old, each window of words is looked up by itself. What the
-factors cover is removed; the first occurrence of everything stays."""
+The texts are cut into overlapping blocks at sampled positions, indexed by
+where each block occurs first. A block with an earlier copy is removed whole.
+Where blocks share only their core, each window of words is looked up by
+itself. The first occurrence of everything stays."""
 
 from __future__ import annotations
 
