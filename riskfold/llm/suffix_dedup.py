@@ -1,7 +1,8 @@
-"""Removal of repeated byte strings by distributed prefix doubling.
+"""Removal of repeated byte strings by ranking text positions.
 
-Positions are ranked by a prefix of their suffix, then by pairs of ranks at
-growing offsets, and drop out as soon as their rank is unique. The positions
+Positions are ranked by a prefix of their suffix, then by a prefix of twice the
+length, and drop out as soon as their rank is unique. For those that are left,
+a hash of all that a run of starts covers decides. The positions
 are sampled from the text so that every string of the wanted length holds one;
 near the ends of a repeated passage, where a sampled position alone does not
 tell which strings repeat, ever shorter runs of starts are ranked."""
