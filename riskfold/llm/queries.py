@@ -14,6 +14,7 @@ from riskfold.llm import (
     packing,
     quality,
     sharding,
+    simhash,
     substring_dedup,
     suffix_dedup,
 )
@@ -117,3 +118,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of near duplicates and its number of links."""
     return near_dedup.near_duplicates(read_documents(spark, data_dir), 0.8)
+
+
+def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint and the group that near fingerprints form."""
+    return simhash.simhash_groups(read_documents(spark, data_dir))
