@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from riskfold.session import checkpoint_root
 
-# Largest dictionary embedded into a query plan as literal maps; larger
-# dictionaries are applied with a join instead.
-MAX_LITERAL_LEVELS = 50_000
+# Levels of one column that are sent to every task; a longer list is joined by
+# shuffling.
+BROADCAST_LEVELS = 100_000
 
 
 def category_levels(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -66,42 +66,15 @@ def level_counts(levels: DataFrame) -> dict[str, int]:
     return {r.column_name: r.n for r in levels.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
 
 
-def level_dictionary(levels: DataFrame, max_levels: int = MAX_LITERAL_LEVELS) -> dict[str, list[str]] | None:
-    """Levels per column in code order, or None when there are more than
-    ``max_levels`` in total - then code with ``apply_codes_by_join``."""
-    n = levels.count()
-    if n > max_levels:
-        return None
-    out: dict[str, list[str]] = {}
-    for r in levels.orderBy("column_name", "code").collect():
-        out.setdefault(r.column_name, []).append(r.level)
-    return out
-
-
-def apply_codes(df: DataFrame, dictionary: dict[str, list[str]], suffix: str = "") -> DataFrame:
-    """Replace (or add, with ``suffix``) each coded column by its integer code;
-    NULL and unseen values give NULL."""
-    cols = {}
-    for c, levels in dictionary.items():
-        if not levels:
-            cols[c + suffix] = F.lit(None).cast("int")
-            continue
-        m = F.create_map(*[x for i, lv in enumerate(levels) for x in (F.lit(lv), F.lit(i))])
-        cols[c + suffix] = F.try_element_at(m, F.col(f"`{c}`")).cast("int")
-    return df.withColumns(cols)
-
-
-def apply_codes_by_join(df: DataFrame, levels: DataFrame, columns: list[str], suffix: str = "") -> DataFrame:
-    """The same coding for dictionaries too large to embed: one left join per
-    column against that column's levels."""
+def apply_codes(df: DataFrame, levels: DataFrame, counts: dict[str, int], suffix: str = "") -> DataFrame:
+    """Replace (or add, with ``suffix``) each text column named in ``counts`` by its
+    integer code; NULL and unseen values give NULL. Every column is looked up in the
+    same way, by one hash join with its levels."""
     out = df
-    for c in columns:
-        lv = levels.where(F.col("column_name") == c).select(
-            F.col("level").alias(f"_lv_{c}"), F.col("code").alias(f"_code_{c}")
-        )
-        out = out.join(lv, out[f"`{c}`"] == lv[f"_lv_{c}"], "left").drop(f"_lv_{c}")
-        if suffix:
-            out = out.withColumnRenamed(f"_code_{c}", c + suffix)
-        else:
-            out = out.drop(c).withColumnRenamed(f"_code_{c}", c)
-    return out
+    for i, (c, n) in enumerate(counts.items()):
+        lv = levels.where(F.col("column_name") == c).select(F.col("level").alias(f"_level{i}"), F.col("code").alias(f"_code{i}"))
+        out = out.join(F.broadcast(lv) if n <= BROADCAST_LEVELS else lv, F.col(f"`{c}`") == F.col(f"_level{i}"), "left").drop(f"_level{i}")
+    names = {c: f"_code{i}" for i, c in enumerate(counts)}
+    if suffix:
+        return out.withColumnsRenamed({code: c + suffix for c, code in names.items()})
+    return out.select(*(F.col(names[c]).alias(c) if c in names else F.col(f"`{c}`") for c in df.columns))

@@ -3,6 +3,7 @@ specs, ratios, placeholders and model settings."""
 
 from __future__ import annotations
 
+from riskfold.operators.boosting import Settings
 from riskfold.operators.rollup import RollupSpec
 
 KEY = "SK_ID_CURR"
@@ -91,17 +92,7 @@ TEST_FRACTION = 0.2
 VALID_FRACTION = 0.2
 
 # Boosted-tree settings.
-GBT_MAX_TREES = 1500
-GBT_DEPTH = 6
-GBT_STEP = 0.03
-GBT_SUBSAMPLE = 0.8
-GBT_FEATURE_FRACTION = "0.8"
-GBT_SEED = 42
-GBT_MAX_BINS = 256
-GBT_PATIENCE = 50
-# Training partitions. Rows are sampled within each, so another number gives
-# other trees; raise it with the data, to some 100,000 rows in each.
-GBT_PARTITIONS = 4
+TREES = Settings(max_trees=1500, depth=6, rate=0.03, rows=0.8, features=0.8, bins=256, patience=50, seed=42)
 
 # Scoring requests: the typed fields a request must carry.
 REQUEST_DOUBLES = ("AMT_INCOME_TOTAL", "AMT_CREDIT", "AMT_ANNUITY")

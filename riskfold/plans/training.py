@@ -1,41 +1,24 @@
 """Training jobs for the boosted-tree default model.
 
-Steps: build and store the feature table, dictionary-code text columns,
-split rows by digest order, weight positive training rows, assemble the
-model input, fit MLlib boosted trees, choose the number of trees by
-hold-out ROC AUC with a patience rule, and save the kept model with its
-manifest.
-
-Early stopping: MLlib fits a fixed number of trees, so trees are fitted in
-growing stages and the hold-out AUC of every prefix is measured from the
-trees' leaf assignments (``leafCol``): each test row's margin after round r
-is the weighted sum of its leaf values in trees 0..r. Tree m depends only
-on the seed, m and the earlier trees, so a refit with the kept number of
-trees reproduces exactly the chosen prefix as an ordinary model."""
+Steps: build and store the feature table, code its text columns, split the rows by
+digest order, weight positive training rows, fit the trees, and keep those up to
+the best hold-out ROC AUC as a table of nodes, beside the manifest and the codes
+that prepare rows for them."""
 
 from __future__ import annotations
 
 import hashlib
-import re
 import time
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass, replace
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from riskfold import __version__
-from riskfold.operators.encode import (
-    apply_codes,
-    apply_codes_by_join,
-    category_levels,
-    level_counts,
-    level_dictionary,
-)
-from riskfold.operators.metrics import roc_auc
+from riskfold.operators import boosting
+from riskfold.operators.boosting import MissingClass
+from riskfold.operators.encode import apply_codes, category_levels, level_counts
+from riskfold.operators.metrics import auc_value, roc_auc
 from riskfold.operators.split import holdout_split, three_way_split
 from riskfold.plans import features as fp
 from riskfold.plans import loan_config as cfg
@@ -44,15 +27,10 @@ from riskfold.sources.manifest import read_manifest, read_manifest_frame, write_
 from riskfold.sources.stored import list_dirs
 from riskfold.sources.tables import read_table, string_columns
 
-# Filler for a missing numeric feature: below any real value, so trees can
-# separate missing values with one split. Missing text gets its own code.
+# Filler for a missing number. Missing values are flagged, so it is never read as one.
 MISSING_NUMBER = -1.0e15
 
 
-class MissingClass(ValueError):
-    """The training rows hold only one class."""
-
-
 # --- split, weight, codes ----------------------------------------------------
 
 
@@ -101,47 +79,26 @@ def write_feature_manifest(spark: SparkSession, base_dir: str, path: str | None
 
 @dataclass(frozen=True)
 class MatrixSpec:
-    """Feature names in order and the text columns' codes. ``dictionary``
-    holds the levels when they are few enough to embed in the plan;
-    otherwise ``levels`` (a DataFrame) is joined and ``level_count`` gives
-    each text column's number of levels."""
+    """Feature names in order, the levels of all text columns (``column_name, level,
+    code``), and how many each text column has."""
 
     names: tuple[str, ...]
-    dictionary: dict | None
-    levels: DataFrame | None = None
-    level_count: dict | None = None
-
-    def text_columns(self) -> list[str]:
-        src = self.dictionary if self.dictionary is not None else self.level_count
-        return [n for n in self.names if n in src]
-
-    def n_levels(self, name: str) -> int:
-        if self.dictionary is not None:
-            return len(self.dictionary[name])
-        return self.level_count.get(name, 0)
-
-    def categorical(self) -> dict[int, int]:
-        """Feature index -> number of categories (levels plus 'missing');
-        columns with more categories than bins are used as ordered codes."""
-        texts = set(self.text_columns())
-        return {
-            i: self.n_levels(n) + 1
-            for i, n in enumerate(self.names)
-            if n in texts and self.n_levels(n) + 1 <= cfg.GBT_MAX_BINS
-        }
+    levels: DataFrame
+    level_count: dict[str, int]
+
+    def text_features(self) -> dict[int, int]:
+        """Place of each text feature and its number of levels."""
+        return {i: self.level_count[n] for i, n in enumerate(self.names) if n in self.level_count}
+
+
+def _spec(names: list[str], levels: DataFrame, texts: list[str]) -> MatrixSpec:
+    counts = level_counts(levels)
+    return MatrixSpec(tuple(names), levels, {t: counts.get(t, 0) for t in texts})
 
 
 def matrix_spec_of(feature_table: DataFrame) -> MatrixSpec:
     texts = string_columns(feature_table)
-    levels = category_levels(feature_table, texts)
-    dictionary = level_dictionary(levels)
-    names = tuple(fp.feature_names(feature_table))
-    if dictionary is None:
-        counts = level_counts(levels)
-        return MatrixSpec(names, None, levels.persist(), {t: counts.get(t, 0) for t in texts})
-    for t in texts:
-        dictionary.setdefault(t, [])
-    return MatrixSpec(names, dictionary)
+    return _spec(fp.feature_names(feature_table), category_levels(feature_table, texts), texts)
 
 
 def feature_matrix_of(table: DataFrame, spec: MatrixSpec) -> DataFrame:
@@ -151,16 +108,12 @@ def feature_matrix_of(table: DataFrame, spec: MatrixSpec) -> DataFrame:
     missing_table = [c for c in spec.names if c not in table.columns]
     if missing_table:
         raise ValueError(f"table lacks manifest columns: {missing_table}")
-    texts = spec.text_columns()
-    if spec.dictionary is not None:
-        coded = apply_codes(table, {n: spec.dictionary[n] for n in texts}, suffix="__code")
-    else:
-        coded = apply_codes_by_join(table, spec.levels, texts, suffix="__code")
+    coded = apply_codes(table, spec.levels, spec.level_count, suffix="__code")
     vals, miss = [], []
     for n in spec.names:
-        if n in texts:
+        if n in spec.level_count:
             v = F.col(f"`{n}__code`").cast("double")
-            fill = F.lit(float(spec.n_levels(n)))
+            fill = F.lit(float(spec.level_count[n]))
         else:
             v = F.col(f"`{n}`").cast("double")
             v = F.when(~F.isnan(v), v)
@@ -168,190 +121,70 @@ def feature_matrix_of(table: DataFrame, spec: MatrixSpec) -> DataFrame:
         miss.append(v.isNull())
         vals.append(F.coalesce(v, fill))
     extra = [c for c in table.columns if c not in spec.names and c != cfg.LABEL]
-    return coded.select(
-        *extra,
-        F.col(cfg.LABEL).cast("double").alias("label"),
-        F.array(*vals).alias("features"),
-        F.array(*miss).alias("missing"),
-    )
+    label = [F.col(cfg.LABEL).cast("double").alias("label")] if cfg.LABEL in table.columns else []
+    return coded.select(*extra, *label, F.array(*vals).alias("features"), F.array(*miss).alias("missing"))
 
 
-def split_feature_table(spark: SparkSession, base_dir: str) -> tuple[DataFrame, MatrixSpec]:
+def feature_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     ft = fp.build_feature_table(spark, base_dir)
-    spec = matrix_spec_of(ft)
-    return holdout_split(ft, cfg.KEY, cfg.SPLIT_SEED, cfg.TEST_FRACTION), spec
+    split = holdout_split(ft, cfg.KEY, cfg.SPLIT_SEED, cfg.TEST_FRACTION)
+    return feature_matrix_of(split, matrix_spec_of(ft)).select(cfg.KEY, "label", "is_test", "features", "missing")
 
 
-def feature_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
-    split, spec = split_feature_table(spark, base_dir)
-    m = feature_matrix_of(split, spec)
-    return m.select(cfg.KEY, "label", "is_test", "features", "missing")
-
-
-# --- model input and boosted trees ---------------------------------------------
-
-
-def vector_metadata(spec: MatrixSpec) -> dict:
-    cats = spec.categorical()
-    numeric = [{"idx": i, "name": n} for i, n in enumerate(spec.names) if i not in cats]
-    nominal = [{"idx": i, "name": spec.names[i], "num_vals": k} for i, k in cats.items()]
-    attrs = {"numeric": numeric}
-    if nominal:
-        attrs["nominal"] = nominal
-    return {"ml_attr": {"attrs": attrs, "num_attrs": len(spec.names)}}
-
-
-def model_input(matrix: DataFrame, spec: MatrixSpec, pos_weight: float | None = None) -> DataFrame:
-    """features as an MLlib vector carrying nominal metadata for text codes,
-    and a weight column (positives weighted by ``pos_weight``)."""
-    vec = array_to_vector(F.col("features")).alias("features", metadata=vector_metadata(spec))
-    w = F.when(F.col("label") == 1.0, F.lit(float(pos_weight or 1.0))).otherwise(F.lit(1.0)).alias("weight")
-    rest = [c for c in matrix.columns if c not in ("features", "missing", "weight")]
-    return matrix.select(*rest, vec, w)
-
-
-def gbt_classifier(max_trees: int) -> GBTClassifier:
-    return GBTClassifier(
-        featuresCol="features",
-        labelCol="label",
-        weightCol="weight",
-        lossType="logistic",
-        maxIter=max_trees,
-        maxDepth=cfg.GBT_DEPTH,
-        stepSize=cfg.GBT_STEP,
-        subsamplingRate=cfg.GBT_SUBSAMPLE,
-        featureSubsetStrategy=cfg.GBT_FEATURE_FRACTION,
-        maxBins=cfg.GBT_MAX_BINS,
-        seed=cfg.GBT_SEED,
-        cacheNodeIds=False,
-        checkpointInterval=10,
-    )
+# --- fitting and storing a model ------------------------------------------------
+
+_SUMMARY = (
+    "n_rows bigint, n_train bigint, n_valid bigint, n_test bigint, scale_pos_weight double, best_round int, "
+    "stop_auc double, test_auc double"
+)
+
 
+def _roles(table: DataFrame, validate: bool) -> DataFrame:
+    """Rows with their ``role``: train, test and, with ``validate``, valid."""
+    if validate:
+        return three_way_split(table, cfg.KEY, cfg.SPLIT_SEED, cfg.TEST_FRACTION, cfg.VALID_FRACTION)
+    split = holdout_split(table, cfg.KEY, cfg.SPLIT_SEED, cfg.TEST_FRACTION)
+    return split.withColumn("role", F.when(F.col("is_test"), "test").otherwise("train")).drop("is_test")
+
+
+def fit_model(
+    spark: SparkSession, base_dir: str, out_dir: str, validate: bool = False, settings: boosting.Settings = cfg.TREES
+) -> str:
+    """Whole training job. Writes the feature table with each row's role, the
+    manifest, the codes, the kept trees, the AUC after each round and a summary
+    below ``out_dir``. Test rows decide when to stop or, with ``validate``, separate
+    validation rows do."""
+    ft = fp.build_feature_table(spark, base_dir)
+    _roles(ft, validate).write.parquet(f"{out_dir}/split")
+    table = spark.read.parquet(f"{out_dir}/split")
+    spec = matrix_spec_of(table.drop("role"))
+    write_manifest(spark, list(spec.names), f"{out_dir}/manifest")
+    spec.levels.select("column_name", "code", "level").write.parquet(f"{out_dir}/codes")
 
-_TREE = re.compile(r"^\s*Tree (\d+) \(weight ([^)]+)\):\s*$")
-_LEAF = re.compile(r"Predict: (\S+)\s*$")
-
-
-def leaf_values(model) -> list[tuple[float, list[float]]]:
-    """(tree weight, leaf predictions left to right) for every tree, read from
-    the model's text form; leaf order matches the indices of ``leafCol``."""
-    trees: list[tuple[float, list[float]]] = []
-    for line in model.toDebugString.splitlines():
-        m = _TREE.match(line)
-        if m:
-            trees.append((float(m.group(2)), []))
-            continue
-        m = _LEAF.search(line)
-        if m and trees:
-            trees[-1][1].append(float(m.group(1)))
-    return trees
-
-
-def prefix_margins(model, rows: DataFrame, id_col: str = cfg.KEY) -> DataFrame:
-    """(id, label, mult, round, margin): each distinct test applicant's
-    margin after every round. Copies of an applicant are identical, so they
-    are scored once and carried as a multiplicity."""
-    spark = rows.sparkSession
-    distinct = rows.groupBy(id_col).agg(
-        F.first("label").alias("label"), F.first("features").alias("features"), F.count(F.lit(1)).alias("mult")
+    n_neg, n_pos, weight = class_weight_of(table, F.col("role") == "train")
+    rows = feature_matrix_of(table, spec).select(
+        F.col(cfg.KEY).alias("id"), "role", "label", F.when(F.col("label") == 1, weight).otherwise(1.0).alias("weight"), "features", "missing"
     )
-    leaves = model.copy().setLeafCol("_leaf").transform(distinct.select(id_col, "label", "mult", "features"))
-    exploded = leaves.select(id_col, "label", "mult", F.posexplode(vector_to_array("_leaf")).alias("round", "leaf"))
-    table = [
-        (r, j, w * v) for r, (w, vals) in enumerate(leaf_values(model)) for j, v in enumerate(vals)
-    ]
-    # One row per tree leaf: bounded by trees x 2^depth, independent of data size.
-    leaf_table = spark.createDataFrame(table, "round int, leaf int, value double")
-    joined = exploded.withColumn("leaf", F.col("leaf").cast("int")).join(F.broadcast(leaf_table), ["round", "leaf"])
-    w = Window.partitionBy(id_col).orderBy("round").rowsBetween(Window.unboundedPreceding, 0)
-    return joined.withColumn("margin", F.sum("value").over(w)).select(id_col, "label", "mult", "round", "margin")
-
-
-def auc_curve(model, test_rows: DataFrame) -> list[float]:
-    """Exact hold-out ROC AUC after each round (ties counting half)."""
-    m = prefix_margins(model, test_rows)
-    rows = roc_auc(m, "margin", "label", ["round"], weight="mult").collect()
-    by_round = {r["round"]: r["auc"] for r in rows}
-    curve = [by_round.get(i) for i in range(len(by_round))]
-    if any(a is None for a in curve):
-        raise MissingClass("hold-out rows hold only one class; ROC AUC is undefined")
-    return curve
-
-
-def patience_stop(curve: list[float], patience: int) -> tuple[int | None, int]:
-    """(last recorded round or None if training would go on, best round).
-    The best round is the first with the highest AUC so far; training stops
-    once ``patience`` rounds in a row fail to beat it."""
-    best, best_auc = 0, None
-    for r, a in enumerate(curve):
-        if best_auc is None or a > best_auc:
-            best, best_auc = r, a
-        elif r - best >= patience:
-            return r, best
-    return None, best
-
-
-@dataclass
-class FitResult:
-    model: object
-    curve: list[float]
-    best_round: int
-    stages: list[int]
-
-
-def fit_with_early_stopping(
-    train: DataFrame,
-    stop_rows: DataFrame,
-    max_trees: int = cfg.GBT_MAX_TREES,
-    patience: int = cfg.GBT_PATIENCE,
-    first_stage: int | None = None,
-) -> FitResult:
-    """Fit boosted trees, judging each prefix by ROC AUC on ``stop_rows``,
-    and return the model cut back to the best round."""
-    checkpoint_root(train.sparkSession)
-    train = train.select("label", "weight", "features")
-    # Rows are sampled by partition and order, so both depend on the rows alone.
-    row = F.xxhash64(vector_to_array("features"), "label")
-    train = (
-        train.withColumn("_row", row).repartition(cfg.GBT_PARTITIONS, "_row").sortWithinPartitions("_row").drop("_row")
-    ).persist()
-    m = min(max_trees, first_stage or 2 * patience)
-    stages = []
-    while True:
-        stages.append(m)
-        model = gbt_classifier(m).fit(train)
-        curve = auc_curve(model, stop_rows)
-        last, best = patience_stop(curve, patience)
-        if last is not None or m >= max_trees:
-            if last is None:
-                last = m - 1
-            break
-        m = min(max_trees, 2 * m)
-    if best + 1 < m:
-        model = gbt_classifier(best + 1).fit(train)
-    train.unpersist()
-    return FitResult(model, curve[: last + 1], best, stages)
-
-
-def tree_scores(model, matrix_rows: DataFrame) -> DataFrame:
-    """Probability of default from the model for each row."""
-    out = model.transform(matrix_rows)
-    return out.withColumn("score", vector_to_array("probability")[1])
-
-
-# --- the training job -----------------------------------------------------------
-
-
-@dataclass
-class TrainedModel:
-    path: str
-    n_rows: int
-    n_train: int
-    n_test: int
-    scale_pos_weight: float
-    best_round: int
-    auc: float
-    curve: list[float]
+    rows.write.parquet(f"{out_dir}/matrix")
+    rows = spark.read.parquet(f"{out_dir}/matrix")
+    stop = rows.where(F.col("role") == ("valid" if validate else "test"))
+    fit = boosting.fit_trees(rows.where("role = 'train'"), stop, spec.text_features(), settings)
+    nodes = spark.createDataFrame(boosting.node_table(fit, list(spec.names)), boosting.NODES)
+    nodes.coalesce(1).write.parquet(f"{out_dir}/nodes")
+    spark.createDataFrame(list(enumerate(fit.curve)), "round int, auc double").coalesce(1).write.json(f"{out_dir}/curve")
+
+    best = len(fit.trees) - 1
+    test_auc = fit.curve[best]
+    if validate:
+        model = boosting.read_forest(nodes, list(spec.names))
+        test_auc = auc_value(boosting.with_score(rows.where("role = 'test'"), model), "score", "label")
+    counts = {r.role: r["count"] for r in table.groupBy("role").count().collect()}
+    sizes = [counts.get(role, 0) for role in ("train", "valid", "test")]
+    # The summary goes last: a fit counts as complete once it is there.
+    spark.createDataFrame([(sum(sizes), *sizes, weight, best, fit.curve[best], test_auc)], _SUMMARY).coalesce(1).write.json(
+        f"{out_dir}/summary"
+    )
+    return out_dir
 
 
 def input_fingerprint(spark: SparkSession, base_dir: str) -> str:
@@ -365,193 +198,53 @@ def input_fingerprint(spark: SparkSession, base_dir: str) -> str:
     return repr(marks)
 
 
-def models_folder(spark: SparkSession, base_dir: str, kind: str = "gbt") -> str:
-    """Folder of all fits on the rows now in ``base_dir`` under the present
-    settings, below the checkpoint root."""
-    settings = (
-        input_fingerprint(spark, base_dir), __version__, cfg.GBT_MAX_TREES, cfg.GBT_DEPTH, cfg.GBT_STEP,
-        cfg.GBT_PATIENCE, cfg.GBT_PARTITIONS,
-    )
-    tag = hashlib.md5(repr(settings).encode()).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/models/{kind}-{tag}"
+def models_folder(spark: SparkSession, base_dir: str, validate: bool = False, settings: boosting.Settings = cfg.TREES) -> str:
+    """Folder of all fits on the rows now in ``base_dir`` under these settings,
+    below the checkpoint root."""
+    marks = (input_fingerprint(spark, base_dir), __version__, validate, astuple(settings))
+    return f"{checkpoint_root(spark)}/models/trees-{hashlib.md5(repr(marks).encode()).hexdigest()[:16]}"
 
 
-def _save_summary(spark: SparkSession, t: TrainedModel) -> None:
-    """The summary goes last: a fit counts as complete once it is there."""
-    spark.createDataFrame(list(enumerate(t.curve)), "round int, holdout_auc double").coalesce(1).write.mode(
-        "overwrite"
-    ).json(f"{t.path}/curve")
-    rows = [(t.n_rows, t.n_train, t.n_test, t.scale_pos_weight, t.best_round, t.auc)]
-    spark.createDataFrame(
-        rows, "n_rows bigint, n_train bigint, n_test bigint, scale_pos_weight double, best_round int, auc double"
-    ).coalesce(1).write.mode("overwrite").json(f"{t.path}/summary")
+def new_fit(folder: str) -> str:
+    """A folder that no other fit uses; later ones sort last."""
+    return f"{folder}/fit-{time.time_ns():020d}"
 
 
-def train_default_model_job(spark: SparkSession, base_dir: str, out_dir: str) -> TrainedModel:
-    """Whole training job: write the feature table and manifest, fit the
-    class-weighted boosted trees with early stopping on the hold-out rows and
-    save the kept model, the curve and a summary under ``out_dir``."""
-    ft = fp.build_feature_table(spark, base_dir)
-    ft.write.mode("overwrite").parquet(f"{out_dir}/feature_table")
-    ft = spark.read.parquet(f"{out_dir}/feature_table")
-    spec = matrix_spec_of(ft)
-    write_manifest(spark, list(spec.names), f"{out_dir}/manifest")
-    category_levels(ft, string_columns(ft)).select("column_name", "code", "level").write.mode("overwrite").parquet(
-        f"{out_dir}/codes"
-    )
-    split = holdout_split(ft, cfg.KEY, cfg.SPLIT_SEED, cfg.TEST_FRACTION)
-    split.write.mode("overwrite").parquet(f"{out_dir}/split")
-    split = spark.read.parquet(f"{out_dir}/split")
-    n_neg, n_pos, w = class_weight_of(split)
-    matrix = model_input(feature_matrix_of(split, spec), spec, w)
-    train = matrix.where(~F.col("is_test"))
-    test = matrix.where(F.col("is_test"))
-    fit = fit_with_early_stopping(train, test)
-    PipelineModel(stages=[fit.model]).write().overwrite().save(f"{out_dir}/model")
-    counts = split.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("is_test"), 1)).alias("t")).first()
-    t = TrainedModel(out_dir, counts.n, counts.n - counts.t, counts.t, w, fit.best_round, fit.curve[fit.best_round], fit.curve)
-    _save_summary(spark, t)
-    return t
-
-
-def trained_model(spark: SparkSession, base_dir: str) -> str:
-    """Folder of the newest complete default model for the rows now in
-    ``base_dir``, training one first when there is none."""
-    folder = models_folder(spark, base_dir)
+def trained_model(
+    spark: SparkSession, base_dir: str, validate: bool = False, settings: boosting.Settings = cfg.TREES
+) -> str:
+    """Folder of the newest complete model for the rows now in ``base_dir``, training
+    one first when there is none."""
+    folder = models_folder(spark, base_dir, validate, settings)
     complete = [f for f in list_dirs(spark, folder) if path_exists(spark, f"{folder}/{f}/summary/_SUCCESS")]
-    if complete:
-        return f"{folder}/{max(complete)}"
-    return train_default_model_job(spark, base_dir, new_fit(folder)).path
+    return f"{folder}/{max(complete)}" if complete else fit_model(spark, base_dir, new_fit(folder), validate, settings)
 
 
-def new_fit(folder: str) -> str:
-    """A folder that no other fit uses; later ones sort last."""
-    return f"{folder}/fit-{time.time_ns():020d}"
+def summary_of(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(_SUMMARY).json(f"{path}/summary")
 
 
-def train_default_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    path = new_fit(models_folder(spark, base_dir))
-    train_default_model_job(spark, base_dir, path)
-    summary = spark.read.schema(
-        "n_rows bigint, n_train bigint, n_test bigint, scale_pos_weight double, best_round int, auc double"
-    ).json(f"{path}/summary")
+def train_default_model(spark: SparkSession, base_dir: str, settings: boosting.Settings = cfg.TREES) -> DataFrame:
+    """Train the default model and report its hold-out ROC AUC."""
+    path = fit_model(spark, base_dir, new_fit(models_folder(spark, base_dir, settings=settings)), settings=settings)
+    summary = summary_of(spark, path)
     r = summary.first()
-    print(f"hold-out ROC AUC {r.auc:.4f} with {r.best_round + 1} trees ({r.n_train} training, {r.n_test} test rows)")
-    return summary
-
-
-def load_model(spark: SparkSession, path: str):
-    return PipelineModel.load(f"{path}/model")
-
-
-def _stored_matrix(spark: SparkSession, path: str, table: DataFrame) -> DataFrame:
-    """Model input for ``table`` from the stored manifest and codes."""
-    names = read_manifest(spark, f"{path}/manifest")
-    codes = spark.read.parquet(f"{path}/codes")
-    texts = [c for c in string_columns(table) if c in names]
-    dictionary = level_dictionary(codes.select("column_name", "level", "code"))
-    if dictionary is None:
-        counts = level_counts(codes)
-        spec = MatrixSpec(tuple(names), None, codes, {t: counts.get(t, 0) for t in texts})
-    else:
-        for t in texts:
-            dictionary.setdefault(t, [])
-        spec = MatrixSpec(tuple(names), dictionary)
-    return model_input(feature_matrix_of(table, spec), spec)
-
-
-def gbt_holdout_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    path = trained_model(spark, base_dir)
-    split = spark.read.parquet(f"{path}/split").where("is_test")
-    scored = tree_scores(load_model(spark, path), _stored_matrix(spark, path, split))
-    return scored.select(cfg.KEY, F.col("label").cast("int").alias(cfg.LABEL), "score")
-
-
-def early_stopping(spark: SparkSession, base_dir: str) -> DataFrame:
-    path = trained_model(spark, base_dir)
-    curve = spark.read.schema("round int, holdout_auc double").json(f"{path}/curve")
-    best = spark.read.schema("best_round int").json(f"{path}/summary").first().best_round
-    return curve.select("round", "holdout_auc", (F.col("round") == F.lit(best)).alias("is_best"))
-
-
-def batch_tree_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Score every feature-table row with the saved model and manifest; fails
-    when the table lacks a manifest column."""
-    path = trained_model(spark, base_dir)
-    model = load_model(spark, path)
-    table = fp.build_feature_table(spark, base_dir)
-    return tree_scores(model, _stored_matrix(spark, path, table)).select(cfg.KEY, "score")
-
-
-def model_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Score test rows, save the model to a new folder, load it back and
-    score again."""
-    path = trained_model(spark, base_dir)
-    model = load_model(spark, path)
-    split = spark.read.parquet(f"{path}/split").where("is_test")
-    rows = _stored_matrix(spark, path, split)
-    copy_path = scratch_path(spark, "model-copy")
-    model.write().save(copy_path)
-    again = PipelineModel.load(copy_path)
-    first = tree_scores(model, rows).withColumnRenamed("score", "score_before")
-    first = first.drop("rawPrediction", "probability", "prediction")
-    both = tree_scores(again, first).withColumnRenamed("score", "score_after")
-    return both.select(cfg.KEY, "score_before", "score_after")
-
-
-def compare_models_holdout(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Exact hold-out ROC AUC of the boosted trees and of a logistic model
-    fitted (scaler and weights) on the same training rows."""
-    from riskfold.plans import scoring as S
-
-    tree = gbt_holdout_scores(spark, base_dir)
-    tree_auc = roc_auc(tree, "score", cfg.LABEL).first()
-    apps = read_table(spark, base_dir, "applications")
-    split = holdout_split(apps, cfg.KEY, cfg.SPLIT_SEED, cfg.TEST_FRACTION).persist()
-    params_df = S.fit_scoring_params_of(split.where(~F.col("is_test")).drop("is_test"), "m_holdout")
-    from riskfold.sources.params import load_params
-
-    p = load_params(params_df, "m_holdout")
-    test = split.where(F.col("is_test")).drop("is_test")
-    scored = S.score_applications_of(test, p, keep=(cfg.LABEL,))
-    lr_auc = roc_auc(scored, "default_probability", cfg.LABEL).first()
-    rows = [
-        ("tree", tree_auc.n_pos + tree_auc.n_neg, tree_auc.auc),
-        ("logistic", lr_auc.n_pos + lr_auc.n_neg, lr_auc.auc),
-    ]
-    split.unpersist()
-    return spark.createDataFrame(rows, "model string, n_test bigint, auc double")
-
-
-def train_with_validation_split(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    print(f"hold-out ROC AUC {r.stop_auc:.4f} with {r.best_round + 1} trees ({r.n_train} training, {r.n_test} test rows)")
+    return summary.select("n_rows", "n_train", "n_test", "scale_pos_weight", "best_round", F.col("stop_auc").alias("auc"))
+
+
+def train_with_validation_split(spark: SparkSession, base_dir: str, settings: boosting.Settings = cfg.TREES) -> DataFrame:
     """Boosted trees with separate validation rows for early stopping: test
     rows influence neither training nor the stopping round."""
-    out_dir = out_dir or scratch_path(spark, "gbt-validated")
-    ft = fp.build_feature_table(spark, base_dir)
-    spec = matrix_spec_of(ft)
-    split = three_way_split(ft, cfg.KEY, cfg.SPLIT_SEED, cfg.TEST_FRACTION, cfg.VALID_FRACTION)
-    split.write.mode("overwrite").parquet(f"{out_dir}/split")
-    split = spark.read.parquet(f"{out_dir}/split")
-    n_neg, n_pos, w = class_weight_of(split, F.col("role") == "train")
-    matrix = model_input(feature_matrix_of(split, spec), spec, w)
-    fit = fit_with_early_stopping(matrix.where(F.col("role") == "train"), matrix.where(F.col("role") == "valid"))
-    PipelineModel(stages=[fit.model]).write().overwrite().save(f"{out_dir}/model")
-    write_manifest(spark, list(spec.names), f"{out_dir}/manifest")
-    test_scores = tree_scores(fit.model, matrix.where(F.col("role") == "test"))
-    test_auc = roc_auc(test_scores, "score", "label").first().auc
-    counts = {r.role: r["count"] for r in split.groupBy("role").count().collect()}
-    row = (counts.get("train", 0), counts.get("valid", 0), counts.get("test", 0), fit.best_round, fit.curve[fit.best_round], test_auc)
-    return spark.createDataFrame(
-        [row], "n_train bigint, n_valid bigint, n_test bigint, best_round int, valid_auc double, test_auc double"
-    )
+    path = fit_model(spark, base_dir, new_fit(models_folder(spark, base_dir, True, settings)), True, settings)
+    summary = summary_of(spark, path)
+    r = summary.first()
+    print(f"ROC AUC {r.stop_auc:.4f} on validation rows, {r.test_auc:.4f} on test rows")
+    return summary.select("n_train", "n_valid", "n_test", "best_round", F.col("stop_auc").alias("valid_auc"), "test_auc")
 
 
-def tree_feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Share of the kept trees' split gain per feature, in manifest order,
-    for the stored default model (trained first when absent)."""
-    path = trained_model(spark, base_dir)
-    model = load_model(spark, path).stages[0]
-    names = read_manifest(spark, f"{path}/manifest")
-    imp = model.featureImportances.toArray().tolist()
-    rows = [(i + 1, n, float(imp[i]) if i < len(imp) else 0.0) for i, n in enumerate(names)]
-    return spark.createDataFrame(rows, "position int, feature string, importance double")
+def early_stopping(spark: SparkSession, base_dir: str, settings: boosting.Settings = cfg.TREES) -> DataFrame:
+    path = trained_model(spark, base_dir, settings=settings)
+    curve = spark.read.schema("round int, auc double").json(f"{path}/curve")
+    best = summary_of(spark, path).first().best_round
+    return curve.select("round", F.col("auc").alias("holdout_auc"), (F.col("round") == F.lit(best)).alias("is_best"))

@@ -1,7 +1,8 @@
-from pyspark.sql import functions as F
+import pytest
 
+from riskfold.operators import encode
 from riskfold.operators.density import column_density, kept_columns
-from riskfold.operators.encode import apply_codes, category_levels, level_dictionary
+from riskfold.operators.encode import apply_codes, category_levels, level_counts
 from riskfold.operators.ratios import add_ratios, sentinel_to_null
 from riskfold.plans import features as fp
 from riskfold.plans import loan_config as cfg
@@ -59,8 +60,9 @@ def test_category_codes_sorted_by_code_point(spark):
         "Unaccompanied", "Unaccompanied ", "a", "b", "é",
     ]
     assert levels["b"].n_rows == 2
-    coded = apply_codes(df, level_dictionary(category_levels(df, ["c"])), suffix="_code").collect()
-    assert [r.c_code for r in coded] == [3, 2, None, 3, 0, 1, 4]
+    found = category_levels(df, ["c"])
+    coded = {r.c: r.c_code for r in apply_codes(df, found, level_counts(found), suffix="_code").collect()}
+    assert coded == {"b": 3, "a": 2, None: None, "Unaccompanied": 0, "Unaccompanied ": 1, "é": 4}
 
 
 def test_wide_table_density_on_real_tables(spark, mid_dir):
@@ -72,15 +74,17 @@ def test_wide_table_density_on_real_tables(spark, mid_dir):
     assert [r.position for r in sorted(dens, key=lambda r: r.position)] == list(range(1, 117))
 
 
-def test_join_coding_equals_literal_coding(spark):
-    from riskfold.operators.encode import apply_codes_by_join, level_dictionary
-
+@pytest.mark.parametrize("limit", [0, 100_000])
+def test_coding_several_columns(spark, monkeypatch, limit):
+    monkeypatch.setattr(encode, "BROADCAST_LEVELS", limit)
     df = spark.createDataFrame([(1, "b", "x"), (2, "a", None), (3, None, "x"), (4, "b", "y")], "k int, c string, d string")
     levels = category_levels(df, ["c", "d"])
-    assert level_dictionary(levels, max_levels=1) is None
-    lit = {r.k: (r.c_code, r.d_code) for r in apply_codes(df, level_dictionary(levels), suffix="_code").collect()}
-    joined = {r.k: (r.c_code, r.d_code) for r in apply_codes_by_join(df, levels, ["c", "d"], suffix="_code").collect()}
-    assert lit == joined == {1: (1, 0), 2: (0, None), 3: (None, 0), 4: (1, 1)}
+    counts = level_counts(levels)
+    assert counts == {"c": 2, "d": 2}
+    added = {r.k: (r.c_code, r.d_code) for r in apply_codes(df, levels, counts, suffix="_code").collect()}
+    replaced = apply_codes(df, levels, counts)
+    assert replaced.columns == df.columns
+    assert added == {r.k: (r.c, r.d) for r in replaced.collect()} == {1: (1, 0), 2: (0, None), 3: (None, 0), 4: (1, 1)}
 
 
 def test_codes_across_many_sort_partitions_match_brute_force(spark):

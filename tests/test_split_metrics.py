@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from riskfold.operators.metrics import roc_auc, roc_auc_binned
 from riskfold.operators.split import holdout_split, three_way_split
+from riskfold.operators.boosting import patience_stop
 from riskfold.plans import training as tr
 
 
@@ -104,5 +105,5 @@ def test_class_weight_uses_training_rows(spark):
 
 
 def test_patience_rule_example():
-    assert tr.patience_stop([0.60, 0.70, 0.70, 0.65, 0.90], 2) == (3, 1)
-    assert tr.patience_stop([0.5, 0.6, 0.7], 2) == (None, 2)
+    assert patience_stop([0.60, 0.70, 0.70, 0.65, 0.90], 2) == (3, 1)
+    assert patience_stop([0.5, 0.6, 0.7], 2) == (None, 2)

@@ -1,80 +1,153 @@
+"""The training jobs and everything that uses a stored model, on the smallest tables."""
+
 import math
 
 import pytest
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from riskfold.operators.split import holdout_split
+from riskfold.operators.boosting import Settings
+from riskfold.operators.metrics import auc_value
 from riskfold.plans import features as fp
 from riskfold.plans import loan_config as cfg
 from riskfold.plans import training as tr
+from riskfold.plans import tree_requests as rq
+from riskfold.plans import tree_scoring as ts
+from riskfold.sources.tables import read_table
+
+FEW = Settings(max_trees=10, patience=4, rate=0.2)
+
 
+def by_id(df, *columns):
+    return {r[cfg.KEY]: tuple(r[c] for c in columns) for r in df.collect()}
 
-@pytest.fixture(scope="module")
-def matrix(spark, small_dir):
+
+def test_feature_matrix_layout(spark, small_dir):
     ft = fp.build_feature_table(spark, small_dir)
-    spec = tr.matrix_spec_of(ft)
-    split = holdout_split(ft, cfg.KEY, cfg.SPLIT_SEED, cfg.TEST_FRACTION)
-    _, _, w = tr.class_weight_of(split)
-    return tr.model_input(tr.feature_matrix_of(split, spec), spec, w).persist(), spec
-
-
-def test_feature_matrix_layout(spark, small_dir, matrix):
-    m, spec = matrix
-    rows = m.select(cfg.KEY, "label", "is_test", vector_to_array("features").alias("f")).collect()
-    assert len(spec.names) == 101 and all(len(r.f) == 101 for r in rows)
-    raw = fp.build_feature_table(spark, small_dir).collect()
-    by_id = {r[cfg.KEY]: r for r in raw}
-    i_income = spec.names.index("AMT_INCOME_TOTAL")
-    i_type = spec.names.index("NAME_CONTRACT_TYPE")
+    names = fp.feature_names(ft)
+    levels = sorted({r.NAME_CONTRACT_TYPE for r in ft.collect()})
+    raw = {r[cfg.KEY]: r for r in ft.collect()}
+    rows = tr.feature_matrix(spark, small_dir).collect()
+    assert len(names) == 101 and len(rows) == ft.count()
+    i_income, i_type, i_days = (names.index(n) for n in ("AMT_INCOME_TOTAL", "NAME_CONTRACT_TYPE", "DAYS_EMPLOYED"))
+    stored = {r[cfg.KEY]: r.DAYS_EMPLOYED for r in fp.load(spark, small_dir, "applications").collect()}
     for r in rows:
-        src = by_id[r[cfg.KEY]]
-        assert r.f[i_income] == src.AMT_INCOME_TOTAL
-        assert r.f[i_type] == spec.dictionary["NAME_CONTRACT_TYPE"].index(src.NAME_CONTRACT_TYPE)
-        assert r.label == float(src.TARGET)
-
-
-def test_missing_flags(spark, small_dir):
-    df = tr.feature_matrix(spark, small_dir)
-    names = fp.feature_names(fp.build_feature_table(spark, small_dir))
-    j = names.index("DAYS_EMPLOYED")
-    raw = {r[cfg.KEY]: r.DAYS_EMPLOYED for r in fp.load(spark, small_dir, "applications").collect()}
-    for r in df.collect():
-        assert r.missing[j] == (raw[r[cfg.KEY]] == cfg.DAYS_SENTINEL)
-
-
-def test_prefix_margins_reproduce_model_scores(spark, matrix):
-    m, _ = matrix
-    train = m.where(~F.col("is_test"))
-    test = m.where(F.col("is_test"))
-    model = tr.gbt_classifier(6).fit(train.select("label", "weight", "features"))
-    margins = tr.prefix_margins(model, test)
-    last = {r[cfg.KEY]: r.margin for r in margins.where(F.col("round") == 5).collect()}
-    probs = {r[cfg.KEY]: r.score for r in tr.tree_scores(model, test).collect()}
-    assert last.keys() == probs.keys()
-    for k, z in last.items():
-        assert probs[k] == pytest.approx(1.0 / (1.0 + math.exp(-2.0 * z)), abs=1e-9)
-    curve = tr.auc_curve(model, test)
-    assert len(curve) == 6 and all(0.0 <= a <= 1.0 for a in curve)
-
-
-def test_refit_reproduces_prefix(spark, matrix):
-    m, _ = matrix
-    train = m.where(~F.col("is_test")).select("label", "weight", "features").coalesce(1).persist()
-    long = tr.gbt_classifier(6).fit(train)
-    short = tr.gbt_classifier(3).fit(train)
-    assert tr.leaf_values(long)[:3] == tr.leaf_values(short)
-
-
-def test_model_save_and_load_scores_identically(spark, matrix, tmp_folder):
-    from pyspark.ml import PipelineModel
-
-    m, _ = matrix
-    train = m.where(~F.col("is_test")).select("label", "weight", "features")
-    model = PipelineModel(stages=[tr.gbt_classifier(4).fit(train)])
-    model.write().overwrite().save(f"{tmp_folder}/model")
-    again = PipelineModel.load(f"{tmp_folder}/model")
-    test = m.where(F.col("is_test"))
-    a = {r[cfg.KEY]: r.score for r in tr.tree_scores(model, test).collect()}
-    b = {r[cfg.KEY]: r.score for r in tr.tree_scores(again, test).collect()}
-    assert a == b and all(0.0 <= v <= 1.0 for v in a.values())
+        source = raw[r[cfg.KEY]]
+        assert len(r.features) == len(r.missing) == 101
+        assert r.features[i_income] == source.AMT_INCOME_TOTAL
+        assert r.features[i_type] == levels.index(source.NAME_CONTRACT_TYPE)
+        assert r.missing[i_days] == (stored[r[cfg.KEY]] == cfg.DAYS_SENTINEL)
+        assert r.label == float(source.TARGET)
+
+
+def test_training_job_and_its_curve(spark, small_dir):
+    summary = tr.train_default_model(spark, small_dir, FEW).first()
+    n = fp.load(spark, small_dir, "applications").count()
+    assert summary.n_rows == n and summary.n_test == math.ceil(n / 5) and summary.n_train == n - summary.n_test
+    assert summary.scale_pos_weight == pytest.approx(tr.class_weight(spark, small_dir).first().scale_pos_weight)
+    curve = sorted(tr.early_stopping(spark, small_dir, FEW).collect(), key=lambda r: r["round"])
+    assert [r["round"] for r in curve] == list(range(len(curve)))
+    best = [r["round"] for r in curve if r.is_best]
+    aucs = [r.holdout_auc for r in curve]
+    assert best == [summary.best_round] == [aucs.index(max(aucs))]
+    assert len(curve) == min(FEW.max_trees, best[0] + FEW.patience + 1)
+    assert summary.auc == max(aucs)
+
+
+def test_scores_of_the_stored_model(spark, small_dir):
+    holdout = ts.gbt_holdout_scores(spark, small_dir, FEW)
+    scores = by_id(holdout, "score")
+    tests = {r[cfg.KEY] for r in tr.holdout_split_query(spark, small_dir).where("is_test").collect()}
+    assert set(scores) == tests and all(0 <= s <= 1 for s, in scores.values())
+    curve = [r.holdout_auc for r in tr.early_stopping(spark, small_dir, FEW).collect()]
+    assert auc_value(holdout, "score", cfg.LABEL) == pytest.approx(max(curve), abs=1e-12)
+    everyone = by_id(ts.batch_tree_scoring(spark, small_dir, FEW), "score")
+    assert {i: everyone[i] for i in scores} == scores
+    both = by_id(ts.model_round_trip(spark, small_dir, FEW), "score_before", "score_after")
+    assert both == {i: (s, s) for i, (s,) in scores.items()}
+    gains = ts.tree_feature_importance(spark, small_dir, FEW).collect()
+    assert len(gains) == 101 and sum(r.importance for r in gains) == pytest.approx(1)
+
+
+def test_scoring_fails_without_a_manifest_column(spark, small_dir):
+    path = tr.trained_model(spark, small_dir, settings=FEW)
+    with pytest.raises(ValueError, match="AMT_CREDIT"):
+        ts.score_table(spark, path, fp.build_feature_table(spark, small_dir).drop("AMT_CREDIT"))
+
+
+def test_exported_nodes_score_like_the_model(spark, small_dir):
+    nodes = ts.export_tree_model(spark, small_dir, settings=FEW).collect()
+    trees = {}
+    for n in nodes:
+        trees.setdefault(n.tree, {})[n.node] = n
+    assert sorted(trees) == list(range(len(trees)))
+    for t in trees.values():
+        assert t[0].n_train == tr.holdout_split_query(spark, small_dir).where("not is_test").count()
+        assert all(n.n_train == t[n.left].n_train + t[n.right].n_train for n in t.values() if n.value is None)
+
+    def value(tree, row):
+        n = tree[0]
+        while n.value is None:
+            x = row[n.feature]
+            left = n.missing_left if x is None else x in n.levels if n.levels is not None else x <= n.threshold
+            n = tree[n.left if left else n.right]
+        return n.value
+
+    expected = by_id(ts.batch_tree_scoring(spark, small_dir, FEW), "score")
+    for row in fp.build_feature_table(spark, small_dir).collect():
+        total = sum(value(t, row) for t in trees.values())
+        assert 1 / (1 + math.exp(-total)) == pytest.approx(expected[row[cfg.KEY]][0], abs=1e-9)
+
+
+def test_validation_rows_decide_and_calibrate(spark, small_dir):
+    summary = tr.train_with_validation_split(spark, small_dir, FEW).first()
+    n = fp.load(spark, small_dir, "applications").count()
+    assert summary.n_test == math.ceil(n / 5) and summary.n_valid == math.ceil((n - summary.n_test) / 5)
+    assert summary.n_train + summary.n_valid + summary.n_test == n
+    rows = sorted(ts.calibrate_tree_scores(spark, small_dir, FEW).collect(), key=lambda r: r.score)
+    assert len(rows) == summary.n_test
+    assert all(0 <= r.probability <= 1 for r in rows)
+    assert all(a.probability <= b.probability for a, b in zip(rows, rows[1:]))
+    found = spark.createDataFrame(rows)
+    assert auc_value(found, "score", cfg.LABEL) == pytest.approx(summary.test_auc)
+
+
+def test_calibration_bins(spark, small_dir):
+    scores = sorted(r.score for r in ts.gbt_holdout_scores(spark, small_dir, FEW).collect())
+    expected = {}
+    for s in scores:
+        bin_ = 1 + 10 * sum(x < s for x in scores) // len(scores)
+        expected.setdefault(bin_, []).append(s)
+    bins = {r.bin: r for r in ts.score_calibration_bins(spark, small_dir, FEW).collect()}
+    assert {b: (r.n_rows, r.min_score, r.max_score) for b, r in bins.items()} == {
+        b: (len(x), min(x), max(x)) for b, x in expected.items()
+    }
+    assert all(r.default_rate == r.n_defaults / r.n_rows for r in bins.values())
+
+
+def test_models_are_compared_on_the_same_rows(spark, small_dir):
+    rows = {r.model: r for r in ts.compare_models_holdout(spark, small_dir, FEW).collect()}
+    assert set(rows) == {"tree", "logistic"} and rows["tree"].n_test == rows["logistic"].n_test
+
+
+def test_requests_score_like_the_applications_they_repeat(spark, small_dir, tmp_folder):
+    """The bodies are made up for the test: each holds a whole row of applications."""
+    for name in fp.TRAINING_TABLES:
+        spark.read.parquet(f"{small_dir}/{name}.parquet").write.parquet(f"{tmp_folder}/{name}.parquet")
+    apps = read_table(spark, small_dir, "applications").drop(cfg.LABEL)
+    complete = apps.where(" AND ".join(f"{c} IS NOT NULL" for c in (*cfg.REQUEST_DOUBLES, cfg.REQUEST_WHOLE)))
+    sent = complete.select(
+        F.col(cfg.KEY).cast("string").alias("request_id"), F.lit("2026-06-01").cast("timestamp").alias("received_at"),
+        F.lit(None).cast("timestamp").alias("submitted_at"), F.lit("web").alias("channel"), F.to_json(F.struct("*")).alias("body"),
+    )
+    body = '{"AMT_INCOME_TOTAL": "1e5", "AMT_CREDIT": 2, "AMT_ANNUITY": 1, "DAYS_EMPLOYED": 365243, "NAME_CONTRACT_TYPE": "none such", %s}'
+    odd = [("odd-1", body % '"SK_ID_CURR": "7", "CNT_CHILDREN": 1.5'), ("odd-2", body % '"CODE_GENDER": 3, "SK_ID_CURR": null'), ("bad", "{")]
+    sent.unionByName(spark.createDataFrame(odd, "request_id string, body string"), allowMissingColumns=True).write.parquet(f"{tmp_folder}/score_requests.parquet")
+    found = rq.score_requests_with_trees(spark, tmp_folder, settings=FEW).collect()
+    scores = {r.request_id: r.default_probability for r in found}
+    expected = by_id(ts.batch_tree_scoring(spark, small_dir, FEW), "score")
+    assert len(found) == complete.count() + 3 and complete.count() > 50
+    for r in found:
+        assert r.accepted == (r.request_id != "bad") == (r.default_probability is not None)
+        if r.request_id.isdigit():
+            assert r.default_probability == pytest.approx(expected[int(r.request_id)][0], abs=1e-9)
+    assert scores["odd-1"] == scores["odd-2"]
