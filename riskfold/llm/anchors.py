@@ -15,6 +15,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _LOW = np.uint64(0xFFFFFFFF)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -54,15 +55,21 @@ def document_key() -> Column:
     return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(F.coalesce("text", F.lit(""))))
 
 
+def whole_row(columns: list[str]) -> Column:
+    """A struct of these columns, whatever their names."""
+    return F.struct(*(F.col("`" + c.replace("`", "``") + "`").alias(c) for c in columns))
+
+
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """``key, row, text``: NULL texts as empty, and in ``row`` all other columns."""
-    row = F.struct(*(c for c in docs.columns if c != "text"))
+    row = whole_row([c for c in docs.columns if c != "text"])
     return docs.select(document_key().alias("key"), row.alias("row"), F.coalesce("text", F.lit("")).alias("text"))
 
 
-def row_type(docs: DataFrame) -> str:
-    """The type of ``row`` in ``keyed_texts(docs)``."""
-    return docs.select(F.struct(*(c for c in docs.columns if c != "text"))).schema[0].dataType.simpleString()
+def with_row(texts: DataFrame, before: str, after: str) -> T.StructType:
+    """A schema that has the ``row`` of ``texts`` between other columns."""
+    parts = [T.StructType.fromDDL(ddl).fields if ddl else [] for ddl in (before, after)]
+    return T.StructType([*parts[0], texts.schema["row"], *parts[1]])
 
 
 def compressed(texts: DataFrame) -> DataFrame:
@@ -74,7 +81,7 @@ def compressed(texts: DataFrame) -> DataFrame:
             packed = pa.array([codec.compress(t.as_py().encode()) for t in b["text"]], pa.binary())
             yield pa.RecordBatch.from_arrays([b["key"], b["row"], packed], names=["key", "row", "packed"])
 
-    return texts.mapInArrow(compress, f"key long, row {texts.schema['row'].dataType.simpleString()}, packed binary")
+    return texts.mapInArrow(compress, with_row(texts, "key long", "packed binary"))
 
 
 def covered(spans: np.ndarray) -> np.ndarray:

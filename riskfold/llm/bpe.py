@@ -90,6 +90,12 @@ def concatenate_all(parts: list[np.ndarray], codec: Bpe) -> np.ndarray:
     return parts[0]
 
 
+def encode_whole(text: str, codec: Bpe, leaf_chars: int = LEAF_CHARS) -> np.ndarray:
+    """The ids of a text of any length, by leaves. Beyond some length the split
+    pattern fails on a long run of white space."""
+    return concatenate_all([codec.encode(text[i : i + leaf_chars]) for i in range(0, max(1, len(text)), leaf_chars)], codec)
+
+
 def encode_documents(
     docs: DataFrame, tokenizer_dir: str | None = None, leaf_chars: int = LEAF_CHARS
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from riskfold.llm.anchors import keyed_texts, row_type
+from riskfold.llm.anchors import keyed_texts, with_row
 from riskfold.llm.workspace import Workspace
 
 MIN_CHARS = 10
@@ -176,5 +176,5 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     return (
         texts.join(bitmaps, texts.key == bitmaps.doc_id)
         .select("row", "n_lines", "n_dropped", "bitmap", "text")
-        .mapInArrow(_apply, f"row {row_type(docs)}, n_lines int, n_dropped int, text string")
+        .mapInArrow(_apply, with_row(texts, "", "n_lines int, n_dropped int, text string"))
     )

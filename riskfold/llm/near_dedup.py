@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from riskfold.llm.anchors import compressed, document_key, keyed_texts
+from riskfold.llm.anchors import compressed, document_key, keyed_texts, whole_row
 from riskfold.llm.components import connected_components
 from riskfold.llm.workspace import Workspace
 
@@ -100,8 +100,8 @@ def _trie_prefixes(trees: int, depth: int):
                 tries = lowest.reshape(trees, depth)
                 prefixes.append([xxh3_64_intdigest(t.tobytes(), seed=i) - (1 << 63) for i, t in enumerate(tries)])
             yield pa.RecordBatch.from_arrays(
-                [b["key"], pa.array(digests, pa.binary()), pa.array(prefixes, pa.list_(pa.int64()))],
-                names=["key", "digest", "prefixes"],
+                [b["key"], b["doc_id"], pa.array(digests, pa.binary()), pa.array(prefixes, pa.list_(pa.int64()))],
+                names=["key", "doc_id", "digest", "prefixes"],
             )
 
     return sign
@@ -194,24 +194,15 @@ def _bridges(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndar
     return np.array(edges, np.int64).reshape(-1, 2)
 
 
-def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """For every row of ``docs`` its group of near duplicates: ``doc_id,
-    class_id, n_links``.
-
-    Two documents are linked if the Jaccard similarity of their sets of
-    five-word shingles reaches ``similarity``; a class holds everything that
-    links connect, and its id is the smallest document id in it. Equal sets
-    are compared once and counted as often as they occur.
-
-    Texts without words, NULL included, are alike. Rows without an id are
-    known by a hash of their text. An empty table gives an empty result."""
+def _classes(docs: DataFrame, similarity: float) -> DataFrame:
+    """``near_duplicates`` with each row's ``key``."""
     work = Workspace(docs.sparkSession, "near-dedup")
     texts = keyed_texts(docs)
     depth = prefix_depth(similarity)
     signed = work.store(
         "signed",
-        texts.select("key", "text").mapInArrow(
-            _trie_prefixes(TREES, depth), "key long, digest binary, prefixes array<long>"
+        texts.select("key", F.col("row.doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+            _trie_prefixes(TREES, depth), "key long, doc_id long, digest binary, prefixes array<long>"
         ),
     )
     same = work.store(
@@ -256,7 +247,22 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
         F.coalesce("component", "one").alias("class_id"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
     )
-    return signed.join(found, "digest").select(F.col("key").alias("doc_id"), "class_id", "n_links")
+    return signed.join(found, "digest").select("key", "doc_id", "class_id", "n_links")
+
+
+def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """For every row of ``docs`` its group of near duplicates: ``doc_id,
+    class_id, n_links``.
+
+    Two documents are linked if the Jaccard similarity of their sets of
+    five-word shingles reaches ``similarity``; a class holds everything that
+    links connect, and its id is the smallest document id in it. Equal sets
+    are compared once and counted as often as they occur.
+
+    Texts without words, NULL included, are alike. Rows without an id are
+    known by a hash of their text, which may also name their class. An empty table
+    gives an empty result."""
+    return _classes(docs, similarity).select("doc_id", "class_id", "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -264,14 +270,16 @@ def drop_near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     id, all columns unchanged. Rows that repeat its id and text stay with it;
     of equal texts without an id, one row stays."""
     work = Workspace(docs.sparkSession, "near-dedup-drop")
-    classes = near_duplicates(docs, similarity)
-    other = work.store("other", classes.where("class_id != doc_id").select(F.col("doc_id").alias("other")))
-    kept = docs.join(other, document_key() == F.col("other"), "left_anti")
+    name = "other"
+    while name in {c.lower() for c in docs.columns}:
+        name += "_"
+    other = work.store("other", _classes(docs, similarity).where("class_id != key").select(F.col("key").alias(name)))
+    kept = docs.join(other, document_key() == F.col(name), "left_anti")
     # Their key is a hash of the text, so copies can't be told apart by it.
     unnamed = (
         kept.where("doc_id IS NULL")
         .groupBy(F.sha2(F.coalesce("text", F.lit("")), 256))
-        .agg(F.first(F.struct(*docs.columns)).alias("one"))
+        .agg(F.first(whole_row(docs.columns)).alias("one"))
         .select("one.*")
     )
     return kept.where("doc_id IS NOT NULL").union(unnamed)

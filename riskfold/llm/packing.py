@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskfold.llm.bpe import encode_whole
 from riskfold.llm.vocabulary import bpe, read_ranks
 from riskfold.llm.workspace import Workspace
 
@@ -40,7 +41,7 @@ def cut_pieces(docs: DataFrame, capacity: int, tokenizer_dir: str | None = None)
         for b in batches:
             rows, pieces, starts, ids = [], [], [], []
             for row, text in enumerate(b["text"]):
-                doc = np.append(codec.encode(text.as_py()), np.uint32(END_OF_DOCUMENT)).astype("<u4")
+                doc = np.append(encode_whole(text.as_py(), codec), np.uint32(END_OF_DOCUMENT)).astype("<u4")
                 first = (len(doc) - 1) % capacity + 1
                 bounds = [0, *range(first, len(doc) + 1, capacity)]
                 for n, (a, z) in enumerate(zip(bounds, bounds[1:])):

@@ -14,13 +14,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Bounds of the sample that the field is fitted on: labelled documents, taken
-# in order of a hash of their id, among those of so many lines at most.
+# in order of a hash of their id, and the lines that they have together.
 FIT_DOCUMENTS = 6000
-FIT_LINES = 200
+FIT_LINES = 200_000
 FIT_STEPS = 250
 PENALTY = 1e-4
+# Lines whose features are held at once when a document is scored.
+FEATURE_LINES = 1 << 15
 # Lines, padding included, that go through the chain at once.
 CHAIN_LINES = 1 << 20
 
@@ -87,8 +90,23 @@ class LineField:
     bias: float
     moves: np.ndarray
 
-    def evidence(self, features: np.ndarray) -> np.ndarray:
-        return np.clip((features - self.center) / self.scale @ self.weights + self.bias, -30, 30)
+    def evidence(self, lines: list[bytes]) -> np.ndarray:
+        """The evidence for every line of a document. The parts that a line's own
+        features add to it and to its neighbours are worked out slice by slice."""
+        weights = self.weights / self.scale
+        own, before, after = parts = np.zeros((3, len(lines)))
+        for at in range(0, len(lines), FEATURE_LINES):
+            features = np.array([line_features(x) for x in lines[at : at + FEATURE_LINES]])
+            parts[:, at : at + FEATURE_LINES] = weights.reshape(3, FEATURES) @ features.T
+        own[1:] += before[:-1]
+        own[:-1] += after[1:]
+        return np.clip(own + self.bias - self.center @ weights, -30, 30)
+
+
+def neutral_field() -> LineField:
+    """Every document scores 0.5."""
+    width = 3 * FEATURES
+    return LineField(np.zeros(width), np.ones(width), np.zeros(width), 0.0, np.zeros((2, 2)))
 
 
 def marginals(evidence: np.ndarray, sizes: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -149,8 +167,10 @@ def fit_field(documents: list[tuple[np.ndarray, int]]) -> LineField:
 
 def train(docs: DataFrame, labels: DataFrame) -> LineField:
     """Fit on labelled documents: ``labels`` has ``doc_id`` and ``quality``,
-    1 for good. Rows without an id, label or matching document are skipped;
-    both labels must occur."""
+    1 for good. Rows without an id, label or matching document are skipped.
+    Documents that would take the sample beyond FIT_LINES are passed over.
+    Without any labelled document the field is neutral; otherwise both labels must
+    occur."""
     sample = (
         labels.where("doc_id is not null and quality in (0, 1)")
         .select(F.col("doc_id").alias("label_id"), F.col("quality").cast("int").alias("quality"))
@@ -158,7 +178,17 @@ def train(docs: DataFrame, labels: DataFrame) -> LineField:
         .limit(FIT_DOCUMENTS)
     )
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    texts = texts.where(F.length("text") - F.length(F.replace("text", F.lit("\n"))) < FIT_LINES)
+    n_lines = F.length("text") - F.length(F.replace("text", F.lit("\n"))) + 1
+    # The sample is bounded by FIT_DOCUMENTS rows of two numbers.
+    labelled = texts.join(F.broadcast(sample), F.col("doc_id") == F.col("label_id"))
+    sizes = labelled.groupBy(F.xxhash64("doc_id").alias("place"), "doc_id").agg(F.sum(n_lines).alias("lines")).collect()
+    fitting, room = [], FIT_LINES
+    for r in sorted(sizes):
+        if r.lines <= room:
+            fitting.append((r.doc_id,))
+            room -= r.lines
+    if not sizes:
+        return neutral_field()
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -167,9 +197,9 @@ def train(docs: DataFrame, labels: DataFrame) -> LineField:
                 [b["doc_id"], b["quality"], pa.array(rows, pa.binary())], names=["doc_id", "quality", "lines"]
             )
 
-    # The sample is bounded by FIT_DOCUMENTS rows of two numbers.
-    chosen = texts.join(F.broadcast(sample), F.col("doc_id") == F.col("label_id")).select("doc_id", "quality", "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
+    chosen = docs.sparkSession.createDataFrame(fitting, f"fitting {kind}")
+    chosen = labelled.join(F.broadcast(chosen), F.col("doc_id") == F.col("fitting"), "left_semi").select("doc_id", "quality", "text")
     rows = chosen.mapInArrow(features, f"doc_id {kind}, quality int, lines binary").collect()
     rows.sort(key=lambda r: (r.doc_id, r.quality, bytes(r.lines)))
     if len({r.quality for r in rows}) < 2:
@@ -188,27 +218,30 @@ def _scores(texts: Iterator[str], field: LineField) -> Iterator[float]:
         return (float(np.average(g, weights=w)) for g, w in zip(np.split(good, np.cumsum(sizes)[:-1]), weights))
 
     for text in texts:
-        features, weight = document_features(text)
+        lines = text.encode().split(b"\n")
+        weight = np.fromiter(map(len, lines), float, len(lines)) + 1
         if evidence and (len(evidence) + 1) * max(longest, len(weight)) > CHAIN_LINES:
             yield from finish()
             evidence, weights, longest = [], [], 0
-        evidence.append(field.evidence(features))
+        evidence.append(field.evidence(lines))
         weights.append(weight)
         longest = max(longest, len(weight))
     if evidence:
         yield from finish()
 
 
-def score_documents(docs: DataFrame, field: LineField) -> DataFrame:
-    """All columns of ``docs`` and ``quality_score``, from 0 to 1, from the
+def score_documents(docs: DataFrame, field: LineField, name: str = "quality_score") -> DataFrame:
+    """All columns of ``docs`` and the score ``name``, from 0 to 1, from the
     whole ``text``. A NULL text scores as an empty one. A column of that name
     is replaced."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            scores = list(_scores((t.as_py() or "" for t in b["text"]), field))
-            yield pa.RecordBatch.from_arrays([*b.columns, pa.array(scores, pa.float64())], names=[*b.schema.names, "quality_score"])
-
-    docs = docs.drop("quality_score")
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(score, f"{schema}, quality_score double")
+            scores = list(_scores((t.as_py() or "" for t in b.column(text)), field))
+            yield pa.RecordBatch.from_arrays([*b.columns, pa.array(scores, pa.float64())], names=[*b.schema.names, "score"])
+
+    docs = docs.drop(name)
+    names, text = docs.columns, docs.columns.index("text")
+    # Names may hold dots, which Spark would take for fields.
+    numbered = docs.toDF(*(f"c{i}" for i in range(len(names))))
+    return numbered.mapInArrow(score, T.StructType([*numbered.schema, T.StructField("score", T.DoubleType())])).toDF(*names, name)

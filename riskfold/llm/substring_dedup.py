@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from riskfold.llm.anchors import compressed, covered, hash_words, keyed_texts, row_type, runs
+from riskfold.llm.anchors import compressed, covered, hash_words, keyed_texts, runs, with_row
 from riskfold.llm.workspace import Workspace
 
-_SPAN_BITS = 8  # of ``place``: how many starts follow the first of a block
+_SPAN_BITS = 16  # of ``place``: how many starts follow the first of a block
 
 
 def _words(text: bytes) -> tuple[bytes, np.ndarray]:
@@ -157,5 +157,5 @@ def remove_repeated_passages(docs: DataFrame, length: int = 20) -> DataFrame:
     return (
         packed.join(factors, "key", "left")
         .select("row", "packed", "factors")
-        .mapInArrow(_remove, f"row {row_type(docs)}, n_words long, n_removed long, text string")
+        .mapInArrow(_remove, with_row(texts, "", "n_words long, n_removed long, text string"))
     )

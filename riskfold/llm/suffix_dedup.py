@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from riskfold.llm.anchors import compressed, covered, hash_words, keyed_texts, row_type, runs
+from riskfold.llm.anchors import compressed, covered, hash_words, keyed_texts, runs, with_row
 from riskfold.llm.workspace import Workspace
 
 # Starts that are ranked together once a run of them is known to be undecided.
@@ -185,5 +185,5 @@ def remove_repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:
     return (
         packed.join(spans, "key", "left")
         .select("row", "packed", "spans")
-        .mapInArrow(_remove, f"row {row_type(docs)}, n_bytes long, n_removed long, n_spans long, kept binary")
+        .mapInArrow(_remove, with_row(texts, "", "n_bytes long, n_removed long, n_spans long, kept binary"))
     )
