@@ -1,7 +1,11 @@
 """From raw documents to packed training sequences.
 
 Each stage reads what the one before it has written, so a failed run can go on
-from the last finished table."""
+from the last finished table.
+
+Every stage takes a table with ``doc_id`` and ``text``. NULL texts count as empty,
+rows may repeat or lack an id, further columns are passed on whatever their
+names, and an empty table gives an empty one."""
 
 from __future__ import annotations
 
@@ -19,15 +23,18 @@ def _with_new_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
     """The columns of ``docs`` from ``row`` and the new ``text``."""
     new = {"text": F.col("text"), "n_chars": F.length("text")}
     return changed.select(
-        *(new.get(f.name, F.col(f"row.{f.name}")).cast(f.dataType).alias(f.name) for f in docs.schema)
+        *(new.get(f.name, F.col("row").getField(f.name)).cast(f.dataType).alias(f.name) for f in docs.schema)
     )
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose lines look like prose, by a model fitted on the labels."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out())
-    scored = quality.score_documents(docs, quality.train(docs, labels))
-    return scored.where(F.col("quality_score") >= KEEP_SCORE).select(*docs.columns)
+    score = "quality"
+    while score in {c.lower() for c in docs.columns}:
+        score += "_"
+    scored = quality.score_documents(docs, quality.train(docs, labels), score)
+    return scored.where(F.col(score) >= KEEP_SCORE).drop(score)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
