@@ -135,12 +135,14 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(base_dir, name)), schema_of(name))
 
 
-def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a CSV export with a header. All fields are read as text so that a
+def read_csv_table(spark: SparkSession, path: str, name: str, line_breaks: bool = True) -> DataFrame:
+    """Read a CSV export with a header. Quoted fields may hold commas, doubled
+    quotes and line breaks. With line breaks a file can't be read by several tasks;
+    for very large files without any, turn ``line_breaks`` off. All fields are read as text so that a
     stray token cannot change a column's inferred type; the usual missing
     tokens become NULL and every column is then cast by name. A whole-number
     column may be written as ``-100.0``; a real fraction is an error."""
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = spark.read.csv(path, header=True, inferSchema=False, quote='"', escape='"', multiLine=line_breaks)
     tokens = [F.lit(t) for t in CSV_NULL_TOKENS]
     cleaned = raw.select(
         *[

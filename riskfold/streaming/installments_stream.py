@@ -3,9 +3,8 @@
 Payment rows are read as a file stream with a declared schema, cleaned as in
 batch and aggregated by a streaming ``groupBy`` whose state lives in the
 checkpoint. In update mode each micro-batch yields the changed applicants'
-new rollups; they are appended to the output table's change log under their
-batch id (a replayed batch overwrites its own folder), and the table's
-current contents are the latest row per applicant."""
+new rollups, which replace their rows in the output table. A batch that is replayed
+after a stop is known by its number and left out."""
 
 from __future__ import annotations
 
@@ -16,6 +15,7 @@ from riskfold.operators.installments import clean_installments
 from riskfold.operators.rollup import _aggregate
 from riskfold.plans import loan_config as cfg
 from riskfold.session import scratch_path
+from riskfold.sources import stored
 from riskfold.sources.tables import conform, schema_of
 
 INSTALLMENT_FILES = "installments*.parquet"
@@ -38,11 +38,11 @@ def streaming_rollup(rows: DataFrame) -> DataFrame:
 
 def start_installment_rollup(spark: SparkSession, source_dir: str, out_dir: str, pattern: str = INSTALLMENT_FILES, max_files: int | None = None):
     rolled = streaming_rollup(installment_stream(spark, source_dir, pattern, max_files))
+    latest = stored.replace_rows(cfg.KEY, "batch")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            f"{out_dir}/changes/batch={batch_id}"
-        )
+        changed = batch.withColumn("batch", F.lit(batch_id).cast("long"))
+        stored.merge(batch.sparkSession, f"{out_dir}/table", cfg.KEY, {"rollup": (changed, latest)}, f"batch-{batch_id}")
 
     return (
         rolled.writeStream.outputMode("update")
@@ -52,11 +52,8 @@ def start_installment_rollup(spark: SparkSession, source_dir: str, out_dir: str,
 
 
 def current_rollup(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Latest row per applicant from the change log."""
-    changes = spark.read.parquet(f"{out_dir}/changes")
-    names = cfg.INSTALLMENT_SPEC.output_names()
-    latest = changes.groupBy(cfg.KEY).agg(F.max_by(F.struct(*names), F.col("_batch")).alias("r"))
-    return latest.select(cfg.KEY, *[F.col(f"r.{n}").alias(n) for n in names])
+    """The output table: one row per applicant seen so far."""
+    return stored.read_sheet(spark, f"{out_dir}/table", "rollup").drop("batch")
 
 
 def installment_rollup_stream(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -87,22 +87,13 @@ def delivery_fingerprint(rows: DataFrame) -> str:
 def merge_installment_delivery(spark: SparkSession, table: str, rows: DataFrame, delivery_id: str | None = None) -> bool:
     """Merge a delivery of payment rows into the stored table; returns False
     (and changes nothing) when the delivery was applied before."""
-    delivery_id = delivery_id or delivery_fingerprint(rows)
-    applied = stored.read_part(spark, table, "deliveries", "delivery_id string")
-    if applied is not None and applied.where(F.col("delivery_id") == delivery_id).limit(1).count() > 0:
-        return False
-    part = _partial_state(rows)
-    current = stored.read_part(spark, table, "state")
-    merged = part if current is None else _combine(current.unionByName(part))
-    log = spark.createDataFrame([(delivery_id,)], "delivery_id string")
-    if applied is not None:
-        log = applied.unionByName(log)
-    stored.write_version(spark, table, {"deliveries": log, "state": merged})
-    return True
+    return stored.merge(
+        spark, table, cfg.KEY, {"state": (_partial_state(rows), _combine)}, delivery_id or delivery_fingerprint(rows)
+    )
 
 
 def read_installment_features(spark: SparkSession, table: str) -> DataFrame:
-    return installment_features_view(stored.read_part(spark, table, "state"))
+    return installment_features_view(stored.read_sheet(spark, table, "state"))
 
 
 def installment_features_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -121,38 +112,28 @@ def installment_features_upsert(spark: SparkSession, base_dir: str) -> DataFrame
 # --- request scores -------------------------------------------------------------
 
 
+def _latest_delivery(rows: DataFrame) -> DataFrame:
+    delivery = F.struct("received_at", "body", "accepted", "default_probability")
+    winner = F.max_by(delivery, F.struct("received_at", "body")).alias("w")
+    return rows.groupBy("request_id").agg(winner).select("request_id", "w.*")
+
+
 def merge_request_scores(spark: SparkSession, table: str, scored: DataFrame) -> None:
     """Merge scored deliveries (request_id, received_at, body, accepted,
     default_probability) into the stored table."""
-    new = scored.select(
-        "request_id", "received_at", "body", "accepted", "default_probability", F.md5("body").alias("body_md5")
+    seen = scored.select("request_id", "received_at", F.md5("body").alias("body_md5"))
+    latest = scored.select("request_id", "received_at", "body", "accepted", "default_probability")
+    stored.merge(
+        spark, table, "request_id", {"seen": (seen, lambda rows: rows.distinct()), "latest": (_latest_delivery(latest), _latest_delivery)}
     )
-    seen_new = new.select("request_id", "received_at", "body_md5")
-    seen_old = stored.read_part(spark, table, "seen")
-    seen = seen_new if seen_old is None else seen_old.unionByName(seen_new)
-    seen = seen.dropDuplicates(["request_id", "received_at", "body_md5"])
-    cand = new.select("request_id", "received_at", "body", "accepted", "default_probability")
-    old = stored.read_part(spark, table, "winners")
-    if old is not None:
-        cand = cand.unionByName(old)
-    winners = cand.groupBy("request_id").agg(
-        F.max_by(
-            F.struct("received_at", "body", "accepted", "default_probability"), F.struct("received_at", "body")
-        ).alias("w")
-    ).select("request_id", "w.*")
-    counts = seen.groupBy("request_id").agg(F.count(F.lit(1)).alias("deliveries"))
-    current = winners.join(counts, "request_id").select(
-        "request_id",
-        F.col("received_at").alias("last_received_at"),
-        "deliveries",
-        "accepted",
-        "default_probability",
-    )
-    stored.write_version(spark, table, {"seen": seen, "winners": winners, "current": current})
 
 
 def read_request_scores(spark: SparkSession, table: str) -> DataFrame:
-    return stored.read_part(spark, table, "current")
+    """One row per request id, with the number of its distinct deliveries."""
+    counts = stored.read_sheet(spark, table, "seen").groupBy("request_id").agg(F.count(F.lit(1)).alias("deliveries"))
+    return stored.read_sheet(spark, table, "latest").join(counts, "request_id").select(
+        "request_id", F.col("received_at").alias("last_received_at"), "deliveries", "accepted", "default_probability"
+    )
 
 
 def request_scores_upsert(spark: SparkSession, base_dir: str, model_id: str = cfg.DEFAULT_MODEL_ID) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import math
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -29,16 +30,48 @@ def test_an_interrupted_merge_loses_nothing(spark, small_dir, tmp_folder):
     first, second = rows.where("DAYS_INSTALMENT < -1000"), rows.where("not DAYS_INSTALMENT < -1000")
     table = f"{tmp_folder}/features"
     upserts.merge_installment_delivery(spark, table, first, "first")
-    # A merge that ended between its two parts.
-    spark.createDataFrame([("first",), ("second",)], "delivery_id string").write.parquet(f"{table}/v1/deliveries")
+    # A merge that was stopped before its commit: its files are there, but nothing names them.
+    spark.range(5).write.parquet(f"{table}/data/1-stopped/state/_part=3")
     assert upserts.merge_installment_delivery(spark, table, second, "second")
     assert not upserts.merge_installment_delivery(spark, table, second, "second")
-    assert stored.current_version(spark, table) == 2
+    assert stored.last_commit(spark, table)["applied"] == ["first", "second"]
     count = F.sum("INSTAL_SK_ID_PREV_COUNT")
     merged = upserts.read_installment_features(spark, table).agg(count).first()[0]
     assert merged == features.installment_rollup(spark, small_dir).agg(count).first()[0]
 
 
+def test_a_small_delivery_leaves_other_parts_alone(spark, tmp_folder):
+    table, newest = f"{tmp_folder}/t", stored.replace_rows("k", "v")
+
+    def merge(rows, **more):
+        return stored.merge(spark, table, "k", {"s": (spark.createDataFrame(rows, "k long, v int"), newest)}, **more)
+
+    def files():
+        return {str(f): f.stat().st_mtime_ns for f in Path(table).rglob("*.parquet")}
+
+    assert stored.read_sheet(spark, table, "s") is None
+    assert merge([(i, 1) for i in range(500)])
+    before, parts = files(), stored.last_commit(spark, table)["sheets"]["s"]["parts"]
+    assert merge([(7, 2), (7, 0), (9999, 5)], delivery="x") and not merge([(7, 3)], delivery="x")
+    now = stored.last_commit(spark, table)["sheets"]["s"]["parts"]
+    assert 1 <= sum(parts.get(p) != f for p, f in now.items()) <= 2 and before.items() <= files().items()
+    rows = {tuple(r) for r in stored.read_sheet(spark, table, "s").collect()}
+    assert rows == {(i, 1) for i in range(500)} - {(7, 1)} | {(7, 2), (9999, 5)}
+
+
+def test_two_merges_at_once_cannot_both_finish(spark, tmp_folder):
+    table = f"{tmp_folder}/t"
+    rows = spark.createDataFrame([(1, 1)], "k long, v int")
+
+    def meanwhile(all_rows):
+        stored.merge(spark, table, "k", {"s": (rows, lambda r: r)})
+        return all_rows
+
+    with pytest.raises(RuntimeError, match="merge again"):
+        stored.merge(spark, table, "k", {"s": (rows, meanwhile)})
+    assert stored.read_sheet(spark, table, "s").count() == 1
+
+
 def test_a_repeated_scoring_run_replaces_itself(spark, small_dir, tmp_folder):
     n = read_table(spark, small_dir, "score_requests").count()
     for run in ("a", "a", "b"):

@@ -2,7 +2,7 @@ import json
 import os
 
 from riskfold.sources.manifest import read_manifest, read_name_list, write_manifest
-from riskfold.sources.tables import read_csv_table
+from riskfold.sources.tables import read_csv_table, schema_of
 
 
 def test_csv_reader_nulls_tokens_and_casts_by_name(spark, tmp_folder):
@@ -32,3 +32,15 @@ def test_manifest_round_trip(spark, tmp_folder):
     with open(bare, "w") as f:
         json.dump(names, f)
     assert read_name_list(spark, bare) == names
+
+
+def test_csv_fields_with_quotes_and_line_breaks(spark, tmp_folder):
+    """The export is made up for the test, in the way that spreadsheets write it."""
+    names = [f.name for f in schema_of("bureau")]
+    values = {"SK_ID_CURR": "7", "CREDIT_TYPE": '"a ""b"", c"', "CREDIT_ACTIVE": '"two\nlines"', "AMT_CREDIT_SUM": "1.5", "DAYS_CREDIT_UPDATE": "-3"}
+    with open(f"{tmp_folder}/bureau.csv", "w") as f:
+        f.write(",".join(names) + "\n" + ",".join(values.get(n, "") for n in names) + "\n")
+    r = read_csv_table(spark, f"{tmp_folder}/bureau.csv", "bureau").collect()
+    assert [(x.SK_ID_CURR, x.CREDIT_TYPE, x.CREDIT_ACTIVE, x.AMT_CREDIT_SUM, x.DAYS_CREDIT_UPDATE) for x in r] == [
+        (7, 'a "b", c', "two\nlines", 1.5, -3)
+    ]
