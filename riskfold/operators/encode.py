@@ -36,29 +36,28 @@ def category_levels(df: DataFrame, columns: list[str]) -> DataFrame:
         .groupBy("column_name", "level")
         .agg(F.count(F.lit(1)).alias("n_rows"))
     )
+    return with_ranks(counted, ["column_name"], ["level"], "code").select("column_name", "level", "code", "n_rows")
+
+
+def with_ranks(df: DataFrame, groups: list[str], order: list[str], name: str) -> DataFrame:
+    """``df`` with each row's rank, from 0, within its group as ``name``. Both lists
+    together name a row. A group may be spread over many tasks."""
     # Ids grow with the sort order: partition index in the high bits, row
     # position below. The checkpoint fixes them, so the per-partition counts
     # and the rows they are joined back to see the same ids.
     checkpoint_root(df.sparkSession)
-    ordered = counted.orderBy("column_name", "level").withColumn("_id", F.monotonically_increasing_id()).checkpoint()
+    ordered = df.orderBy(*groups, *order).withColumn("_id", F.monotonically_increasing_id()).checkpoint()
     part = F.shiftright(F.col("_id"), 33).alias("_part")
-    w = Window.partitionBy("column_name").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    w = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
-        ordered.groupBy("column_name", part)
+        ordered.groupBy(*groups, part)
         .agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
-        .select("column_name", "_part", "_first", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before"))
-    )
-    # One row per (sorted partition, column): bounded by the shuffle
-    # partition count times the number of text columns, never by the data.
-    joined = ordered.withColumn("_part", F.shiftright(F.col("_id"), 33)).join(
-        F.broadcast(starts), ["column_name", "_part"]
-    )
-    return joined.select(
-        "column_name",
-        "level",
-        (F.col("_before") + F.col("_id") - F.col("_first")).cast("int").alias("code"),
-        "n_rows",
+        .select(*groups, "_part", "_first", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before"))
     )
+    # One row per (sorted partition, group): bounded by the shuffle partition
+    # count plus the number of groups, never by the data.
+    joined = ordered.withColumn("_part", F.shiftright(F.col("_id"), 33)).join(F.broadcast(starts), [*groups, "_part"])
+    return joined.select(*df.columns, (F.col("_before") + F.col("_id") - F.col("_first")).cast("int").alias(name))
 
 
 def level_counts(levels: DataFrame) -> dict[str, int]:

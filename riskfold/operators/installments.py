@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,3 +39,34 @@ def clean_installments(
     out = df.withColumns({"DAYS_PAST_DUE": dpd, "PAYMENT_FRACTION": finite_or_null(frac)})
     floats = [f.name for f in out.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
     return out.withColumns({c: finite_or_null(F.col(c)) for c in floats})
+
+
+INSTALMENT = ["SK_ID_PREV", "NUM_INSTALMENT_VERSION", "NUM_INSTALMENT_NUMBER", "DAYS_INSTALMENT", "AMT_INSTALMENT"]
+# Less than this is no debt.
+HALF_A_CENT = 0.005
+
+
+def settle_installments(rows: DataFrame) -> DataFrame:
+    """One row per instalment of cleaned payment rows: how many payments it had, what
+    was paid in all and by the due day, what is owed, and the day on which it was
+    settled. Rows that repeat a day and an amount are one payment."""
+    day, amount = F.col("DAYS_ENTRY_PAYMENT"), F.col("AMT_PAYMENT")
+    payments = rows.select(*INSTALMENT, day, amount).distinct()
+    daily = payments.groupBy(*INSTALMENT, "DAYS_ENTRY_PAYMENT").agg(F.count(amount).alias("n"), F.sum(amount).alias("amount"))
+    so_far = Window.partitionBy(*INSTALMENT).orderBy("DAYS_ENTRY_PAYMENT").rowsBetween(Window.unboundedPreceding, 0)
+    enough = F.sum(F.when(day.isNotNull(), F.col("amount"))).over(so_far) >= F.col("AMT_INSTALMENT") - HALF_A_CENT
+    settled = daily.withColumn("settled", F.when(day.isNotNull() & (F.col("n") > 0) & enough, day))
+
+    def total(c):
+        return F.coalesce(F.sum(c), F.lit(0.0))
+
+    sums = settled.groupBy(*INSTALMENT).agg(
+        F.sum("n").alias("n_payments"),
+        total("amount").alias("paid"),
+        total(F.when(day <= F.col("DAYS_INSTALMENT"), F.col("amount"))).alias("paid_by_due"),
+        F.min("settled").alias("settled_day"),
+    )
+    owed = F.col("AMT_INSTALMENT") - F.col("paid")
+    return sums.select(
+        *INSTALMENT, "n_payments", "paid", "paid_by_due", F.when(owed < HALF_A_CENT, 0.0).otherwise(owed).alias("owed"), "settled_day"
+    )

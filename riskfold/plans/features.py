@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfold.operators.density import column_density, kept_columns
-from riskfold.operators.installments import clean_installments
+from riskfold.operators.installments import clean_installments, settle_installments
 from riskfold.operators.ratios import add_ratios, sentinel_to_null
 from riskfold.operators.rollup import keyed_rollup, multi_rollup, rollup_columns
 from riskfold.plans import loan_config as cfg
@@ -160,6 +160,10 @@ def installment_clean(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean_installments(load(spark, base_dir, "installments"))
 
 
+def installment_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
+    return settle_installments(installment_clean(spark, base_dir))
+
+
 def bureau_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     return table_rollup(spark, base_dir, "bureau")
 

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from riskfold import __version__
 from riskfold.operators import boosting
 from riskfold.operators.boosting import MissingClass
-from riskfold.operators.encode import apply_codes, category_levels, level_counts
-from riskfold.operators.metrics import auc_value, roc_auc
-from riskfold.operators.split import holdout_split, three_way_split
+from riskfold.operators.density import kept_columns
+from riskfold.operators.encode import apply_codes, category_levels, level_counts, with_ranks
+from riskfold.operators.metrics import auc_value
+from riskfold.operators.split import holdout_split, split_key, three_way_split
 from riskfold.plans import features as fp
 from riskfold.plans import loan_config as cfg
 from riskfold.session import checkpoint_root, path_exists, scratch_path
@@ -65,6 +66,36 @@ def category_codes(spark: SparkSession, base_dir: str) -> DataFrame:
     return category_codes_of(fp.build_feature_table(spark, base_dir))
 
 
+def category_risk_codes_of(applications: DataFrame, folds: int = 5) -> DataFrame:
+    """Levels of text columns ranked by their default rate among training rows.
+
+    Each level has a code for every fold, which leaves the labels of that fold's rows
+    out, and the code -1 for rows that no model is trained on. So a row is never coded
+    by its own label, and a column with hundreds of levels takes one number."""
+    split = holdout_split(applications, cfg.KEY, cfg.SPLIT_SEED, cfg.TEST_FRACTION)
+    kept = set(kept_columns(applications, cfg.DENSITY_THRESHOLD))
+    texts = [c for c in string_columns(applications) if c in kept]
+    digits = F.substring(split_key(cfg.KEY, cfg.SPLIT_SEED), 1, 8)
+    fold = F.conv(digits, 16, 10).cast("long") % folds
+    pairs = F.inline(F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("level")) for c in texts)))
+    rows = split.select(fold.alias("own"), (~F.col("is_test")).cast("int").alias("n"), F.col(cfg.LABEL).alias("y"), pairs).where("level IS NOT NULL")
+    defaults = F.col("n") * F.col("y")
+    counts = rows.groupBy("column_name", "level").agg(
+        F.array(*(F.sum(F.when(F.col("own") != f, F.col("n")).otherwise(0)) for f in range(-1, folds))).alias("n_rows"),
+        F.array(*(F.sum(F.when(F.col("own") != f, defaults).otherwise(0)) for f in range(-1, folds))).alias("n_defaults"),
+    )
+    each = counts.select("column_name", "level", F.posexplode(F.arrays_zip("n_rows", "n_defaults")).alias("at", "c")).select(
+        "column_name", "level", (F.col("at") - 1).alias("fold"), "c.n_rows", "c.n_defaults",
+        F.try_divide(F.col("c.n_defaults"), F.col("c.n_rows")).alias("default_rate"),
+    )
+    ranked = with_ranks(each.where("n_rows > 0"), ["column_name", "fold"], ["default_rate", "level"], "code")
+    return ranked.union(each.where("n_rows = 0").withColumn("code", F.lit(None).cast("int")))
+
+
+def category_risk_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return category_risk_codes_of(read_table(spark, base_dir, "applications"))
+
+
 def write_feature_manifest(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
     """Write the feature table's ordered feature names as JSON and read them
     back ordered by position."""

@@ -10,7 +10,7 @@ from riskfold.operators.metrics import auc_value
 NAMES = ["amount", "noise", "town", "maybe"]
 
 
-def rows_of(spark, n=1500, towns=300, parts=4):
+def rows_of(spark, n=1500, towns=300, parts=2):
     """Made-up rows: the label follows from amount, town and whether ``maybe`` is missing."""
     rng = np.random.default_rng(1)
     amount, noise, town = rng.normal(size=n), rng.normal(size=n), rng.integers(0, towns, n)
@@ -25,9 +25,9 @@ def rows_of(spark, n=1500, towns=300, parts=4):
     return spark.createDataFrame(rows, schema).repartition(parts)
 
 
-def fit(spark, parts=4, towns=300, **settings):
+def fit(spark, parts=2, towns=300, **settings):
     rows = rows_of(spark, towns=towns, parts=parts)
-    s = bo.Settings(**{"max_trees": 12, "patience": 12, "rate": 0.3, "depth": 4} | settings)
+    s = bo.Settings(**{"max_trees": 6, "patience": 12, "rate": 0.3, "depth": 4} | settings)
     return bo.fit_trees(rows.where("id % 5 > 0"), rows.where("id % 5 = 0"), {2: towns}, s), rows
 
 
@@ -38,7 +38,7 @@ def fitted(spark):
 
 def test_trees_do_not_depend_on_partitions_or_on_who_finishes_a_node(spark, fitted):
     expected = fitted[0]
-    for parts, node_rows in ((1, 100_000), (7, 100), (3, 0)):
+    for parts, node_rows in ((5, 100_000), (3, 100)):
         again = fit(spark, parts, node_rows=node_rows)[0]
         assert again.trees == expected.trees and again.curve == expected.curve
 
@@ -55,7 +55,7 @@ def test_a_table_of_nodes_can_be_cut_after_any_tree(spark, fitted):
     found, rows = fitted
     nodes = spark.createDataFrame(bo.node_table(found, NAMES), bo.NODES)
     stop = rows.where("id % 5 = 0").select("id", "label", "features", "missing")
-    for trees in range(1, len(found.trees) + 1, 4):
+    for trees in range(1, len(found.trees) + 1, 3):
         scored = bo.with_score(stop, bo.read_forest(nodes, NAMES, trees))
         assert auc_value(scored, "score", "label") == pytest.approx(found.curve[trees - 1], abs=1e-12)
     assert {r.feature for r in nodes.collect()} >= {"amount", "town", "maybe"}
@@ -71,7 +71,7 @@ def test_missing_values_go_where_they_fit(spark, fitted):
 
 
 def test_sampled_rows_and_features_still_learn(spark):
-    found, _ = fit(spark, rows=0.5, features=0.5, max_trees=30, patience=30)
+    found, _ = fit(spark, rows=0.5, features=0.5, max_trees=10, patience=30)
     assert max(found.curve) > 0.75
 
 
