@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from riskfold.session import checkpoint_root
 
-# Levels of one column that are sent to every task; a longer list is joined by
+# Levels of all columns that are sent to every task; a longer list is joined by
 # shuffling.
 BROADCAST_LEVELS = 100_000
 
@@ -69,10 +69,15 @@ def apply_codes(df: DataFrame, levels: DataFrame, counts: dict[str, int], suffix
     """Replace (or add, with ``suffix``) each text column named in ``counts`` by its
     integer code; NULL and unseen values give NULL. Every column is looked up in the
     same way, by one hash join with its levels."""
-    out = df
-    for i, (c, n) in enumerate(counts.items()):
-        lv = levels.where(F.col("column_name") == c).select(F.col("level").alias(f"_level{i}"), F.col("code").alias(f"_code{i}"))
-        out = out.join(F.broadcast(lv) if n <= BROADCAST_LEVELS else lv, F.col(f"`{c}`") == F.col(f"_level{i}"), "left").drop(f"_level{i}")
+    out, small = df, sum(counts.values()) <= BROADCAST_LEVELS
+
+    def key(column, level):
+        return F.concat(column, F.lit("\0"), level)
+
+    for i, c in enumerate(counts):
+        # The same table every time, so that it is sent out once.
+        lv = levels.select(key(F.col("column_name"), F.col("level")).alias(f"_key{i}"), F.col("code").alias(f"_code{i}"))
+        out = out.join(F.broadcast(lv) if small else lv, key(F.lit(c), F.col(f"`{c}`")) == F.col(f"_key{i}"), "left").drop(f"_key{i}")
     names = {c: f"_code{i}" for i, c in enumerate(counts)}
     if suffix:
         return out.withColumnsRenamed({code: c + suffix for c, code in names.items()})
