@@ -1,10 +1,11 @@
 """Near-duplicate documents by a MinHash LSH forest and exact verification.
 
-A forest holds several tries of MinHash signatures. Documents that share a
-prefix in any trie are candidates. All prefixes have one depth, the greatest at
-which a pair of the wanted similarity is found with the target probability, so
-grouping equal prefixes replaces a search in sorted tries. Candidates that hang together are then compared exactly, block
-against block, so that no task holds a whole large group."""
+A forest holds several tries of MinHash signatures. Sorting a trie puts the
+documents with the longest common prefixes side by side. The search starts with
+full-length prefixes and shortens them until hardly any document gains its first
+near duplicate. Whole signatures then tell chance meetings from likely copies,
+and what hangs together is compared exactly, block against block, so that no
+task holds a whole large group."""
 
 from __future__ import annotations
 
@@ -25,9 +26,16 @@ SHINGLE_WORDS = 5
 TREES = 24
 DEPTH = 8
 TARGET_RECALL = 0.995
-# Documents of a group that are compared with as many others at once.
+# Documents of a group that are compared with as many others at once, and how many
+# shingles such a block has on average at most.
 BLOCK = 512
+BLOCK_SHINGLES = 1 << 21
 SHINGLES_AT_ONCE = 8192
+# Rows of a task's call that compares signatures.
+ROWS_AT_ONCE = 4096
+# Bytes of a signature value, and of a document's path down one trie.
+_VALUE = 2
+_PATH = _VALUE * DEPTH
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -81,30 +89,150 @@ def shingles(text: bytes) -> np.ndarray:
     return np.unique(total ^ (total >> np.uint64(32)))
 
 
-def _trie_prefixes(trees: int, depth: int):
-    """Per document: a digest of its shingle set, and its prefix in each trie."""
+def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per document: a digest and the size of its shingle set, and its signature,
+    which is its path down each trie."""
     rng = np.random.default_rng(7)
-    factor = rng.integers(0, 1 << 32, trees * depth, np.uint32) | np.uint32(1)
-    shift = rng.integers(0, 1 << 32, trees * depth, np.uint32)
+    factor = rng.integers(0, 1 << 32, TREES * DEPTH, np.uint32) | np.uint32(1)
+    shift = rng.integers(0, 1 << 32, TREES * DEPTH, np.uint32)
+    for b in batches:
+        digests, sizes, signatures = [], [], []
+        for text in b["text"]:
+            found = shingles(text.as_py().encode())
+            digests.append(xxh3_128_digest(found.tobytes()))
+            sizes.append(len(found))
+            lowest = np.full(TREES * DEPTH, 0xFFFFFFFF, np.uint32)
+            values = (found >> np.uint64(32)).astype(np.uint32)
+            for at in range(0, len(values), 2048):
+                np.minimum(lowest, (values[at : at + 2048, None] * factor + shift).min(axis=0), out=lowest)
+            signatures.append(lowest.astype("<u2").tobytes())
+        yield pa.RecordBatch.from_arrays(
+            [b["key"], b["doc_id"], pa.array(digests, pa.binary()), pa.array(sizes, pa.int64()), pa.array(signatures, pa.binary())],
+            names=["key", "doc_id", "digest", "size", "signature"],
+        )
+
+
+def _values(paths: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    return np.frombuffer(b"".join(paths.to_pylist()), "<u2").reshape(-1, width)
+
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _matched(least: int):
+    """From sorted tries, the rows that share a prefix of ``least`` values or more
+    with a neighbour, and the length of the longest such prefix (``reach``). The
+    outer rows of a batch may have neighbours elsewhere, so they count as matched."""
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            digests, prefixes = [], []
-            for text in b["text"]:
-                found = shingles(text.as_py().encode())
-                digests.append(xxh3_128_digest(found.tobytes()))
-                lowest = np.full(trees * depth, 0xFFFFFFFF, np.uint32)
-                values = (found >> np.uint64(32)).astype(np.uint32)
-                for at in range(0, len(values), 2048):
-                    np.minimum(lowest, (values[at : at + 2048, None] * factor + shift).min(axis=0), out=lowest)
-                tries = lowest.reshape(trees, depth)
-                prefixes.append([xxh3_64_intdigest(t.tobytes(), seed=i) - (1 << 63) for i, t in enumerate(tries)])
-            yield pa.RecordBatch.from_arrays(
-                [b["key"], b["doc_id"], pa.array(digests, pa.binary()), pa.array(prefixes, pa.list_(pa.int64()))],
-                names=["key", "doc_id", "digest", "prefixes"],
+            tree, path = b["tree"].to_numpy(), _values(b["path"], DEPTH)
+            equal = (path[1:] == path[:-1]) & (tree[1:] == tree[:-1])[:, None]
+            common = np.concatenate([[DEPTH], np.cumprod(equal, axis=1).sum(axis=1), [DEPTH]])
+            reach = np.maximum(common[1:], common[:-1])[: len(tree)]
+            found = pa.RecordBatch.from_arrays(
+                [b["one"], b["tree"], b["path"], pa.array(reach, pa.int32())], names=["one", "tree", "path", "reach"]
             )
+            yield found.filter(pa.array(reach >= least))
+
+    return walk
+
+
+_MEETINGS = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("near", pa.bool_())])
+
+
+def _likely_copies(similarity: float):
+    """Compare the signatures of documents that share a prefix. Gives edges that
+    connect all pairs which may reach ``similarity``, five standard deviations
+    allowed, and a row with ``near`` for each document with a pair estimated to reach it."""
+    n = TREES * DEPTH
+    least = n * similarity - 5 * (n * similarity * (1 - similarity)) ** 0.5
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("unit")
+        unit, ids = table["unit"].to_numpy(), table["one"].to_numpy()
+        own, low, high = (table[c].to_numpy() for c in ("block", "low", "high"))
+        signatures = _values(table["signature"], n)
+        edges, near = [np.zeros((0, 2), np.int64)], [np.zeros(0, np.int64)]
+        cuts = [0, *(np.flatnonzero(unit[1:] != unit[:-1]) + 1).tolist(), len(unit)]
+        for start, end in zip(cuts, cuts[1:]):
+            rows = np.arange(start, end)
+            left, right = rows[own[rows] == low[start]], rows[own[rows] == high[start]]
+            if not len(left) or not len(right):
+                continue
+            step = max(1, (1 << 24) // (n * len(right)))
+            equal = np.concatenate(
+                [
+                    np.count_nonzero(signatures[left[i : i + step], None] == signatures[None, right], axis=2)
+                    for i in range(0, len(left), step)
+                ]
+            )
+            equal[left[:, None] == right[None, :]] = 0
+            edges.append(_bridges(equal >= least, ids[left], ids[right]))
+            reached = equal >= n * similarity
+            near += [ids[left[reached.any(axis=1)]], ids[right[reached.any(axis=0)]]]
+        pairs, alike = np.concatenate(edges), np.unique(np.concatenate(near))
+        return pa.table(
+            [
+                pa.array(np.concatenate([pairs[:, 0], alike])),
+                pa.array(np.concatenate([pairs[:, 1], alike])),
+                pa.array(np.arange(len(pairs) + len(alike)) >= len(pairs)),
+            ],
+            schema=_MEETINGS,
+        )
+
+    return compare
+
+
+def likely_links(same: DataFrame, work: Workspace, similarity: float) -> DataFrame:
+    """Edges (``a, b``) that connect all likely near duplicates.
 
-    return sign
+    Prefixes are shortened at least to the depth at which a pair of this similarity
+    meets with the target probability, and then for as long as more documents than the
+    target allows still gain their first near duplicate. They are never shorter than
+    it takes to find all but one pair in 100,000."""
+    expected, least = prefix_depth(similarity), prefix_depth(similarity, recall=1 - 1e-5)
+    tries = same.select("one", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"), "signature").select(
+        "one", "tree", F.expr(f"substring(signature, tree * {_PATH} + 1, {_PATH})").alias("path")
+    )
+    forest = work.store(
+        "forest",
+        tries.repartitionByRange("tree", "path", "one")
+        .sortWithinPartitions("tree", "path")
+        .mapInArrow(_matched(least), "one long, tree int, path binary, reach int"),
+    )
+    compared, found, before = None, None, 0
+    for depth in range(DEPTH, least - 1, -1):
+        inside = forest.where(F.col("reach") >= depth).select(
+            "one", "tree", F.expr(f"substring(path, 1, {depth * _VALUE})").alias("prefix")
+        )
+        buckets = inside.groupBy("tree", "prefix").agg(
+            F.count("*").alias("n"), F.min("one").alias("smallest"), F.bit_xor(F.xxhash64("one")).alias("members")
+        )
+        # Copies mostly meet in several tries and at several depths; once is enough.
+        who = ["n", "smallest", "members"]
+        new = buckets.where("n > 1").groupBy(*who).agg(F.min(F.struct("tree", "prefix")).alias("place"))
+        if compared is not None:
+            new = new.join(compared, who, "left_anti")
+        new = work.store(f"buckets-{depth}", new.withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int")))
+        compared = new.select(*who) if compared is None else compared.union(new.select(*who))
+
+        rows = new.agg(F.sum(F.col("n") * F.col("blocks"))).first()[0] or 0
+        block = F.pmod(F.xxhash64("one"), "blocks").cast("int")
+        links = (
+            inside.join(new.select("place.*", "blocks"), ["tree", "prefix"])
+            .join(same.select("one", "signature"), "one")
+            .select("*", block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+            .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+            .withColumn("unit", F.xxhash64("tree", "prefix", "low", "high"))
+            .select("one", "signature", "block", "low", "high", "unit")
+            .groupBy(F.pmod("unit", F.lit(rows // ROWS_AT_ONCE + 1)))
+            .applyInArrow(_likely_copies(similarity), "a long, b long, near boolean")
+        )
+        links = work.store(f"meetings-{depth}", links)
+        found = links if found is None else found.union(links)
+        partnered = found.where("near").select("a").distinct().count()
+        if depth <= expected and partnered - before <= (1 - TARGET_RECALL) * partnered:
+            break
+        before = partnered
+    return found.where("NOT near").select("a", "b").distinct()
 
 
 def _to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,52 +304,56 @@ _LINKS = pa.schema([("key", pa.int64()), ("links", pa.int64()), ("linked", pa.in
 
 
 def _bridges(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Edges that connect everything ``linked`` connects: a spanning forest."""
-    parent: dict[int, int] = {}
-
-    def root(x: int) -> int:
-        while parent.setdefault(x, x) != x:
-            parent[x] = parent[parent[x]]
-            x = parent[x]
-        return x
-
+    """Edges that connect everything ``linked`` connects, few enough to pass on."""
     edges = []
-    for i, j in zip(*(x.tolist() for x in np.nonzero(linked))):
-        a, b = root(int(left[i])), root(int(right[j]))
-        if a != b:
-            parent[max(a, b)] = min(a, b)
-            edges.append((left[i], right[j]))
+    new_left, new_right = linked.any(axis=1), linked.any(axis=0)
+    for first in np.flatnonzero(new_left).tolist():
+        reached = [first] if new_left[first] else []
+        new_left[first] = False
+        while reached:
+            i = reached.pop()
+            for j in np.flatnonzero(linked[i] & new_right).tolist():
+                new_right[j] = False
+                edges.append((left[i], right[j]))
+                further = np.flatnonzero(linked[:, j] & new_left).tolist()
+                new_left[further] = False
+                edges += [(left[k], right[j]) for k in further]
+                reached += further
     return np.array(edges, np.int64).reshape(-1, 2)
 
 
-def _classes(docs: DataFrame, similarity: float) -> DataFrame:
-    """``near_duplicates`` with each row's ``key``."""
-    work = Workspace(docs.sparkSession, "near-dedup")
-    texts = keyed_texts(docs)
-    depth = prefix_depth(similarity)
+def signatures(texts: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
+    """The signature of every text, and of every distinct shingle set."""
     signed = work.store(
         "signed",
         texts.select("key", F.col("row.doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-            _trie_prefixes(TREES, depth), "key long, doc_id long, digest binary, prefixes array<long>"
+            _sign, "key long, doc_id long, digest binary, size long, signature binary"
         ),
     )
     same = work.store(
         "same",
         signed.groupBy("digest").agg(
-            F.min("key").alias("one"), F.count("*").alias("copies"), F.first("prefixes").alias("prefixes")
+            F.min("key").alias("one"),
+            F.count("*").alias("copies"),
+            F.first("size").alias("size"),
+            F.first("signature").alias("signature"),
         ),
     )
+    return signed, same
 
-    # Linking a bucket's members to its smallest one connects them without listing pairs.
-    tries = same.select("one", F.posexplode("prefixes").alias("tree", "prefix"))
-    buckets = tries.groupBy("tree", "prefix").agg(F.min("one").alias("a"), F.count("*").alias("n")).where("n > 1")
-    stars = tries.join(buckets, ["tree", "prefix"]).where("one != a").select("a", F.col("one").alias("b"))
-    groups = connected_components(stars.distinct(), work, "candidates")
 
-    blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+def _classes(docs: DataFrame, similarity: float) -> DataFrame:
+    """``near_duplicates`` with each row's ``key``."""
+    work = Workspace(docs.sparkSession, "near-dedup")
+    texts = keyed_texts(docs)
+    signed, same = signatures(texts, work)
+    groups = connected_components(likely_links(same, work, similarity), work, "candidates").join(
+        same.select(F.col("one").alias("id"), "copies", "size"), "id"
+    )
+    n_blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("size") / BLOCK_SHINGLES))
+    blocks = groups.groupBy("component").agg(F.greatest(n_blocks, F.lit(1)).cast("int").alias("blocks"))
     members = (
         groups.join(blocks, "component")
-        .join(same.select(F.col("one").alias("id"), "copies"), "id")
         .withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
         .select(F.col("id").alias("member"), "component", "copies", "block", "blocks")
     )

@@ -5,6 +5,8 @@ import random
 import pytest
 
 from riskfold.llm import near_dedup
+from riskfold.llm.anchors import keyed_texts
+from riskfold.llm.workspace import Workspace
 
 
 def made_up_texts():
@@ -57,7 +59,35 @@ def test_one_row_of_equal_texts_without_an_id_stays(spark):
     assert sorted(r.text or "" for r in found) == ["", "a repeated row", "a repeated row", "another text", "one of several copies"]
 
 
-def test_prefixes_shorten_until_the_recall_is_reached():
+def words(rng, n):
+    return [f"w{rng.randrange(10**9)}" for _ in range(n)]
+
+
+def test_texts_that_share_only_a_template_are_not_compared(spark):
+    rng = random.Random(3)
+    template = words(rng, 200)
+    rows = [(i, " ".join(template + words(rng, 100))) for i in range(300)]  # half of all shingles in common
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    work = Workspace(spark, "test-near-dedup")
+    _, distinct = near_dedup.signatures(keyed_texts(docs), work)
+    assert near_dedup.likely_links(distinct, work, 0.8).count() == 0
+
+
+def test_pairs_just_above_the_threshold_are_found(spark):
+    rng = random.Random(4)
+    rows = []
+    for i in range(600):
+        text = words(rng, 104)
+        rows.append((2 * i, " ".join(text)))
+        text[20], text[60] = words(rng, 2)  # 90 of 110 shingles stay common
+        rows.append((2 * i + 1, " ".join(text)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    found = near_dedup.near_duplicates(docs).collect()
+    assert all(r.class_id in (r.doc_id, r.doc_id - 1) for r in found)
+    assert sum(r.n_links for r in found) >= 0.99 * len(rows)
+
+
+def test_depth_at_which_the_recall_is_reached():
     assert near_dedup.prefix_depth(0.99) == near_dedup.DEPTH
     depth = near_dedup.prefix_depth(0.8)
     recall = lambda d: 1 - (1 - 0.8**d) ** near_dedup.TREES
