@@ -304,21 +304,26 @@ _LINKS = pa.schema([("key", pa.int64()), ("links", pa.int64()), ("linked", pa.in
 
 
 def _bridges(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Edges that connect everything ``linked`` connects, few enough to pass on."""
+    """Edges that connect everything ``linked`` connects: each id with the smallest
+    one it is connected to. Comparisons of the same documents elsewhere mostly
+    give the same edges."""
     edges = []
     new_left, new_right = linked.any(axis=1), linked.any(axis=0)
     for first in np.flatnonzero(new_left).tolist():
-        reached = [first] if new_left[first] else []
+        if not new_left[first]:
+            continue
         new_left[first] = False
+        reached, members = [first], [left[first]]
         while reached:
             i = reached.pop()
             for j in np.flatnonzero(linked[i] & new_right).tolist():
                 new_right[j] = False
-                edges.append((left[i], right[j]))
                 further = np.flatnonzero(linked[:, j] & new_left).tolist()
                 new_left[further] = False
-                edges += [(left[k], right[j]) for k in further]
+                members += [right[j], *left[further]]
                 reached += further
+        smallest = min(members)
+        edges += [(smallest, m) for m in set(members) if m != smallest]
     return np.array(edges, np.int64).reshape(-1, 2)
 
 
