@@ -8,13 +8,14 @@ import os
 import duckdb
 import pytest
 
-from riskfold.plans import evaluation, features, scoring, training
+from riskfold.plans import earlier_loans, evaluation, features, scoring, training
 from riskfold.plans.result_sql import result_sql
 
 from conftest import data_root
 
 JOBS = {
     "installment_clean": features.installment_clean,
+    "earlier_loans_training_set": earlier_loans.earlier_loans_training_set,
     "installment_rollup": features.installment_rollup,
     "installment_enrich": features.installment_enrich,
     "bureau_rollup": features.bureau_rollup,
