@@ -178,13 +178,9 @@ def _roles(table: DataFrame, validate: bool) -> DataFrame:
     return split.withColumn("role", F.when(F.col("is_test"), "test").otherwise("train")).drop("is_test")
 
 
-def fit_model(
-    spark: SparkSession, base_dir: str, out_dir: str, validate: bool = False, settings: boosting.Settings = cfg.TREES
-) -> str:
-    """Whole training job. Writes the feature table with each row's role, the
-    manifest, the codes, the kept trees, the AUC after each round and a summary
-    below ``out_dir``. Test rows decide when to stop or, with ``validate``, separate
-    validation rows do."""
+def prepare_rows(spark: SparkSession, base_dir: str, out_dir: str, validate: bool) -> MatrixSpec:
+    """Write what every fit on these tables shares: the feature table with each row's
+    role, the manifest, the codes and the weighted feature matrix."""
     ft = fp.build_feature_table(spark, base_dir)
     _roles(ft, validate).write.parquet(f"{out_dir}/split")
     table = spark.read.parquet(f"{out_dir}/split")
@@ -192,29 +188,49 @@ def fit_model(
     write_manifest(spark, list(spec.names), f"{out_dir}/manifest")
     spec.levels.select("column_name", "code", "level").write.parquet(f"{out_dir}/codes")
 
-    n_neg, n_pos, weight = class_weight_of(table, F.col("role") == "train")
+    _, _, weight = class_weight_of(table, F.col("role") == "train")
     rows = feature_matrix_of(table, spec).select(
         F.col(cfg.KEY).alias("id"), "role", "label", F.when(F.col("label") == 1, weight).otherwise(1.0).alias("weight"), "features", "missing"
     )
     rows.write.parquet(f"{out_dir}/matrix")
-    rows = spark.read.parquet(f"{out_dir}/matrix")
-    stop = rows.where(F.col("role") == ("valid" if validate else "test"))
-    fit = boosting.fit_trees(rows.where("role = 'train'"), stop, spec.text_features(), settings)
+    return spec
+
+
+def fit_prepared(spark: SparkSession, path: str, spec: MatrixSpec, stop_role: str, settings: boosting.Settings) -> boosting.Fit:
+    """Fit trees to the training rows below ``path``; rows of ``stop_role`` decide when to stop."""
+    rows = spark.read.parquet(f"{path}/matrix")
+    return boosting.fit_trees(rows.where("role = 'train'"), rows.where(F.col("role") == stop_role), spec.text_features(), settings)
+
+
+def store_fit(spark: SparkSession, path: str, spec: MatrixSpec, fit: boosting.Fit, validate: bool) -> None:
+    """Complete the model below ``path``: its trees, the AUC after each round and a
+    summary. Only here, with ``validate``, are test rows scored."""
     nodes = spark.createDataFrame(boosting.node_table(fit, list(spec.names)), boosting.NODES)
-    nodes.coalesce(1).write.parquet(f"{out_dir}/nodes")
-    spark.createDataFrame(list(enumerate(fit.curve)), "round int, auc double").coalesce(1).write.json(f"{out_dir}/curve")
+    nodes.coalesce(1).write.parquet(f"{path}/nodes")
+    spark.createDataFrame(list(enumerate(fit.curve)), "round int, auc double").coalesce(1).write.json(f"{path}/curve")
 
     best = len(fit.trees) - 1
-    test_auc = fit.curve[best]
+    rows, test_auc = spark.read.parquet(f"{path}/matrix"), fit.curve[best]
     if validate:
         model = boosting.read_forest(nodes, list(spec.names))
         test_auc = auc_value(boosting.with_score(rows.where("role = 'test'"), model), "score", "label")
-    counts = {r.role: r["count"] for r in table.groupBy("role").count().collect()}
+    counts = {r.role: r["count"] for r in rows.groupBy("role").count().collect()}
     sizes = [counts.get(role, 0) for role in ("train", "valid", "test")]
+    weight = class_weight_of(spark.read.parquet(f"{path}/split"), F.col("role") == "train")[2]
     # The summary goes last: a fit counts as complete once it is there.
     spark.createDataFrame([(sum(sizes), *sizes, weight, best, fit.curve[best], test_auc)], _SUMMARY).coalesce(1).write.json(
-        f"{out_dir}/summary"
+        f"{path}/summary"
     )
+
+
+def fit_model(
+    spark: SparkSession, base_dir: str, out_dir: str, validate: bool = False, settings: boosting.Settings = cfg.TREES
+) -> str:
+    """Whole training job, stored below ``out_dir``. Test rows decide when to stop or,
+    with ``validate``, separate validation rows do."""
+    spec = prepare_rows(spark, base_dir, out_dir, validate)
+    fit = fit_prepared(spark, out_dir, spec, "valid" if validate else "test", settings)
+    store_fit(spark, out_dir, spec, fit, validate)
     return out_dir
 
 

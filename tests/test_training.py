@@ -1,6 +1,7 @@
 """The training jobs and everything that uses a stored model, on the smallest tables."""
 
 import math
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from riskfold.plans import loan_config as cfg
 from riskfold.plans import training as tr
 from riskfold.plans import tree_requests as rq
 from riskfold.plans import tree_scoring as ts
+from riskfold.plans import tuning
+from riskfold.sources.stored import list_dirs
 from riskfold.sources.tables import read_table
 
 FEW = Settings(max_trees=10, patience=4, rate=0.2)
@@ -111,6 +114,20 @@ def test_validation_rows_decide_and_calibrate(spark, small_dir):
     assert auc_value(found, "score", cfg.LABEL) == pytest.approx(summary.test_auc)
 
 
+def test_tuning_measures_only_the_chosen_model_on_test_rows(spark, small_dir):
+    rows = tuning.tune_tree_model(spark, small_dir, depths=(3, 2), rates=(0.2,), settings=FEW).collect()
+    assert [(r.max_depth, r.learning_rate) for r in rows] == [(2, 0.2), (3, 0.2)]
+    chosen = [r for r in rows if r.chosen]
+    assert len(chosen) == 1 and chosen[0].valid_auc == max(r.valid_auc for r in rows)
+    assert [r.test_auc is not None for r in rows] == [r.chosen for r in rows]
+    alone = tr.train_with_validation_split(spark, small_dir, replace(FEW, depth=chosen[0].max_depth)).first()
+    assert (alone.best_round, alone.valid_auc, alone.test_auc) == (chosen[0].best_round, chosen[0].valid_auc, chosen[0].test_auc)
+    folder = tuning.tuned_models_folder(spark, small_dir, FEW)
+    [model] = list_dirs(spark, folder)
+    scored = ts.score_table(spark, f"{folder}/{model}", fp.build_feature_table(spark, small_dir))
+    assert scored.count() == fp.load(spark, small_dir, "applications").count()
+
+
 def test_calibration_bins(spark, small_dir):
     scores = sorted(r.score for r in ts.gbt_holdout_scores(spark, small_dir, FEW).collect())
     expected = {}
