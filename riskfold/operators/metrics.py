@@ -11,13 +11,16 @@ prefix sum is taken as bucket offsets plus a running sum inside each bucket.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 EXACT_BUCKETS = 512
-BINNED_BINS = 1 << 10
+# Bins of the fast version for each factor of e between scores.
+BINS_PER_E = 1024
+MAX_ERROR = 0.002
+# Groups whose bucket bounds (4 kB each) are sent to every task.
+BROADCAST_GROUPS = 2000
 
 
 def _eligible(df: DataFrame, score: str, label: str, weight: str | None = None) -> DataFrame:
@@ -67,8 +70,10 @@ def roc_auc(
     gkey = g if g else ["_all"]
     if not g:
         per_score = per_score.withColumn("_all", F.lit(0))
-    bounds = per_score.groupBy(*gkey).agg(F.percentile_approx("_s", probs, 10 * buckets).alias("_bounds"))
-    bucketed = per_score.join(bounds, gkey).withColumn(
+    bounds = per_score.groupBy(*gkey).agg(F.percentile_approx("_s", probs, 10 * buckets).alias("_bounds")).persist()
+    # A group may hold most rows, so its bounds go to the rows and not the reverse.
+    few = bounds.count() <= BROADCAST_GROUPS
+    bucketed = per_score.join(F.broadcast(bounds) if few else bounds, gkey).withColumn(
         "_b", F.size(F.filter(F.col("_bounds"), lambda b: b < F.col("_s")))
     ).drop("_bounds")
     in_bucket = Window.partitionBy(*gkey, "_b").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
@@ -97,6 +102,7 @@ def roc_auc(
         )
     rows = _finish(per_group, g).collect()
     cached.unpersist()
+    bounds.unpersist()
     schema = T.StructType(
         group_fields
         + [T.StructField("n_pos", T.LongType()), T.StructField("n_neg", T.LongType()), T.StructField("auc", T.DoubleType())]
@@ -104,34 +110,40 @@ def roc_auc(
     return spark.createDataFrame(rows, schema)
 
 
-def roc_auc_binned(df: DataFrame, score: str, label: str, bins: int = BINNED_BINS) -> DataFrame:
-    """Approximate ROC AUC from bins that hold about equally many rows.
+def roc_auc_binned(df: DataFrame, score: str, label: str, max_error: float = MAX_ERROR) -> DataFrame:
+    """ROC AUC to within ``max_error``, from one count of the classes per bin of scores.
 
-    One pass finds the bins' bounds, one aggregation counts classes per bin
-    and a window over the bin rows accumulates them. Pairs within one bin
-    count half, so the error is at most half the share of (positive, negative)
-    pairs that share a bin. Rows equal to a bound have a bin of their own, in
-    which half is exact: outliers and heavy ties don't matter."""
+    A bin holds scores that differ by less than 0.1%. Pairs within a bin count half,
+    which is exact where all its scores are equal. Should the other pairs be too many,
+    because most scores lie close together, the AUC within the crowded bins is computed
+    exactly. The result is computed when called."""
     d = _eligible(df.select(score, label), score, label)
-    found = d.agg(F.percentile_approx("_s", [i / bins for i in range(1, bins)], 10 * bins)).first()[0] or []
-    bounds = sorted({x for x in found if abs(x) != float("inf")})
-    edges = [float("-inf"), *bounds, float("inf")]
-    d = Bucketizer(splits=edges, inputCol="_s", outputCol="_bin").transform(d)
-    at_bound = F.element_at(F.lit(edges), F.col("_bin").cast("int") + 1) == F.col("_s")
-    b = 3 * F.col("_bin") + F.when(at_bound, 0).when(F.col("_s") == float("inf"), 2).otherwise(1)
-    hist = d.groupBy(b.cast("int").alias("_b")).agg(
-        F.sum(F.when(F.col("_y") == 1, 1).otherwise(0)).cast("long").alias("_pos"),
-        F.sum(F.when(F.col("_y") == 1, 0).otherwise(1)).cast("long").alias("_neg"),
-    )
-    w = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    hist = hist.withColumn("_below", F.coalesce(F.sum("_neg").over(w), F.lit(0)))
-    contrib = F.col("_pos").cast("double") * (F.col("_below").cast("double") + F.col("_neg").cast("double") / 2.0)
-    agg = hist.agg(
-        F.coalesce(F.sum("_pos"), F.lit(0)).cast("long").alias("n_pos"),
-        F.coalesce(F.sum("_neg"), F.lit(0)).cast("long").alias("n_neg"),
-        F.sum(contrib).alias("_num"),
-    )
-    return _finish(agg, [])
+    # The logarithm never falls as its argument rises; all finite ones lie between -746 and 710.
+    size = F.floor(F.least(F.ln(F.abs("_s")), F.lit(720.0)) * BINS_PER_E) + 1000 * BINS_PER_E
+    d = d.withColumn("_bin", F.when(F.col("_s") == 0, 0).otherwise(F.signum("_s") * size).cast("long"))
+    hist = d.groupBy("_bin").agg(
+        F.count(F.when(F.col("_y") == 1, 1)).alias("_pos"),
+        F.count(F.when(F.col("_y") != 1, 1)).alias("_neg"),
+        (F.min("_s") < F.max("_s")).alias("_mixed"),
+    ).persist()
+    w = Window.orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
+    below = F.coalesce(F.sum("_neg").over(w), F.lit(0)).cast("double")
+    pairs = F.col("_pos").cast("double") * F.col("_neg")
+    r = hist.select("*", below.alias("_below"), pairs.alias("_pairs")).agg(
+        F.coalesce(F.sum("_pos"), F.lit(0)).alias("n_pos"),
+        F.coalesce(F.sum("_neg"), F.lit(0)).alias("n_neg"),
+        F.sum(F.col("_pos") * F.col("_below") + F.col("_pairs") / 2).alias("num"),
+        F.coalesce(F.sum(F.when(F.col("_mixed"), F.col("_pairs") / 2)), F.lit(0.0)).alias("unsure"),
+    ).first()
+    total, num = float(r.n_pos) * r.n_neg, r.num
+    if r.unsure > max_error * total:
+        # At most 1 / (2 * max_error) bins hold so many pairs, and the rest add up to less than the error.
+        crowded = hist.where(F.col("_mixed") & (pairs > (2 * max_error) ** 2 * total)).select("_bin").collect()
+        inside = roc_auc(d.where(F.col("_bin").isin([c["_bin"] for c in crowded])), "_s", "_y", ["_bin"]).collect()
+        num += sum((g.auc - 0.5) * g.n_pos * g.n_neg for g in inside)
+    hist.unpersist()
+    auc = num / total if total else None
+    return df.sparkSession.createDataFrame([(r.n_pos, r.n_neg, auc)], "n_pos bigint, n_neg bigint, auc double")
 
 
 def auc_value(df: DataFrame, score: str, label: str) -> float | None:

@@ -10,8 +10,8 @@ from __future__ import annotations
 import uuid
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,10 +19,10 @@ from riskfold.functions.json_fields import last_value_wins
 from riskfold.functions.numeric import is_finite
 from riskfold.operators import linear
 from riskfold.operators import requests as R
-from riskfold.operators.encode import category_levels
+from riskfold.operators.encode import apply_codes, category_levels, level_counts
 from riskfold.plans import loan_config as cfg
 from riskfold.session import scratch_path
-from riskfold.sources.manifest import write_manifest
+from riskfold.sources.manifest import write_manifest_frame
 from riskfold.sources.params import ScoringParams, load_params, params_frame
 from riskfold.sources.tables import read_table, string_columns
 
@@ -281,8 +281,17 @@ def score_applications(spark: SparkSession, base_dir: str, model_id: str = cfg.D
     return score_applications_of(read_table(spark, base_dir, "applications"), model_params(spark, base_dir, model_id))
 
 
+def _feature_columns(apps: DataFrame, set_aside: tuple[str, ...]) -> tuple[list[str], list[str]]:
+    """The numeric and the text columns that become features."""
+    numeric = [f.name for f in apps.schema.fields if isinstance(f.dataType, T.NumericType) and f.name not in set_aside]
+    return numeric, [c for c in string_columns(apps) if c not in set_aside]
+
+
 def scaler_fit_of(
-    apps: DataFrame, set_aside: tuple[str, ...] = (cfg.KEY, cfg.LABEL), min_max: bool = False
+    apps: DataFrame,
+    set_aside: tuple[str, ...] = (cfg.KEY, cfg.LABEL),
+    min_max: bool = False,
+    levels: DataFrame | None = None,
 ) -> DataFrame:
     """Request encoder and scaler fitted on application rows.
 
@@ -293,81 +302,102 @@ def scaler_fit_of(
     standard deviation, or 1 when that is 0. With ``min_max``, center is the
     smallest value and scale the distance to the largest, so that scaled
     values lie in [0, 1]. Two aggregation passes: one over the numeric
-    columns, one over all text levels."""
-    spark = apps.sparkSession
-    numeric = [
-        f.name for f in apps.schema.fields if isinstance(f.dataType, T.NumericType) and f.name not in set_aside
-    ]
-    texts = [c for c in string_columns(apps) if c not in set_aside]
+    columns, one over all text levels (unless they are given as ``levels``),
+    which stay a distributed table however many there are."""
+    numeric, texts = _feature_columns(apps, set_aside)
     center, spread = (F.min, lambda x: F.max(x) - F.min(x)) if min_max else (F.avg, F.stddev_pop)
     stats = apps.agg(
         F.count(F.lit(1)).alias("_n"),
         *[center(_request_value(apps, c)).alias(f"_m{i}") for i, c in enumerate(numeric)],
         *[spread(_request_value(apps, c)).alias(f"_s{i}") for i, c in enumerate(numeric)],
     ).first()
-    n = stats["_n"]
-    rows = []
-    for i, c in enumerate(numeric):
-        sd = stats[f"_s{i}"] or 0.0
-        rows.append((c, float(stats[f"_m{i}"] or 0.0), sd if sd != 0 else 1.0))
-    levels = category_levels(apps, texts).collect()
-    order = {c: i for i, c in enumerate(texts)}
-    for r in sorted(levels, key=lambda r: (order[r.column_name], r.code)):
-        prob = r.n_rows / n
-        sd = (prob * (1.0 - prob)) ** 0.5
-        if min_max:  # an indicator is 0 somewhere unless all rows have the level
-            prob, sd = float(r.n_rows == n), 1.0
-        rows.append((f"{r.column_name}_{r.level}", prob, sd if sd != 0 else 1.0))
-    out = [(i + 1, f, c, s) for i, (f, c, s) in enumerate(rows)]
-    return spark.createDataFrame(out, "position int, feature string, center double, scale double")
+    rows = [(i + 1, c, float(stats[f"_m{i}"] or 0.0), float(stats[f"_s{i}"] or 1.0)) for i, c in enumerate(numeric)]
+    numbers = apps.sparkSession.createDataFrame(rows, "position int, feature string, center double, scale double")
+    if not texts:
+        return numbers
+    levels = category_levels(apps, texts) if levels is None else levels
+    share = F.col("n_rows") / F.lit(float(stats["_n"]))
+    deviation = F.sqrt(share * (1 - share))
+    if min_max:  # an indicator is 0 somewhere unless all rows have the level
+        share, deviation = F.floor(share).cast("double"), F.lit(1.0)
+    place = _level_places(len(numeric), texts, level_counts(levels))[F.col("column_name")] + F.col("code") + 1
+    return numbers.union(
+        levels.select(
+            place.cast("int"),
+            F.concat("column_name", F.lit("_"), "level"),
+            share,
+            F.when(deviation == 0, 1.0).otherwise(deviation),
+        )
+    )
+
+
+def _level_places(start: int, texts: list[str], counts: dict[str, int]) -> Column:
+    """How many features precede the first level of each text column."""
+    entries = []
+    for c in texts:
+        entries += [F.lit(c), F.lit(start)]
+        start += counts.get(c, 0)
+    return F.create_map(*entries)
 
 
 def scaler_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     return scaler_fit_of(read_table(spark, base_dir, "applications"))
 
 
+def _sparse_features(apps: DataFrame, numeric: list[str], texts: list[str], levels: DataFrame) -> DataFrame:
+    """``label`` and ``features``: the values that ``scaler_fit_of`` describes, in its
+    order and not yet scaled, as sparse vectors. A row takes one entry per text column,
+    found by looking its level up, however many levels there are."""
+    counts = {c: n for c, n in level_counts(levels).items() if n}
+    texts = [c for c in texts if c in counts]
+    coded = apply_codes(apps, levels, {c: counts[c] for c in texts}, suffix="__code")
+    codes = []
+    for i, c in enumerate(texts):
+        # Rows without a value take a last category, which the encoder leaves out.
+        known = {"ml_attr": {"type": "nominal", "num_vals": counts[c] + 1}}
+        codes.append(F.coalesce(F.col(f"`{c}__code`"), F.lit(counts[c])).cast("double").alias(f"_t{i}", metadata=known))
+    values = [_request_value(apps, c).alias(f"_n{i}") for i, c in enumerate(numeric)]
+    out = coded.select(F.col(cfg.LABEL).cast("double").alias("label"), *values, *codes)
+    indicators = [f"_i{i}" for i in range(len(texts))]
+    if texts:
+        out = OneHotEncoder(inputCols=[f"_t{i}" for i in range(len(texts))], outputCols=indicators).fit(out).transform(out)
+    together = VectorAssembler(inputCols=[*(f"_n{i}" for i in range(len(numeric))), *indicators], outputCol="features")
+    return together.transform(out).select("label", "features")
+
+
 def fit_scoring_params_of(
     apps: DataFrame, model_id: str = "m_fit", reg_param: float = 0.001, max_iter: int = 200
 ) -> DataFrame:
     """Scaler as ``scaler_fit_of``, then logistic-regression weights and bias
-    for TARGET on the scaled features of all rows (MLlib, distributed)."""
+    for TARGET on the scaled features of all rows (MLlib, distributed). Only the
+    weights, one number per feature, pass through Spark's driver."""
     spark = apps.sparkSession
-    scaler = scaler_fit_of(apps).orderBy("position").collect()
-    zeros = ScoringParams(
-        model_id,
-        tuple(r.feature for r in scaler),
-        tuple(r.center for r in scaler),
-        tuple(r.scale for r in scaler),
-        tuple(0.0 for _ in scaler),
-        0.0,
-    )
-    x = linear.scale(application_vector(apps, zeros), zeros)
-    # The scaled vectors are built once and reused by every optimizer pass.
-    data = apps.select(F.col(cfg.LABEL).cast("double").alias("label"), array_to_vector(x).alias("features")).persist()
-    lr = LogisticRegression(
-        featuresCol="features", labelCol="label", regParam=reg_param, elasticNetParam=0.0,
-        standardization=False, maxIter=max_iter, fitIntercept=True,
-    )
+    numeric, texts = _feature_columns(apps, (cfg.KEY, cfg.LABEL))
+    levels = category_levels(apps, texts)
+    scaler = scaler_fit_of(apps, levels=levels)
+    data = _sparse_features(apps, numeric, texts, levels).persist()
+    # Standardizing inside the fit keeps the vectors sparse; the weights it
+    # returns belong to unscaled values.
+    lr = LogisticRegression(regParam=reg_param, elasticNetParam=0.0, standardization=True, maxIter=max_iter)
     model = lr.fit(data)
     data.unpersist()
-    weights = model.coefficients.toArray().tolist()
-    bias = float(model.intercept)
-    rows = [
-        (model_id, r.position, r.feature, float(r.center), float(r.scale), float(w), bias)
-        for r, w in zip(scaler, weights)
-    ]
-    schema = "model_id string, position int, feature string, center double, scale double, weight double, bias double"
-    return spark.createDataFrame(rows, schema)
+    found = [(i, float(w)) for i, w in enumerate(model.coefficients.toArray(), 1)]
+    weighted = scaler.join(spark.createDataFrame(found, "position int, raw double"), "position")
+    shift = weighted.agg(F.sum(F.col("raw") * F.col("center"))).first()[0] or 0.0
+    return weighted.select(
+        F.lit(model_id).alias("model_id"), "position", "feature", "center", "scale",
+        (F.col("raw") * F.col("scale")).alias("weight"), F.lit(float(model.intercept) + shift).alias("bias"),
+    )
 
 
 def fit_scoring_params_job(
     spark: SparkSession, base_dir: str, params_path: str, manifest_path: str, model_id: str = "m_fit"
 ) -> DataFrame:
     """Fit and write the parameter table and its ordered feature manifest."""
-    params = fit_scoring_params_of(read_table(spark, base_dir, "applications"), model_id)
-    params.write.mode("overwrite").parquet(params_path)
-    write_manifest(spark, [r.feature for r in params.orderBy("position").collect()], manifest_path)
-    return spark.read.parquet(params_path)
+    fit_scoring_params_of(read_table(spark, base_dir, "applications"), model_id).write.mode("overwrite").parquet(params_path)
+    params = spark.read.parquet(params_path)
+    write_manifest_frame(params.select("position", F.col("feature").alias("name")), manifest_path)
+    return params
 
 
 def score_drift_by_day(spark: SparkSession, base_dir: str, model_id: str = cfg.DEFAULT_MODEL_ID) -> DataFrame:

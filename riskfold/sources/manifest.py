@@ -11,8 +11,13 @@ def manifest_frame(spark: SparkSession, names: list[str]) -> DataFrame:
     return spark.createDataFrame([(i + 1, n) for i, n in enumerate(names)], "position int, name string")
 
 
+def write_manifest_frame(manifest: DataFrame, path: str) -> None:
+    """Write rows of ``position, name``."""
+    manifest.coalesce(1).write.mode("overwrite").json(path)
+
+
 def write_manifest(spark: SparkSession, names: list[str], path: str) -> None:
-    manifest_frame(spark, names).coalesce(1).write.mode("overwrite").json(path)
+    write_manifest_frame(manifest_frame(spark, names), path)
 
 
 def read_manifest_frame(spark: SparkSession, path: str) -> DataFrame:

@@ -112,3 +112,14 @@ def test_csv_whole_numbers_and_missing_tokens(spark, tmp_folder):
     assert sorted((r.MONTHS_BALANCE or 0, r.AMT_BALANCE or 0) for r in rows) == [(-100, 0), (0, 2.5)]
     with pytest.raises(PySparkException):
         read_csv_table(spark, f"{tmp_folder}/bad.csv", "card_balances").collect()
+
+
+def test_binned_auc_where_scores_lie_close_together(spark):
+    # Made-up scores: nearly all differ by less than a bin's width, and the label follows them.
+    rows = [(100 + i * 1e-6, int(i % 7 == 0 or i > 1500)) for i in range(2000)] + [(-float("inf"), 1), (float("inf"), 0), (0.0, 1)]
+    df = spark.createDataFrame(rows, "s double, y int")
+    exact, binned = roc_auc(df, "s", "y").first(), roc_auc_binned(df, "s", "y").first()
+    assert abs(exact.auc - 0.5) > 0.1 and abs(binned.auc - exact.auc) < 0.002
+    assert (binned.n_pos, binned.n_neg) == (exact.n_pos, exact.n_neg)
+    assert tuple(roc_auc_binned(df.where("y = 0"), "s", "y").first()) == (0, exact.n_neg, None)
+    assert tuple(roc_auc_binned(df.limit(0), "s", "y").first()) == (0, 0, None)

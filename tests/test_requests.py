@@ -1,12 +1,14 @@
 import json
 from datetime import datetime
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from riskfold.operators import linear
 from riskfold.operators import requests as R
 from riskfold.plans import scoring as S
+from riskfold.sources.manifest import read_manifest
 from riskfold.sources.params import InvalidParameters, ScoringParams, load_params
 
 BASE = {"AMT_INCOME_TOTAL": 90000.0, "AMT_CREDIT": 100.0, "AMT_ANNUITY": 10.0, "DAYS_EMPLOYED": -200, "NAME_CONTRACT_TYPE": "Cash loans"}
@@ -162,6 +164,30 @@ def test_scaler_fit_layout(spark, small_dir):
     assert all(r.scale > 0 for r in rows)
 
 
+def test_logistic_fit_equals_one_on_dense_scaled_features(spark):
+    # Made-up applicants: whoever has many children or works as "b" defaults more often.
+    rows = [(i, int((i * 7 % 10) < 2 + 3 * (i % 3 == 1) + i % 4), i % 4, None if i % 5 == 0 else "abc"[i % 3], None, 1.0) for i in range(400)]
+    apps = spark.createDataFrame(rows, "SK_ID_CURR long, TARGET int, children int, job string, nothing string, same double")
+    params = S.fit_scoring_params_of(apps, "m").orderBy("position").collect()
+    assert [r.feature for r in params] == ["children", "same", "job_a", "job_b", "job_c"]
+    assert len({r.bias for r in params}) == 1
+
+    x = np.array([[r[2], 1.0, *(float(r[3] == job) for job in "abc")] for r in rows])
+    x = np.column_stack([(x - [r.center for r in params]) / [r.scale for r in params], np.ones(len(x))])
+    y, w, penalty = np.array([r[1] for r in rows]), np.zeros(6), 0.001 * np.diag([1.0] * 5 + [0.0])
+    for _ in range(30):  # Newton's method
+        p = 1 / (1 + np.exp(-x @ w))
+        w -= np.linalg.solve((x.T * (p * (1 - p))) @ x / len(x) + penalty, x.T @ (p - y) / len(x) + penalty @ w)
+    assert [*(r.weight for r in params), params[0].bias] == pytest.approx(w.tolist(), abs=1e-3)
+
+
+def test_scoring_parameters_are_stored_with_their_manifest(spark, small_dir, tmp_folder):
+    S.fit_scoring_params_job(spark, small_dir, f"{tmp_folder}/params", f"{tmp_folder}/manifest")
+    p = load_params(spark.read.parquet(f"{tmp_folder}/params"), "m_fit")
+    assert list(p.features) == read_manifest(spark, f"{tmp_folder}/manifest")
+    assert list(p.features) == [r.feature for r in S.scaler_fit(spark, small_dir).orderBy("position").collect()]
+
+
 def test_rejection_reason_counts(spark):
     bodies = [body(), body(AMT_CREDIT=...), body(AMT_CREDIT=None, META=[1]), "not json"]
     v = S.prepared(requests_df(spark, bodies))
