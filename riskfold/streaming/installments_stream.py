@@ -22,10 +22,12 @@ INSTALLMENT_FILES = "installments*.parquet"
 
 
 def installment_stream(spark: SparkSession, source_dir: str, pattern: str = INSTALLMENT_FILES, max_files: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schema_of("installments")).option("pathGlobFilter", pattern)
+    """Installment files in ``source_dir`` matching ``pattern``, and all files in
+    matching folders, as a stream by the declared schema."""
+    reader = spark.readStream.schema(schema_of("installments"))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return conform(reader.parquet(source_dir), schema_of("installments"))
+    return conform(reader.parquet(f"{source_dir.rstrip('/')}/{pattern}"), schema_of("installments"))
 
 
 def streaming_rollup(rows: DataFrame) -> DataFrame:

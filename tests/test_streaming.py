@@ -123,6 +123,13 @@ def test_installment_stream_equals_batch(spark, small_dir, tmp_folder):
             assert (v is None and w is None) or abs(v - w) <= 1e-9 * max(1.0, abs(v))
 
 
+def test_installment_stream_reads_a_table_of_several_files(spark, small_dir, tmp_folder):
+    fp.load(spark, small_dir, "installments").repartition(3).write.parquet(f"{tmp_folder}/installments.parquet")
+    columns = ["SK_ID_CURR", "INSTAL_SK_ID_PREV_COUNT", "INSTAL_DAYS_PAST_DUE_MAX"]
+    expected = as_set(fp.installment_rollup(spark, small_dir), columns)
+    assert expected and as_set(IS.installment_rollup_stream(spark, tmp_folder), columns) == expected
+
+
 def test_installment_upsert_equals_full_rollup(spark, small_dir):
     merged = {r.SK_ID_CURR: r for r in U.installment_features_upsert(spark, small_dir).collect()}
     batch = {r.SK_ID_CURR: r for r in fp.installment_rollup(spark, small_dir).collect()}
