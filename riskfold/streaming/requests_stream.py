@@ -26,12 +26,12 @@ DAY_MICROS = 24 * 3600 * 1_000_000
 
 
 def request_stream(spark: SparkSession, source_dir: str, pattern: str = REQUEST_FILES, max_files: int | None = None) -> DataFrame:
-    """Request files in ``source_dir`` matching ``pattern`` as a stream, by the
-    declared schema."""
-    reader = spark.readStream.schema(schema_of("score_requests")).option("pathGlobFilter", pattern)
+    """Request files in ``source_dir`` matching ``pattern``, and all files in matching
+    folders, as a stream by the declared schema."""
+    reader = spark.readStream.schema(schema_of("score_requests"))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return conform(reader.parquet(source_dir), schema_of("score_requests"))
+    return conform(reader.parquet(f"{source_dir.rstrip('/')}/{pattern}"), schema_of("score_requests"))
 
 
 def _run(writer, available_now: bool = True):

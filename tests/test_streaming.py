@@ -130,6 +130,15 @@ def test_installment_stream_reads_a_table_of_several_files(spark, small_dir, tmp
     assert expected and as_set(IS.installment_rollup_stream(spark, tmp_folder), columns) == expected
 
 
+def test_request_streams_read_a_table_of_several_files(spark, small_dir, tmp_folder):
+    S.requests_of(spark, small_dir).repartition(3).write.parquet(f"{tmp_folder}/score_requests.parquet")
+    spark.read.parquet(f"{small_dir}/score_params.parquet").write.parquet(f"{tmp_folder}/score_params.parquet")
+    columns = ["request_id", "received_at", "accepted"]
+    expected = as_set(S.score_requests_batch(spark, small_dir), columns)
+    assert expected and as_set(RS.score_requests_stream(spark, tmp_folder), columns) == expected
+    assert as_set(RS.request_dedup_stream(spark, tmp_folder), columns[:2]) == as_set(RS.request_dedup_stream(spark, small_dir), columns[:2])
+
+
 def test_installment_upsert_equals_full_rollup(spark, small_dir):
     merged = {r.SK_ID_CURR: r for r in U.installment_features_upsert(spark, small_dir).collect()}
     batch = {r.SK_ID_CURR: r for r in fp.installment_rollup(spark, small_dir).collect()}
