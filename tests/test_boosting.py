@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskfold.operators import boosting as bo
+from riskfold.operators import metrics
 from riskfold.operators.metrics import auc_value
 
 NAMES = ["amount", "noise", "town", "maybe"]
@@ -79,3 +80,22 @@ def test_one_class_cannot_decide_when_to_stop(spark):
     rows = rows_of(spark, 200)
     with pytest.raises(bo.MissingClass):
         bo.fit_trees(rows, rows.where("label = 1"), {2: 300}, bo.Settings(max_trees=2))
+
+
+def test_margins_carried_along_equal_those_computed_anew(spark, fitted, monkeypatch):
+    monkeypatch.setattr(bo, "CHAIN_TREES", 2)
+    monkeypatch.setattr(bo, "BLOCK_ROWS", 100)
+    again = fit(spark, patience=4, max_trees=6)[0]
+    assert again.trees == fitted[0].trees and again.curve == fitted[0].curve
+
+
+def test_auc_of_many_scores_is_exact_across_slabs(spark, monkeypatch):
+    monkeypatch.setattr(metrics, "SLAB_ROWS", 40)
+    rng = np.random.default_rng(3)
+    scores, label = np.stack([rng.normal(size=300), rng.integers(0, 5, 300), np.zeros(300)]), rng.random(300) < 0.3
+    blocks = [(scores[:, i : i + 70], label[i : i + 70]) for i in range(0, 300, 70)]
+    pairs = [np.sign(x[label][:, None] - x[~label]) for x in scores]
+    expected = [float((p + 1).mean() / 2) for p in pairs]
+    assert metrics.roc_auc_columns(spark.sparkContext.parallelize(blocks, 3), 3, 300) == pytest.approx(expected, abs=1e-12)
+    one_class = [(s, np.zeros(s.shape[1], bool)) for s, _ in blocks]
+    assert metrics.roc_auc_columns(spark.sparkContext.parallelize(one_class, 3), 3, 300) == [None] * 3
