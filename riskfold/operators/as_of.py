@@ -1,9 +1,8 @@
 """Rollups of what was known on a given day: the aggregates of ``rollup`` over
 earlier rows only, for many days per key at once.
 
-History rows are first combined per key, source and day. That step is spread by
-all three and aggregates map-side, so a key with very many rows shrinks to its
-days before anything is joined on the key alone."""
+History rows are dealt out by key once. Where they land they are combined per key,
+source and day, and then joined to the days asked for, so they travel a single time."""
 
 from __future__ import annotations
 
@@ -23,9 +22,9 @@ def _combined(fn: str, name: str) -> Column:
 
 
 def rollup_before(asked: DataFrame, parts: list[tuple[DataFrame, Column, RollupSpec]], key: str, source: str, day: str) -> DataFrame:
-    """For each row of ``asked`` (``key, source, day``, each pair of key and source
-    once), the aggregates over rows of the same key that are dated before its day and
-    come from another source.
+    """The rows of ``asked`` (``key, source, day`` and any others, each pair of key and
+    source once) with the aggregates over rows of the same key that are dated before
+    its day and come from another source.
 
     ``parts`` holds the tables, each with the day of its rows. Tables without a
     ``source`` column count for every source. Rows without a key or a day never count.
@@ -45,6 +44,6 @@ def rollup_before(asked: DataFrame, parts: list[tuple[DataFrame, Column, RollupS
     history = dated[0]
     for rows in dated[1:]:
         history = history.unionByName(rows, allowMissingColumns=True)
-    history = history.groupBy(key, "_source", "_day").agg(*daily).withColumnRenamed(key, "_key")
+    history = history.repartition(key).groupBy(key, "_source", "_day").agg(*daily).withColumnRenamed(key, "_key")
     earlier = (F.col(key) == F.col("_key")) & (F.col("_day") < F.col(day)) & ~F.col("_source").eqNullSafe(F.col(source))
-    return asked.select(key, source, day).join(history, earlier, "left").groupBy(key, source, day).agg(*final)
+    return asked.join(history, earlier, "left").groupBy(*asked.columns).agg(*final)

@@ -40,16 +40,14 @@ def earlier_loans_of(tables: dict[str, DataFrame]) -> DataFrame:
     outcome = tables["installments"].groupBy(LOAN).agg(
         F.max("DAYS_PAST_DUE").alias("days_late_max"), F.count(F.when(unpaid, 1)).alias("n_unpaid")
     )
-    loans = tables["previous_applications"].join(outcome, LOAN)
+    columns = [LOAN, cfg.KEY, "days_late_max", "n_unpaid", "NAME_CONTRACT_TYPE", "AMT_CREDIT", "AMT_ANNUITY", "AMT_GOODS_PRICE"]
+    loans = tables["previous_applications"].join(outcome, LOAN).select(*columns, DECIDED)
     specs = _known_specs()
     parts = [(tables[t], F.expr(DATED_BY[t]), specs[t]) for t in cfg.HISTORY_TABLES]
     known = rollup_before(loans, parts, cfg.KEY, LOAN, DECIDED)
     # Ages of other credits count from the decision, as they would have then.
     known = known.withColumns({c: F.col(c) - F.col(DECIDED) for c in known.columns if c.startswith("BUREAU_DAYS_CREDIT_")})
-    return loans.join(known.drop(cfg.KEY, DECIDED), LOAN).select(
-        LOAN, cfg.KEY, "days_late_max", "n_unpaid", "NAME_CONTRACT_TYPE", "AMT_CREDIT", "AMT_ANNUITY", "AMT_GOODS_PRICE",
-        *rollup_columns([specs[t] for t in cfg.HISTORY_TABLES]),
-    )
+    return known.select(*columns, *rollup_columns([specs[t] for t in cfg.HISTORY_TABLES]))
 
 
 def earlier_loans_training_set(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -26,3 +26,12 @@ def test_only_earlier_rows_of_other_loans_count(spark):
         20: (*nothing, None, None),  # a payment on the day itself is not earlier
         30: (*nothing, None, None),
     }
+
+
+def test_history_is_shuffled_once(spark, capsys):
+    asked = spark.createDataFrame([(1, 10, -5, "x")], "who long, loan long, day int, note string").hint("merge")
+    payments = spark.createDataFrame([(1, 11, -8.0, 4.0)], "who long, loan long, paid double, amount double")
+    found = rollup_before(asked, [(payments, F.col("paid"), PAYMENTS)], "who", "loan", "day")
+    found.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2  # the history, and the days asked for
+    assert found.first().note == "x"
