@@ -44,6 +44,22 @@ def test_trees_do_not_depend_on_partitions_or_on_who_finishes_a_node(spark, fitt
         assert again.trees == expected.trees and again.curve == expected.curve
 
 
+def test_only_one_of_two_sister_nodes_is_added_up(spark, fitted, monkeypatch):
+    asked, level_sums = [], bo._level_sums
+
+    def recorded(blocks, tree, nodes, level, parts, s):
+        asked.append((tree, len(level), len(nodes)))
+        return level_sums(blocks, tree, nodes, level, parts, s)
+
+    monkeypatch.setattr(bo, "_level_sums", recorded)
+    for together, node_rows in ((32, 100), (1, 100), (32, 1000)):  # the last one finishes nodes below the root
+        monkeypatch.setattr(bo, "TASKS_TOGETHER", together)
+        again = fit(spark, 3, node_rows=node_rows)[0]
+        assert again.trees == fitted[0].trees and again.curve == fitted[0].curve
+    first = [(asked_for, nodes) for tree, asked_for, nodes in asked if tree == 0]
+    assert first[:4] == [(1, 1), (1, 3), (2, 7), (4, 15)]
+
+
 @pytest.mark.parametrize("towns", [200, 300])
 def test_text_columns_of_any_number_of_levels_are_split_into_sets(spark, fitted, towns):
     found = fitted[0] if towns == 300 else fit(spark, towns=towns)[0]
